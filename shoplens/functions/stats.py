@@ -136,3 +136,30 @@ def sample_skewness(c: str | Column) -> Column:
     n = F.count(v).cast("double")
     # Spark's skewness is the biased g1 = m3 / m2^1.5; scale it to the sample estimate
     return F.when((n > 2) & (F.var_pop(v) > 0), F.skewness(v) * F.sqrt(n * (n - 1)) / (n - 2))
+
+
+def quantiles_from_counts(counts: DataFrame, value: str, count: str, probs: dict[str, float],
+                          keys: Sequence[str] = ()) -> DataFrame:
+    """Exact interpolated quantiles from a frequency table (one row per distinct value).
+
+    Used for integer day measures (gaps, lead times, delivery days), whose
+    distinct values are bounded by the calendar however many rows produced
+    them, so the frequency table stays small while the data grows.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
+    cum = counts.select(*keys, F.col(value).cast("double").alias("_v"), F.col(count).alias("_c")).where(
+        F.col("_v").isNotNull()).withColumn("_end", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_start", F.col("_end") - F.col("_c"))
+    totals = cum.groupBy(*keys).agg(F.sum("_c").alias("n"))
+    probs_df = counts.sparkSession.createDataFrame([(k, float(p)) for k, p in probs.items()], "_q string, _p double")
+    t = totals.crossJoin(F.broadcast(probs_df)).withColumn("_h", F.col("_p") * (F.col("n") - 1)) \
+        .withColumn("_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h")).withColumn("_frac", F.col("_h") - F.col("_lo"))
+    j = cum.join(t, keys) if keys else cum.crossJoin(t)
+    # position p (0-based) holds value v when _start <= p < _end
+    picked = j.groupBy(*keys, "_q", "_frac").agg(
+        F.max(F.when((F.col("_start") <= F.col("_lo")) & (F.col("_lo") < F.col("_end")), F.col("_v"))).alias("_vlo"),
+        F.max(F.when((F.col("_start") <= F.col("_hi")) & (F.col("_hi") < F.col("_end")), F.col("_v"))).alias("_vhi"),
+    ).select(*keys, "_q", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_val"))
+    wide = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == k, F.col("_val"))).alias(k) for k in probs])
+    return totals.join(wide, keys, "left") if keys else totals.crossJoin(wide)

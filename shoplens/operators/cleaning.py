@@ -145,7 +145,6 @@ def clean(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def cleaning_report(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> DataFrame:
     """Rows affected per rule, one aggregate per table (each table is scanned once)."""
-    spark = raw["shop_orders"].sparkSession
     o = cleaned["shop_orders"].agg(
         F.sum("is_unrefunded").cast("long").alias("unrefunded"),
         F.sum("missing_return_data").cast("long").alias("missing_return"),
@@ -162,7 +161,6 @@ def cleaning_report(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) ->
     wide = o.crossJoin(s).crossJoin(i).crossJoin(c).crossJoin(lines).crossJoin(p)
     rules = ["unrefunded", "missing_return", "ghost_shipment", "loss_day", "dual_flag",
              "signup_repaired", "cart_merged", "category_filled"]
-    del spark
     return wide.select(
         F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("rows_affected"))
                             for r in rules])).alias("r")
