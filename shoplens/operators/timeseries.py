@@ -46,17 +46,25 @@ def monthly_from_daily(daily: DataFrame, sums: Sequence[str] = ("revenue", "cogs
     return out.select("month", F.year("month").alias("year"), F.month("month").alias("month_of_year"), *cols)
 
 
-def moving_averages(daily: DataFrame, col: str = "revenue") -> DataFrame:
-    """Trailing ma3, ma30 and centred cma30, cma90 (w/2 rows before to w/2 - 1 after); null unless the window is full."""
-    w = Window.orderBy("date")
+def full_window_mean(col: str, lo: int, hi: int, order: str = "date"):
+    """Mean over rows lo..hi around each row in ``order``; null unless all hi - lo + 1 rows exist."""
+    frame = Window.orderBy(order).rowsBetween(lo, hi)
+    return F.when(F.count(col).over(frame) == hi - lo + 1, F.avg(col).over(frame))
+
+
+def trailing_mean(col: str, w: int, order: str = "date"):
+    return full_window_mean(col, -(w - 1), 0, order)
 
-    def mean_over(lo: int, hi: int):
-        frame = w.rowsBetween(lo, hi)
-        size = hi - lo + 1
-        return F.when(F.count(col).over(frame) == size, F.avg(col).over(frame))
 
-    return daily.select("date", col, mean_over(-2, 0).alias("ma3"), mean_over(-29, 0).alias("ma30"),
-                        mean_over(-15, 14).alias("cma30"), mean_over(-45, 44).alias("cma90"))
+def centred_mean(col: str, w: int, order: str = "date"):
+    """Centred mean; an even window covers w/2 rows before through w/2 - 1 rows after (pandas ``center=True``)."""
+    return full_window_mean(col, -(w // 2), (w - 1) // 2 if w % 2 else w // 2 - 1, order)
+
+
+def moving_averages(daily: DataFrame, col: str = "revenue") -> DataFrame:
+    """Trailing ma3, ma30 and centred cma30, cma90; null unless the window is full."""
+    return daily.select("date", col, trailing_mean(col, 3).alias("ma3"), trailing_mean(col, 30).alias("ma30"),
+                        centred_mean(col, 30).alias("cma30"), centred_mean(col, 90).alias("cma90"))
 
 
 def monthly_pnl(ledger_days: DataFrame) -> DataFrame:
