@@ -51,33 +51,49 @@ def schema_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string")
 
 
+def _as_text(c: str, dtype: str) -> Column:
+    """Value rendered as text for distinct counting; -0.0 is folded into 0.0 as typed grouping does."""
+    col = F.col(c)
+    if dtype in ("double", "float"):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    return col.cast("string")
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Type, non-null and null counts, exact distinct count, smallest value and text cardinality."""
-    frames = []
+    """Type, non-null and null counts, exact distinct count, smallest value and text cardinality.
+
+    Counts and typed minima come from one plain aggregate per table. Distinct
+    counts come from one long frame of (table, column, value) cells grouped
+    twice, which is a single shuffle of partially aggregated cells instead of
+    one expanded copy of every row per column.
+    """
+    frames, cells = [], []
     for name, df in tables.items():
         fields = df.schema.fields
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, f in enumerate(fields):
-            c = F.col(f.name)
-            aggs += [F.count(c).alias(f"nn{i}"), F.countDistinct(c).alias(f"nd{i}"),
-                     F.min(c).cast("string").alias(f"mn{i}")]
-        wide = df.agg(*aggs)
+            aggs += [F.count(F.col(f.name)).alias(f"nn{i}"), F.min(F.col(f.name)).cast("string").alias(f"mn{i}")]
         structs = [F.struct(
             F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"nn{i}").alias("non_null"), F.col(f"nd{i}").alias("n_distinct"), F.col(f"mn{i}").alias("sample_value"),
+            F.col(f"nn{i}").alias("non_null"), F.col(f"mn{i}").alias("sample_value"),
         ) for i, f in enumerate(fields)]
-        frames.append(wide.select(F.lit(name).alias("table_name"), "_rows", _rows(structs).alias("c")))
+        frames.append(df.agg(*aggs).select(F.lit(name).alias("table_name"), "_rows", _rows(structs).alias("c")))
+        cells.append(df.select(_rows([F.struct(F.lit(f.name).alias("column_name"), _as_text(f.name, f.dataType.simpleString()).alias("v"))
+                                      for f in fields]).alias("x")).select(F.lit(name).alias("table_name"), "x.*"))
     s = _stack(frames)
+    distinct = _stack(cells).where(F.col("v").isNotNull()).groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("_n")) \
+        .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("_nd"))
     nulls = F.col("_rows") - F.col("c.non_null")
-    return s.select(
+    prof = s.select(
         "table_name", "c.column_name", "c.data_type",
         F.col("c.non_null").cast("long").alias("non_null"), nulls.cast("long").alias("nulls"),
-        pct(nulls, "_rows").alias("null_pct"),
-        F.col("c.n_distinct").cast("long").alias("n_distinct"), "c.sample_value",
-        F.when(F.col("c.data_type") == "string",
-               F.when(F.col("c.n_distinct") > 50, "HIGH").when(F.col("c.n_distinct") > 10, "MEDIUM").otherwise("LOW"))
-        .alias("cardinality"),
-    )
+        pct(nulls, "_rows").alias("null_pct"), "c.sample_value")
+    j = prof.join(distinct, ["table_name", "column_name"], "left").withColumn("n_distinct", F.coalesce("_nd", F.lit(0)).cast("long"))
+    return j.select(
+        "table_name", "column_name", "data_type", "non_null", "nulls", "null_pct", "n_distinct", "sample_value",
+        F.when(F.col("data_type") == "string",
+               F.when(F.col("n_distinct") > 50, "HIGH").when(F.col("n_distinct") > 10, "MEDIUM").otherwise("LOW"))
+        .alias("cardinality"))
 
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -345,22 +361,21 @@ BASE_MEASURES = ["revenue", "cogs", "profit", "units", "n_orders", "n_customers"
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = BASE_MEASURES) -> DataFrame:
-    """Pairwise Pearson r in long form (both orders, diagonal 1); constant columns omitted."""
+    """Pairwise Pearson r in long form (both orders, diagonal 1); constant columns omitted.
+
+    Each row is exploded into one (a, b, x, y) row per ordered column pair, so
+    the whole matrix, each column's spread included, is one grouped aggregate
+    of small expressions with no self-joins; pairs use complete observations,
+    like pandas.
+    """
     cols = list(cols)
-    aggs = [F.stddev_pop(c).alias(f"sd{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    aggs += [pearson(cols[i], cols[j]).alias(f"r{i}_{j}") for i, j in pairs]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cols):
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(a).alias("col_b"), F.lit(1.0).alias("r"),
-                                F.col(f"sd{i}").alias("_sa"), F.col(f"sd{i}").alias("_sb")))
-    for i, j in pairs:
-        for a, b in ((i, j), (j, i)):
-            structs.append(F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"),
-                                    F.col(f"r{i}_{j}").alias("r"), F.col(f"sd{a}").alias("_sa"), F.col(f"sd{b}").alias("_sb")))
-    long = wide.select(_rows(structs).alias("x")).select("x.*")
-    return long.where((F.col("_sa") > 0) & (F.col("_sb") > 0)).select("col_a", "col_b", "r")
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y")) for a in cols for b in cols])).alias("p")).select("p.*")
+    g = long.groupBy("col_a", "col_b").agg(pearson("x", "y").alias("_r"), F.stddev_pop("x").alias("_sa"),
+                                           F.stddev_pop("y").alias("_sb"))
+    r = F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(F.col("_r"))
+    return g.where((F.col("_sa") > 0) & (F.col("_sb") > 0)).select("col_a", "col_b", r.alias("r"))
 
 
 def target_correlations(df: DataFrame, target: str = "revenue", cols: Sequence[str] = BASE_MEASURES) -> DataFrame:

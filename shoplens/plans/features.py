@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import features as ft
 from shoplens.operators.base import daily_base, delivered_lines
-from shoplens.sources import Catalog, new_run_dir, read_back, write_csv, write_parquet
+from shoplens.sources import Catalog, materialize, new_run_dir, read_back, write_csv, write_parquet
 
 log = logging.getLogger("shoplens")
 
@@ -78,9 +78,12 @@ def feature_table(cat: Catalog, warmup_days: int = 365) -> DataFrame:
     segment names. Every group is one row per date, so the joins are between
     day tables a few thousand rows long.
     """
-    dl = delivered_lines(cat["order_lines"], cat["shop_orders"], cat["products"])
-    base = daily_base(dl)
-    shares = ft.category_share_features(dl, base)
+    # every feature group reads these two, so each is computed once and checkpointed
+    dl = materialize(delivered_lines(cat["order_lines"], cat["shop_orders"], cat["products"]).select(
+        "order_id", "customer_id", "order_date", "product_id", "quantity", "unit_price", "discount_amount", "promo_id",
+        "category", "segment", "gross", "cogs", "profit"))
+    base = materialize(daily_base(dl))
+    shares = materialize(ft.category_share_features(dl, base))
     names = sorted(r["feature"] for r in shares.select("feature").distinct().collect())
     wide_shares = shares.groupBy("date").pivot("feature", names).agg(F.first("share")).join(
         shares.groupBy("date").pivot("feature", names).agg(F.first("share_lag7_mean"))
@@ -109,8 +112,8 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Build the wide daily feature table after a 365-day warm-up and export it as Parquet and CSV."""
     table = feature_table(Catalog(spark, root))
     out = new_run_dir(spark, "features")
-    write_parquet(table.coalesce(1), f"{out}/feature_table.parquet", sort_by=["date"])
+    write_parquet(table, f"{out}/feature_table.parquet", sort_by=["date"], single_file=True)
     written = read_back(spark, f"{out}/feature_table.parquet")
-    write_csv(written.coalesce(1), f"{out}/feature_table.csv")
+    write_csv(written, f"{out}/feature_table.csv", single_file=True, sort_by=["date"])
     log.info("feature table: %d columns written to %s", len(written.columns), out)
     return written

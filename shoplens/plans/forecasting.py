@@ -34,15 +34,15 @@ def forecast_daily_revenue(spark: SparkSession, root: str, horizon_days: int = H
     write_parquet(labels, f"{out}/labels.parquet")
     labels = read_back(spark, f"{out}/labels.parquet")
     holdout = fc.evaluate_holdout(labels, HOLDOUT_CUT)
-    write_parquet(holdout.coalesce(1), f"{out}/holdout.parquet")
+    write_parquet(holdout, f"{out}/holdout.parquet", single_file=True)
     for r in read_back(spark, f"{out}/holdout.parquet").collect():
         log.info("holdout %s: model MAE %.1f, seasonal naive MAE %.1f", r["target"], r["model_mae"], r["naive_mae"])
     start = labels.agg(F.date_add(F.max("date"), 1).alias("d")).first()["d"]
     forecast = fc.fit_and_forecast(labels, fc.future_days(spark, start, horizon_days))
-    write_parquet(forecast.coalesce(1), f"{out}/forecast.parquet", sort_by=["date"])
+    write_parquet(forecast, f"{out}/forecast.parquet", sort_by=["date"], single_file=True)
     written = read_back(spark, f"{out}/forecast.parquet")
-    write_csv(written.select(F.col("date").alias("Date"), F.col("revenue").alias("Revenue"), F.col("cogs").alias("COGS"))
-              .coalesce(1).orderBy("Date"), f"{out}/submission.csv")
+    write_csv(written.select(F.col("date").alias("Date"), F.col("revenue").alias("Revenue"), F.col("cogs").alias("COGS")),
+              f"{out}/submission.csv", single_file=True, sort_by=["Date"])
     return written
 
 

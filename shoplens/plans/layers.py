@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, profiling, validation
 from shoplens.operators.base import TRAIN_END, distinct_orders
-from shoplens.sources import RAW_TABLES, Catalog, new_run_dir, read_back, write_parquet
+from shoplens.sources import RAW_TABLES, Catalog, new_run_dir, read_back, table_path, write_parquet, write_tables
 
 log = logging.getLogger("shoplens")
 
-CLEANED_TABLES = ("shop_orders", "order_lines", "customers", "inventory", "promotions", "sales", "payments",
-                  "order_returns", "shipments", "products", "zip_areas", "reviews", "web_traffic")
-
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Read the twelve raw tables with enforced schemas; rows and columns per table plus TOTAL."""
@@ -34,18 +31,27 @@ def schema_catalog(spark: SparkSession, root: str) -> DataFrame:
     return profiling.schema_catalog({n: cat[n] for n in RAW_TABLES})
 
 
+CHANGED_BY_CLEANING = ("shop_orders", "order_lines", "customers", "inventory", "promotions", "sales")
+
+
 def write_cleaned_layer(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[str, dict[str, DataFrame]]:
-    """Apply every cleaning rule and write the cleaned layer; returns its folder and the read-back tables."""
+    """Apply every cleaning rule and write the cleaned layer; returns its folder and its tables.
+
+    Only tables that cleaning changes are written. Tables passed through
+    unchanged are not copied: the layer's manifest points at their raw
+    location, so a petabyte of untouched facts is never rewritten.
+    """
     cat = Catalog(spark, root)
     raw = {n: cat[n] for n in RAW_TABLES}
     cleaned = cleaning.clean(raw)
     out = out_dir or new_run_dir(spark, "cleaned")
-    written = {}
-    for name, df in cleaned.items():
-        path = f"{out}/{name}.parquet"
-        write_parquet(df, path)
-        written[name] = read_back(spark, path)
-    return out, written
+    written = write_tables(spark, {n: cleaned[n] for n in CHANGED_BY_CLEANING}, out)
+    manifest = [(n, f"{out}/{n}.parquet") for n in CHANGED_BY_CLEANING] + \
+               [(n, table_path(root, n)) for n in RAW_TABLES if n not in CHANGED_BY_CLEANING]
+    spark.createDataFrame(manifest, "table_name string, path string").coalesce(1).write.mode("overwrite").json(f"{out}/_manifest")
+    layer = {n: cat[n] for n in RAW_TABLES if n not in CHANGED_BY_CLEANING}
+    layer.update(written)
+    return out, layer
 
 
 def clean_raw_layer(spark: SparkSession, root: str) -> DataFrame:

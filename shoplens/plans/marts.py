@@ -39,9 +39,15 @@ def _write(spark: SparkSession, name: str, df: DataFrame, out: str | None = None
     return read_back(spark, path)
 
 
+def _write_transaction_master(spark: SparkSession, cat: Catalog, out: str | None = None) -> DataFrame:
+    # partitioned by order year so that time-bounded readers prune whole years
+    m = _write(spark, "transaction_master", _transaction_master(cat), out, partition_by=["order_year"])
+    return m.select(*marts.TRANSACTION_MASTER_COLUMNS)
+
+
 def build_transaction_master(spark: SparkSession, root: str) -> DataFrame:
-    """Write the line-grain mart (ZSTD Parquet) and log rows, distinct orders and date span."""
-    m = _write(spark, "transaction_master", _transaction_master(Catalog(spark, root)))
+    """Write the line-grain mart (ZSTD Parquet, by order year) and log rows, distinct orders and date span."""
+    m = _write_transaction_master(spark, Catalog(spark, root))
     stats = m.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("order_id").alias("orders"),
                   F.min("order_date").alias("first"), F.max("order_date").alias("last")).first()
     log.info("transaction_master: %s", stats.asDict())
@@ -58,7 +64,7 @@ def build_reviews_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def build_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Write the day-grain mart sorted by date (one small, ordered file)."""
-    return _write(spark, "daily_summary", _daily_summary(Catalog(spark, root)).coalesce(1), sort_by=["date"])
+    return _write(spark, "daily_summary", _daily_summary(Catalog(spark, root)), sort_by=["date"], single_file=True)
 
 
 def build_all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -66,10 +72,10 @@ def build_all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     cat = Catalog(spark, root)
     out = new_run_dir(spark, "marts")
     return {
-        "transaction_master": _write(spark, "transaction_master", _transaction_master(cat), out),
+        "transaction_master": _write_transaction_master(spark, cat, out),
         "returns_enriched": _write(spark, "returns_enriched", _returns_enriched(cat), out),
         "reviews_enriched": _write(spark, "reviews_enriched", _reviews_enriched(cat), out),
-        "daily_summary": _write(spark, "daily_summary", _daily_summary(cat).coalesce(1), out, sort_by=["date"]),
+        "daily_summary": _write(spark, "daily_summary", _daily_summary(cat), out, sort_by=["date"], single_file=True),
     }
 
 

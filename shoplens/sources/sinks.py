@@ -52,15 +52,23 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, sort_by: list[str] | None = None,
-                  partition_by: list[str] | None = None) -> None:
+                  partition_by: list[str] | None = None, single_file: bool = False) -> None:
     """Write Parquet compressed with ZSTD into a folder owned by the current run.
 
+    ``single_file`` is for small results (a daily series): one shuffle into
+    one partition, sorted inside it. It never uses ``coalesce(1)``, which would
+    pull the whole upstream plan into a single task.
+
     ``mode('overwrite')`` only ever replaces a partial attempt of the same run
     (a retried stage after a lost executor), because callers pass paths inside
     their own run folder.
     """
     out = df
-    if sort_by:
+    if single_file:
+        out = out.repartition(1)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+    elif sort_by:
         out = out.orderBy(*sort_by)
     writer = out.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
@@ -68,11 +76,39 @@ def write_parquet(df: DataFrame, path: str, sort_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, sort_by: list[str] | None = None) -> None:
     """Headered CSV, for exchanging cleaned tables and features with other tools."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    out = df.repartition(1) if single_file else df
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by) if single_file else out.orderBy(*sort_by)
+    out.write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """Read a written table back (also cuts the lineage of the plan that wrote it)."""
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint (in ``spark.checkpoint.dir``) when a result is reused.
+
+    Meant for results reused several times in one plan, such as a daily series
+    that many features read: it is computed once instead of once per reader.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def write_tables(spark: SparkSession, frames: dict[str, DataFrame], out: str, max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables concurrently (one Spark job each) under ``out``; return them read back."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        name, df = item
+        path = f"{out}/{name}.parquet"
+        write_parquet(df, path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        paths = dict(pool.map(one, frames.items()))
+    return {name: read_back(spark, path) for name, path in paths.items()}

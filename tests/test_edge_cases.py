@@ -244,3 +244,19 @@ def test_histogram_edges(spark):
     h = profiling.histogram(df, "x", 5).orderBy("bin").collect()
     assert [r["n"] for r in h] == [2, 2, 1, 0, 1]
     assert h[-1]["upper"] == 10.0 and math.isclose(h[0]["lower"], 0.0)
+
+
+def test_column_profile_counts_match_duckdb(spark, sf_mid):
+    import duckdb
+
+    from shoplens.plans import analyses
+
+    prof = {(r["table_name"], r["column_name"]): r for r in analyses.column_profile(spark, sf_mid).collect()}
+    assert len(prof) == sum(len(s.fields) for s in RAW_SCHEMAS.values())
+    con = duckdb.connect()
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            nn, nd, n = con.execute(
+                f"SELECT count({f.name}), count(DISTINCT {f.name}), count(*) FROM read_parquet('{sf_mid}/{table}.parquet')").fetchone()
+            r = prof[(table, f.name)]
+            assert (r["non_null"], r["n_distinct"], r["nulls"]) == (nn, nd, n - nn), (table, f.name)
