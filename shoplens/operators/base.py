@@ -1,8 +1,8 @@
 """Shared fact derivations used across the analyses.
 
 * ``distinct_orders`` / ``distinct_lines`` drop re-delivered copies. Copies
-  share their natural key (``order_id``; ``order_id, line_no``), so the
-  de-duplication is a shuffle on that key alone, which leaves both tables
+  share their natural key (``order_id``; ``order_id, line_no``), so each
+  de-duplication is one shuffle on ``order_id``, which leaves both tables
   hash-partitioned on ``order_id``: the join of lines to orders that follows
   reuses that partitioning instead of shuffling again.
 * ``ledger`` is the daily revenue and COGS built from lines of all orders.
@@ -28,8 +28,14 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with exact copies removed; cart duplicates (other line_no) stay."""
-    return lines.dropDuplicates(["order_id", "line_no"])
+    """Order lines with exact copies removed; cart duplicates (other line_no) stay.
+
+    Lines are hash-partitioned on ``order_id`` alone: that clustering also
+    satisfies the de-duplication on (order_id, line_no), the join to orders and
+    any grouping that starts with order_id (cart merging), so the largest table
+    is shuffled once. A cart holds a handful of lines, so no order is a hot key.
+    """
+    return lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
 
 
 def order_paid(payments: DataFrame, out: str = "paid") -> DataFrame:
