@@ -5,7 +5,7 @@ area, payments, shipments) is assembled at order grain first, which is about
 half the row count of lines and narrower, and then joined to the lines on
 ``order_id``. Lines and orders are both hash-partitioned on ``order_id`` by
 their de-duplication, so that join needs no further shuffle. Fixed-size
-reference tables (delivery areas, promotions) are broadcast; products and
+lookup tables (delivery areas, promotions) are broadcast; products and
 customers are left to Spark's size-checked join selection, with adaptive skew
 handling for the best-selling product.
 """

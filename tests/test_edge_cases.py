@@ -260,3 +260,22 @@ def test_column_profile_counts_match_duckdb(spark, sf_mid):
                 f"SELECT count({f.name}), count(DISTINCT {f.name}), count(*) FROM read_parquet('{sf_mid}/{table}.parquet')").fetchone()
             r = prof[(table, f.name)]
             assert (r["non_null"], r["n_distinct"], r["nulls"]) == (nn, nd, n - nn), (table, f.name)
+
+
+@pytest.mark.parametrize("job_name", ["daily_base_series", "product_pareto", "repurchase_gaps", "rfm_additive_segments"])
+def test_results_do_not_depend_on_partition_count(spark, sf_small, job_name):
+    from shoplens.plans import analyses
+
+    job = getattr(analyses, job_name)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(tuple(r) for r in job(spark, sf_small).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = sorted(tuple(r) for r in job(spark, sf_small).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert len(a) == len(b)
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            assert x == pytest.approx(y, rel=1e-9) if isinstance(x, float) else x == y
