@@ -59,13 +59,15 @@ def _as_text(c: str, dtype: str) -> Column:
     return col.cast("string")
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_profile(tables: Mapping[str, DataFrame], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Type, non-null and null counts, exact distinct count, smallest value and text cardinality.
 
     Counts and typed minima come from one plain aggregate per table. Distinct
     counts come from one long frame of (table, column, value) cells grouped
     twice, which is a single shuffle of partially aggregated cells instead of
-    one expanded copy of every row per column.
+    one expanded copy of every row per column. With ``approximate`` the
+    distinct counts are HyperLogLog++ estimates (relative error ``rsd``)
+    computed in the same per-table aggregate, with no shuffle of the values.
     """
     frames, cells = [], []
     for name, df in tables.items():
@@ -81,8 +83,11 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         cells.append(df.select(_rows([F.struct(F.lit(f.name).alias("column_name"), _as_text(f.name, f.dataType.simpleString()).alias("v"))
                                       for f in fields]).alias("x")).select(F.lit(name).alias("table_name"), "x.*"))
     s = _stack(frames)
-    distinct = _stack(cells).where(F.col("v").isNotNull()).groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("_n")) \
-        .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("_nd"))
+    if approximate:
+        distinct = _stack(cells).groupBy("table_name", "column_name").agg(F.approx_count_distinct("v", rsd).alias("_nd"))
+    else:
+        distinct = _stack(cells).where(F.col("v").isNotNull()).groupBy("table_name", "column_name", "v") \
+            .agg(F.count(F.lit(1)).alias("_n")).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("_nd"))
     nulls = F.col("_rows") - F.col("c.non_null")
     prof = s.select(
         "table_name", "c.column_name", "c.data_type",

@@ -32,6 +32,21 @@ def _series_window(keys: Sequence[str], order: str) -> Window:
     return Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
 
 
+def densify(df: DataFrame, date_col: str, values: Sequence[str], keys: Sequence[str] = (), unit: str = "day",
+            fill=0) -> DataFrame:
+    """Insert the missing periods between each key's first and last date, filling ``values`` with ``fill``.
+
+    The spine is built per key from a min/max aggregate, so its size is the
+    calendar span times the number of keys, never a cross product with the data.
+    """
+    keys = list(keys)
+    step = F.expr(f"interval 1 {unit}")
+    bounds = df.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
+    spine = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias(date_col))
+    j = spine.join(df.select(*keys, date_col, *values), [*keys, date_col], "left")
+    return j.select(*keys, date_col, *[F.coalesce(F.col(v), F.lit(fill)).alias(v) for v in values])
+
+
 def monthly_from_daily(daily: DataFrame, sums: Sequence[str] = ("revenue", "cogs", "profit", "units", "n_orders")) -> DataFrame:
     """Monthly sums of a daily series, every month from the first to the last kept (0 when empty)."""
     d = daily.withColumn("month", F.trunc("date", "month"))

@@ -94,6 +94,15 @@ def cleaned_layer_checks(cleaned: dict[str, DataFrame], raw_lines: DataFrame) ->
     return [orders, sales, inventory, customers, signup, grain, promos, reduction, orphans]
 
 
+def castable_violations(df: DataFrame, col: str, type_name: str, check_id: str | None = None) -> DataFrame:
+    """Rows whose ``col`` is null or does not convert to ``type_name`` (one-row count).
+
+    Useful on layers read as text (CSV) before declared types are applied.
+    """
+    bad = F.col(col).isNull() | F.expr(f"try_cast({col} AS {type_name})").isNull()
+    return df.agg(count_if(bad).alias(check_id or f"{col}_not_{type_name}"))
+
+
 CHECK_ORDER = ["I.1a", "I.1b", "I.2a", "I.2b", "I.3a", "I.3b", "II.1a", "II.1b", "II.2a", "II.2b", "II.2c",
                "III.1a", "III.1b", "III.2", "III.3", "IV.1", "IV.2", "IV.3"]
 

@@ -279,3 +279,51 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small, job_name):
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
             assert x == pytest.approx(y, rel=1e-9) if isinstance(x, float) else x == y
+
+
+def test_densify_per_key_fills_gaps(spark):
+    df = spark.createDataFrame([("a", D(2020, 1, 1), 1.0), ("a", D(2020, 1, 4), 2.0), ("b", D(2020, 1, 2), 5.0)],
+                               "k string, date date, v double")
+    out = sorted((r["k"], r["date"], r["v"]) for r in timeseries.densify(df, "date", ["v"], ["k"]).collect())
+    assert out == [("a", D(2020, 1, 1), 1.0), ("a", D(2020, 1, 2), 0.0), ("a", D(2020, 1, 3), 0.0),
+                   ("a", D(2020, 1, 4), 2.0), ("b", D(2020, 1, 2), 5.0)]
+
+
+def test_castable_check_counts_nulls_and_bad_text(spark):
+    from shoplens.operators.validation import castable_violations
+
+    # made-up text dates, one malformed and one missing
+    df = spark.createDataFrame([("2020-01-01",), ("not a date",), (None,), ("2021-02-28",)], "order_date string")
+    assert castable_violations(df, "order_date", "date").first()[0] == 2
+
+
+def test_approximate_profile_is_close(spark, sf_small):
+    from shoplens.sources import Catalog
+
+    cat = Catalog(spark, sf_small)
+    exact = {r["column_name"]: r["n_distinct"] for r in profiling.column_profile({"order_lines": cat["order_lines"]}).collect()}
+    approx = {r["column_name"]: r["n_distinct"] for r in
+              profiling.column_profile({"order_lines": cat["order_lines"]}, approximate=True).collect()}
+    for c, n in exact.items():
+        assert abs(approx[c] - n) <= max(2, 0.05 * n)
+
+
+def test_checks_pass_on_cleaned_and_fail_on_corrupted_layer(spark, sf_small):
+    from shoplens.operators import validation
+    from shoplens.sources import RAW_TABLES, Catalog
+
+    cat = Catalog(spark, sf_small)
+    raw = {n: cat[n] for n in RAW_TABLES}
+    cleaned = cleaning.clean(raw)
+    ok = {r["check_id"]: r["passed"] for r in validation.run_checks(spark, validation.cleaned_layer_checks(cleaned, raw["order_lines"])).collect()}
+    assert len(ok) == 18
+    for check in ("I.1b", "I.2b", "I.3b", "II.1b", "II.2b", "III.1a", "III.2", "III.3", "IV.1", "IV.2", "IV.3"):
+        assert ok[check], check
+    # deliberately corrupted copy of the cleaned layer: flags wiped, raw cart lines put back, a null category
+    broken = dict(cleaned)
+    broken["shop_orders"] = cleaned["shop_orders"].withColumn("is_unrefunded", F.lit(0))
+    broken["order_lines"] = raw["order_lines"].select("order_id", "product_id", "quantity", "unit_price", "discount_amount",
+                                                      "promo_id", "promo_id_2")
+    broken["promotions"] = raw["promotions"]
+    bad = {r["check_id"]: r["passed"] for r in validation.run_checks(spark, validation.cleaned_layer_checks(broken, raw["order_lines"])).collect()}
+    assert not bad["I.1b"] and not bad["III.2"] and not bad["III.3"] and not bad["IV.1"]
