@@ -98,11 +98,9 @@ def split_train_validation(spark: SparkSession, root: str, cut: _dt.date = TRAIN
             "inventory": cat["inventory"].where(
                 (F.col("snapshot_date") <= F.lit(cut)) if layer == "train" else (F.col("snapshot_date") > F.lit(cut))),
         }
-        for name, df in tables.items():
-            path = f"{out}/{layer}/{name}.parquet"
-            write_parquet(df, path)
-            counts.append(read_back(spark, path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "n_rows"))
+        written = write_tables(spark, tables, f"{out}/{layer}")
+        counts += [df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "n_rows") for name, df in written.items()]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -68,15 +68,20 @@ def build_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Write the four marts into one run folder and return them read back."""
+    """Write the four marts into one run folder, concurrently, and return them read back."""
+    from concurrent.futures import ThreadPoolExecutor
+
     cat = Catalog(spark, root)
     out = new_run_dir(spark, "marts")
-    return {
-        "transaction_master": _write_transaction_master(spark, cat, out),
-        "returns_enriched": _write(spark, "returns_enriched", _returns_enriched(cat), out),
-        "reviews_enriched": _write(spark, "reviews_enriched", _reviews_enriched(cat), out),
-        "daily_summary": _write(spark, "daily_summary", _daily_summary(cat), out, sort_by=["date"], single_file=True),
+    jobs = {
+        "transaction_master": lambda: _write_transaction_master(spark, cat, out),
+        "returns_enriched": lambda: _write(spark, "returns_enriched", _returns_enriched(cat), out),
+        "reviews_enriched": lambda: _write(spark, "reviews_enriched", _reviews_enriched(cat), out),
+        "daily_summary": lambda: _write(spark, "daily_summary", _daily_summary(cat), out, sort_by=["date"], single_file=True),
     }
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def mart_statistics(spark: SparkSession, root: str) -> DataFrame:

@@ -37,3 +37,19 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def partition_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
+                       min_partitions: int = 8) -> dict[str, str]:
+    """Shuffle and scan settings sized so each partition holds about ``target_partition_bytes``.
+
+    For 100 TB of input this gives about 400,000 shuffle partitions, which
+    adaptive execution then coalesces per stage towards the advisory size; scan
+    splits stay at the same size so a task's input fits executor memory.
+    """
+    n = max(min_partitions, -(-int(input_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
