@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import count_if, date_spine, pct, safe_div
+from shoplens.functions.columns import count_if, date_spine, pct
 from shoplens.functions.stats import exact_quantiles, global_positions, pearson, sample_skewness
 from shoplens.operators.base import distinct_orders, order_paid
 
@@ -415,5 +415,5 @@ __all__ = [
     "table_overview", "schema_catalog", "column_profile", "missing_values", "duplicate_rows", "key_uniqueness",
     "orphan_keys", "temporal_order", "order_anomalies", "value_frequencies", "numeric_summary", "histogram",
     "order_values", "box_stats", "skew_report", "iqr_outliers", "zscore_outliers", "correlation_matrix",
-    "target_correlations", "linear_fit", "dense_daily_values", "safe_div",
+    "target_correlations", "linear_fit", "dense_daily_values",
 ]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (
     count_if,
-    date_spine,
     div_or_zero,
     month_spine,
     pct,
@@ -28,10 +27,6 @@ from shoplens.functions.stats import pearson
 from shoplens.operators.base import distinct_orders
 
 
-def _series_window(keys: Sequence[str], order: str) -> Window:
-    return Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
-
-
 def densify(df: DataFrame, date_col: str, values: Sequence[str], keys: Sequence[str] = (), unit: str = "day",
             fill=0) -> DataFrame:
     """Insert the missing periods between each key's first and last date, filling ``values`` with ``fill``.
@@ -262,10 +257,3 @@ def traffic_trend(web: DataFrame) -> DataFrame:
     m = web.groupBy(F.trunc("date", "month").alias("month")).agg(
         F.sum("sessions").cast("long").alias("sessions"), F.avg("bounce_rate").alias("bounce_rate_mean"))
     return m.withColumn("mean_monthly_sessions", F.avg("sessions").over(Window.partitionBy()))
-
-
-def dense_daily_sum(df: DataFrame, date_col: str, value: str, spine: DataFrame) -> DataFrame:
-    """Sum of ``value`` per date on the dates of ``spine`` (column ``date``), 0 where absent."""
-    s = df.groupBy(F.col(date_col).alias("date")).agg(F.sum(value).alias("_v"))
-    return spine.select("date").join(s, "date", "left").select("date", F.coalesce("_v", F.lit(0)).alias(value))
-

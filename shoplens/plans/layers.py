@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, profiling, validation
 from shoplens.operators.base import TRAIN_END, distinct_orders
-from shoplens.sources import RAW_TABLES, Catalog, new_run_dir, read_back, table_path, write_parquet, write_tables
+from shoplens.sources import RAW_TABLES, Catalog, new_run_dir, table_path, write_tables
 
 log = logging.getLogger("shoplens")
 
