@@ -26,17 +26,33 @@ def _value_bin(c: str) -> F.Column:
     return F.when(v <= F.col("e1"), 1).when(v <= F.col("e2"), 2).when(v <= F.col("e3"), 3).otherwise(4)
 
 
-def _edges(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
-    e = exact_quantiles(df, col, QUARTILE_EDGES).drop("n")
-    return e.select(*[F.col(k).alias(prefix + k) for k in QUARTILE_EDGES])
+def _edges(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """Quartile edges of several columns in one distributed pass; one row, ``<prefix>e0`` .. ``<prefix>e4``.
+
+    ``cols`` maps a column to the prefix of its edge columns. The columns are
+    stacked into one keyed frame so that a single range-partitioned sort serves
+    all of them.
+    """
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("_m"), F.col(c).cast("double").alias("_x"))
+                                         for c in cols])).alias("s")).select("s.*")
+    e = exact_quantiles(long, "_x", QUARTILE_EDGES, ["_m"])
+    return e.agg(*[F.max(F.when(F.col("_m") == c, F.col(k))).alias(prefix + k)
+                   for c, prefix in cols.items() for k in QUARTILE_EDGES])
 
 
-def _rank_score(df: DataFrame, value: str, id_col: str, out: str) -> DataFrame:
-    """Rank quartile of ``value`` (rank ascending, ties by id) via global positions."""
-    pos = global_positions(df.select(id_col, value), [F.col(value).asc(), F.col(id_col).asc()], "_p")
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = pos.crossJoin(n).withColumn("_rk", F.col("_p") + 1)
-    return ranked.select(id_col, rank_quartile("_rk", "_n").alias(out))
+def _rank_scores(df: DataFrame, id_col: str, cols: dict[str, str]) -> DataFrame:
+    """Rank quartiles of several columns (rank ascending, ties by id) from one global ordering.
+
+    Rows of all columns are stacked with the column name as the leading sort
+    key; a row's rank is its global position minus its column's first position.
+    """
+    long = df.select(id_col, F.explode(F.array(*[F.struct(F.lit(c).alias("_m"), F.col(c).cast("double").alias("_x"))
+                                                 for c in cols])).alias("s")).select(id_col, "s.*")
+    pos = global_positions(long, [F.col("_m").asc(), F.col("_x").asc(), F.col(id_col).asc()], "_p")
+    firsts = pos.groupBy("_m").agg(F.min("_p").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    ranked = pos.join(F.broadcast(firsts), "_m").withColumn("_rk", F.col("_p") - F.col("_first") + 1)
+    scored = ranked.select(id_col, "_m", rank_quartile("_rk", "_n").alias("_q"))
+    return scored.groupBy(id_col).agg(*[F.max(F.when(F.col("_m") == c, F.col("_q"))).alias(out) for c, out in cols.items()])
 
 
 def rfm_additive(orders: DataFrame, lines: DataFrame, as_of: _dt.date = TRAIN_END) -> DataFrame:
@@ -47,11 +63,10 @@ def rfm_additive(orders: DataFrame, lines: DataFrame, as_of: _dt.date = TRAIN_EN
     per = o.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("order_date")).alias("recency"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("_rev"), F.lit(0.0)).alias("monetary"))
-    edges = _edges(per, "recency")
+    edges = _edges(per, {"recency": ""})
     scored = per.crossJoin(F.broadcast(edges)).withColumn("r_score", (5 - _value_bin("recency")).cast("int")) \
         .drop(*QUARTILE_EDGES)
-    scored = scored.join(_rank_score(per, "frequency", "customer_id", "f_score"), "customer_id") \
-        .join(_rank_score(per, "monetary", "customer_id", "m_score"), "customer_id")
+    scored = scored.join(_rank_scores(per, "customer_id", {"frequency": "f_score", "monetary": "m_score"}), "customer_id")
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     seg = F.when(total >= 10, "Champions").when(total >= 8, "Loyal").when(total >= 6, "Potential") \
         .when(total >= 4, "At Risk").otherwise("Lost")
@@ -68,14 +83,13 @@ def rfm_rules(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("_paid"), F.lit(0.0)).alias("monetary"))
     per = per.crossJoin(as_of).withColumn("recency", F.datediff("_as_of", "_last")).drop("_last", "_as_of")
-    r_edges = _edges(per, "recency")
-    m_edges = _edges(per, "monetary", "m_")
+    edges = _edges(per, {"recency": "", "monetary": "m_"})
 
     def repeats(prefix: str) -> F.Column:
         e = [F.col(prefix + k) for k in QUARTILE_EDGES]
         return (e[0] == e[1]) | (e[1] == e[2]) | (e[2] == e[3]) | (e[3] == e[4])
 
-    s = per.crossJoin(F.broadcast(r_edges)).crossJoin(F.broadcast(m_edges))
+    s = per.crossJoin(F.broadcast(edges))
     r_bin = _value_bin("recency")
     m_bin = F.when(F.col("monetary") <= F.col("m_e1"), 1).when(F.col("monetary") <= F.col("m_e2"), 2) \
         .when(F.col("monetary") <= F.col("m_e3"), 3).otherwise(4)
