@@ -121,20 +121,29 @@ def _month_index(c: str) -> F.Column:
     return F.year(c) * 12 + F.month(c)
 
 
-def cohort_retention(orders: DataFrame, status: str | None = "delivered", until: _dt.date | None = TRAIN_END) -> DataFrame:
-    """Active customers per first-order-month cohort and month offset, over the cohort size."""
+def cohort_retention(orders: DataFrame, status: str | None = "delivered", until: _dt.date | None = TRAIN_END,
+                     payments: DataFrame | None = None, as_percent: bool = False) -> DataFrame:
+    """Active customers per first-order-month cohort and month offset, over the cohort size.
+
+    By default delivered orders up to ``until`` and a fraction; passing
+    ``payments`` keeps only paid orders (any status with ``status=None``) and
+    ``as_percent`` scales retention to percent.
+    """
     o = distinct_orders(orders)
     if status:
         o = o.where(F.col("order_status") == status)
     if until:
         o = o.where(F.col("order_date") <= F.lit(until))
+    if payments is not None:
+        o = o.join(payments.select("order_id").distinct(), "order_id", "left_semi")
     first = o.groupBy("customer_id").agg(F.trunc(F.min("order_date"), "month").alias("cohort"))
     j = o.select("customer_id", "order_date").join(first, "customer_id")
     cells = j.groupBy("cohort", (_month_index("order_date") - _month_index("cohort")).alias("offset")).agg(
         F.countDistinct("customer_id").alias("active"))
     size = cells.where(F.col("offset") == 0).select("cohort", F.col("active").alias("cohort_size"))
+    scale = 100.0 if as_percent else 1.0
     return cells.join(size, "cohort").select("cohort", F.col("offset").cast("int").alias("offset"), "active",
-                                             "cohort_size", safe_div("active", "cohort_size").alias("retention"))
+                                             "cohort_size", (F.lit(scale) * safe_div("active", "cohort_size")).alias("retention"))
 
 
 def retention_curve(retention: DataFrame) -> DataFrame:

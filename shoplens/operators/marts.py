@@ -282,6 +282,14 @@ def enrich_items(lines: DataFrame, products: DataFrame) -> DataFrame:
                     F.when(disc > 0, 1).otherwise(0).alias("is_discounted"))
 
 
+def enrich_sales(ledger_days: DataFrame) -> DataFrame:
+    """Daily ledger with profit, margin (profit / revenue, null on zero revenue) and month."""
+    return ledger_days.select(
+        "*", (F.col("revenue") - F.col("cogs")).alias("profit"),
+        safe_div(F.col("revenue") - F.col("cogs"), "revenue").alias("margin"),
+        F.trunc("date", "month").alias("month"))
+
+
 def enrich_shipments(shipments: DataFrame) -> DataFrame:
     return shipments.withColumn("delivery_time", F.datediff("delivery_date", "ship_date"))
 

@@ -71,6 +71,16 @@ def centred_mean(col: str, w: int, order: str = "date"):
     return full_window_mean(col, -(w // 2), (w - 1) // 2 if w % 2 else w // 2 - 1, order)
 
 
+def year_month_overlay(monthly: DataFrame, col: str = "revenue") -> DataFrame:
+    """One row per year with one column per calendar month (m01 .. m12), for comparing years.
+
+    The pivot values are the twelve months, listed, so Spark needs no extra
+    pass to discover them.
+    """
+    labelled = monthly.withColumn("_m", F.format_string("m%02d", F.month("month")))
+    return labelled.groupBy(F.year("month").alias("year")).pivot("_m", [f"m{i:02d}" for i in range(1, 13)]).agg(F.sum(col))
+
+
 def moving_averages(daily: DataFrame, col: str = "revenue") -> DataFrame:
     """Trailing ma3, ma30 and centred cma30, cma90; null unless the window is full."""
     return daily.select("date", col, trailing_mean(col, 3).alias("ma3"), trailing_mean(col, 30).alias("ma30"),

@@ -327,3 +327,22 @@ def test_checks_pass_on_cleaned_and_fail_on_corrupted_layer(spark, sf_small):
     broken["promotions"] = raw["promotions"]
     bad = {r["check_id"]: r["passed"] for r in validation.run_checks(spark, validation.cleaned_layer_checks(broken, raw["order_lines"])).collect()}
     assert not bad["I.1b"] and not bad["III.2"] and not bad["III.3"] and not bad["IV.1"]
+
+
+def test_year_month_overlay_and_sales_enrichment(spark):
+    monthly = spark.createDataFrame([(D(2020, 1, 1), 5.0), (D(2020, 2, 1), 7.0), (D(2021, 1, 1), 3.0)], "month date, revenue double")
+    out = by(timeseries.year_month_overlay(monthly), "year")
+    assert out[2020]["m01"] == 5.0 and out[2020]["m02"] == 7.0 and out[2021]["m02"] is None
+    led = spark.createDataFrame([(D(2020, 3, 5), 100.0, 80.0), (D(2020, 3, 6), 0.0, 5.0)], "date date, revenue double, cogs double")
+    r = by(marts.enrich_sales(led), "date")
+    assert r[D(2020, 3, 5)]["margin"] == pytest.approx(0.2) and r[D(2020, 3, 6)]["margin"] is None
+    assert r[D(2020, 3, 6)]["month"] == D(2020, 3, 1)
+
+
+def test_paid_cohorts_in_percent(spark):
+    orders = make(spark, "shop_orders", [{"order_id": 1, "customer_id": 1, "order_date": D(2020, 1, 5), "order_status": "pending"},
+                                         {"order_id": 2, "customer_id": 1, "order_date": D(2020, 2, 5), "order_status": "cancelled"},
+                                         {"order_id": 3, "customer_id": 2, "order_date": D(2020, 1, 9), "order_status": "delivered"}])
+    payments = make(spark, "payments", [{"order_id": 1, "payment_value": 1.0}, {"order_id": 2, "payment_value": 1.0}])
+    out = customers.cohort_retention(orders, status=None, until=None, payments=payments, as_percent=True).collect()
+    assert sorted((r["offset"], r["active"], r["retention"]) for r in out) == [(0, 1, 100.0), (1, 1, 100.0)]
