@@ -446,3 +446,23 @@ def best_installment_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_age_groups(spark: SparkSession, root: str) -> DataFrame:
     return qs.distinct_values(Catalog(spark, root)["customers"], "age_group")
+
+
+# ------------------------------------------------------------ added views
+
+def monthly_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly delivered revenue laid out one row per year, one column per calendar month."""
+    return ts.year_month_overlay(_monthly(Catalog(spark, root)))
+
+
+def paid_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort retention over paid orders of any status and all dates, in percent."""
+    c = Catalog(spark, root)
+    return cu.cohort_retention(c["shop_orders"], status=None, until=None, payments=c["payments"], as_percent=True)
+
+
+def daily_ledger_margins(spark: SparkSession, root: str) -> DataFrame:
+    """The daily ledger of all orders with profit, margin and month."""
+    from shoplens.operators import marts as mt
+
+    return mt.enrich_sales(_ledger(Catalog(spark, root)).select("date", "revenue", "cogs"))
