@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import date_spine, div_or_zero, gross
+from shoplens.functions.columns import div_or_zero, fill_gaps, gross
 
 TRAIN_END = _dt.date(2021, 12, 31)
 
@@ -73,9 +73,11 @@ def delivered_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     Adds gross = quantity x unit_price, cogs = quantity x product cogs and
     profit = gross - cogs, with the order's date and customer.
     """
-    o = distinct_orders(orders).where(F.col("order_status") == status)
+    # filter before de-duplicating: copies are identical, and the filter then reaches the Parquet scan
+    cond = F.col("order_status") == status
     if train_end is not None:
-        o = o.where(F.col("order_date") <= F.lit(train_end))
+        cond = cond & (F.col("order_date") <= F.lit(train_end))
+    o = distinct_orders(orders.where(cond))
     lo = distinct_lines(lines).join(o.select("order_id", "order_date", "customer_id"), "order_id")
     p = products.select("product_id", F.col("cogs").alias("_unit_cogs"), "category", "segment")
     return (
@@ -105,8 +107,8 @@ def daily_base(dl: DataFrame) -> DataFrame:
         F.avg(F.col("promo_id").isNotNull().cast("double")).alias("promo_rate"),
         F.lit(True).alias("_has_lines"),
     )
-    spine = date_spine(dl, "order_date", "date")
-    dense = spine.join(daily, "date", "left")
+    # empty days are filled from the aggregated days themselves: no second pass over the lines
+    dense = fill_gaps(daily, "date")
     zero = F.lit(0.0)
     out = dense.select(
         "date",

@@ -57,7 +57,7 @@ def _rank_scores(df: DataFrame, id_col: str, cols: dict[str, str]) -> DataFrame:
 
 def rfm_additive(orders: DataFrame, lines: DataFrame, as_of: _dt.date = TRAIN_END) -> DataFrame:
     """Delivered training customers: R by value quartile of recency (reversed), F and M by rank quartile."""
-    o = distinct_orders(orders).where((F.col("order_status") == "delivered") & (F.col("order_date") <= F.lit(as_of)))
+    o = distinct_orders(orders.where((F.col("order_status") == "delivered") & (F.col("order_date") <= F.lit(as_of))))
     rev = distinct_lines(lines).groupBy("order_id").agg(F.sum(gross()).alias("_rev"))
     o = o.select("order_id", "customer_id", "order_date").join(rev, "order_id", "left")
     per = o.groupBy("customer_id").agg(
@@ -129,11 +129,12 @@ def cohort_retention(orders: DataFrame, status: str | None = "delivered", until:
     ``payments`` keeps only paid orders (any status with ``status=None``) and
     ``as_percent`` scales retention to percent.
     """
-    o = distinct_orders(orders)
+    o = orders
     if status:
         o = o.where(F.col("order_status") == status)
     if until:
         o = o.where(F.col("order_date") <= F.lit(until))
+    o = distinct_orders(o)
     if payments is not None:
         o = o.join(payments.select("order_id").distinct(), "order_id", "left_semi")
     first = o.groupBy("customer_id").agg(F.trunc(F.min("order_date"), "month").alias("cohort"))

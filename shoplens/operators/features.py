@@ -131,7 +131,7 @@ def category_share_features(dl: DataFrame, days: DataFrame, dims=("category", "s
     frames = []
     for dim in dims:
         per = dl.groupBy(F.col("order_date").alias("date"), F.col(dim).alias("_value")).agg(F.sum("gross").alias("_g"))
-        values = dl.select(F.col(dim).alias("_value")).distinct()
+        values = per.select("_value").distinct()
         grid = days.select("date").crossJoin(F.broadcast(values))
         j = grid.join(per, ["date", "_value"], "left").join(day_total, "date", "left")
         name = F.concat(F.lit(f"share_{dim}_"), F.regexp_replace(F.lower("_value"), " ", "_"))

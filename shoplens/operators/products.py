@@ -60,7 +60,7 @@ def top_category_trend(dl: DataFrame, n: int = 5) -> DataFrame:
         .where(F.col("_r") <= n).select("category")
     d = dl.withColumn("month", F.trunc("order_date", "month"))
     m = d.join(F.broadcast(top), "category").groupBy("category", "month").agg(F.sum("gross").alias("revenue"))
-    grid = month_spine(d, "month", "month").crossJoin(F.broadcast(top))
+    grid = month_spine(m, "month", "month").crossJoin(F.broadcast(top))
     dense = grid.join(m, ["category", "month"], "left").select("category", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
     frame = Window.partitionBy("category").orderBy("month").rowsBetween(-2, 0)
     return dense.select("category", "month", "revenue",
@@ -178,7 +178,7 @@ def _level_stats(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def elasticity_lines(lines: DataFrame, orders: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
     """Delivered lines (any date) with no promotion (level 0) or a percentage promotion (level = its value)."""
-    o = distinct_orders(orders).where(F.col("order_status") == "delivered").select("order_id", "order_date")
+    o = distinct_orders(orders.where(F.col("order_status") == "delivered")).select("order_id", "order_date")
     l = distinct_lines(lines).join(o, "order_id").join(products.select("product_id", "category", F.col("cogs").alias("_c")), "product_id")
     p = F.broadcast(promotions.select("promo_id", "promo_type", "discount_value"))
     l = l.join(p, "promo_id", "left")

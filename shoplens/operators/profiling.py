@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import count_if, date_spine, pct
+from shoplens.functions.columns import count_if, fill_gaps, pct
 from shoplens.functions.stats import exact_quantiles, global_positions, pearson, sample_skewness
 from shoplens.operators.base import distinct_orders, order_paid
 
@@ -407,7 +407,7 @@ def linear_fit(df: DataFrame, x: str, y: str, name: str) -> DataFrame:
 def dense_daily_values(df: DataFrame, date_col: str, value: str) -> DataFrame:
     """Sum ``value`` per date over every date from first to last, 0 on empty dates."""
     daily = df.groupBy(F.col(date_col).alias("date")).agg(F.sum(value).alias("_v"))
-    return date_spine(df, date_col, "date").join(daily, "date", "left").select(
+    return fill_gaps(daily, "date").select(
         "date", F.coalesce("_v", F.lit(0.0)).alias("v"))
 
 

@@ -52,7 +52,7 @@ def most_active_age_group(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def top_revenue_region(orders: DataFrame, lines: DataFrame, zip_areas: DataFrame) -> DataFrame:
-    o = distinct_orders(orders).where(F.col("order_status") != "cancelled").select("order_id", "zip") \
+    o = distinct_orders(orders.where(F.col("order_status") != "cancelled")).select("order_id", "zip") \
         .join(F.broadcast(zip_areas.select("zip", "region")), "zip")
     l = distinct_lines(lines).select("order_id", net().alias("_net"))
     g = l.join(o, "order_id").groupBy("region").agg(F.sum("_net").alias("net_revenue"))
@@ -60,7 +60,7 @@ def top_revenue_region(orders: DataFrame, lines: DataFrame, zip_areas: DataFrame
 
 
 def top_cancelled_payment(orders: DataFrame) -> DataFrame:
-    g = distinct_orders(orders).where(F.col("order_status") == "cancelled").groupBy("payment_method").agg(
+    g = distinct_orders(orders.where(F.col("order_status") == "cancelled")).groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("n_orders"))
     return _ranked(g, F.col("n_orders").desc(), F.col("payment_method").asc())
 

@@ -95,7 +95,7 @@ def skewness_report(spark: SparkSession, root: str) -> DataFrame:
 
 def _dl_without_product_filter(c: Catalog) -> DataFrame:
     """Delivered training lines with gross, whether or not their product is known."""
-    o = distinct_orders(c["shop_orders"]).where((F.col("order_status") == "delivered") & (F.col("order_date") <= F.lit(TRAIN_END)))
+    o = distinct_orders(c["shop_orders"].where((F.col("order_status") == "delivered") & (F.col("order_date") <= F.lit(TRAIN_END))))
     return distinct_lines(c["order_lines"]).join(o.select("order_id", "order_date"), "order_id").withColumn("gross", gross())
 
 

@@ -59,8 +59,9 @@ def stl_by_category(spark: SparkSession, root: str) -> DataFrame:
     dl = delivered_lines(cat["order_lines"], cat["shop_orders"], cat["products"])
     d = dl.withColumn("month", F.trunc("order_date", "month"))
     m = d.groupBy("category", "month").agg(F.sum("gross").alias("revenue"))
-    categories = d.select("category").distinct()
-    grid = month_spine(d, "month", "month").crossJoin(categories)
+    # spine and category list come from the monthly aggregate, not another pass over the lines
+    categories = m.select("category").distinct()
+    grid = month_spine(m, "month", "month").crossJoin(categories)
     dense = grid.join(m, ["category", "month"], "left").select("category", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
     return stl_by_key(dense, ["category"])
 
