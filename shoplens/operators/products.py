@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import count_if, gross, month_spine, net, pct
+from shoplens.functions.columns import count_if, gross, net, pct
 from shoplens.functions.stats import global_positions
 from shoplens.operators.base import distinct_lines, distinct_orders
+from shoplens.operators.timeseries import dense_months_by_key
 
 SIZES = ("S", "M", "L", "XL")
 
@@ -59,9 +60,9 @@ def top_category_trend(dl: DataFrame, n: int = 5) -> DataFrame:
     top = totals.select("category", F.row_number().over(Window.orderBy(F.col("_t").desc(), F.col("category"))).alias("_r")) \
         .where(F.col("_r") <= n).select("category")
     d = dl.withColumn("month", F.trunc("order_date", "month"))
-    m = d.join(F.broadcast(top), "category").groupBy("category", "month").agg(F.sum("gross").alias("revenue"))
-    grid = month_spine(m, "month", "month").crossJoin(F.broadcast(top))
-    dense = grid.join(m, ["category", "month"], "left").select("category", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+    # months span all delivered lines, so the bounds come from every category's months
+    m = d.groupBy("category", "month").agg(F.sum("gross").alias("revenue"))
+    dense = dense_months_by_key(m, "category").join(F.broadcast(top), "category", "left_semi")
     frame = Window.partitionBy("category").orderBy("month").rowsBetween(-2, 0)
     return dense.select("category", "month", "revenue",
                         F.when(F.count("revenue").over(frame) == 3, F.avg("revenue").over(frame)).alias("ma3"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import (
     count_if,
     div_or_zero,
-    month_spine,
+    fill_gaps,
     pct,
     safe_div,
     week_of_month,
@@ -46,8 +46,7 @@ def monthly_from_daily(daily: DataFrame, sums: Sequence[str] = ("revenue", "cogs
     """Monthly sums of a daily series, every month from the first to the last kept (0 when empty)."""
     d = daily.withColumn("month", F.trunc("date", "month"))
     agg = d.groupBy("month").agg(*[F.sum(c).alias(c) for c in sums])
-    spine = month_spine(d, "month", "month")
-    out = spine.join(agg, "month", "left")
+    out = fill_gaps(agg, "month", unit="month")
     cols = []
     for c in sums:
         dtype = dict(daily.dtypes)[c]
@@ -71,6 +70,20 @@ def centred_mean(col: str, w: int, order: str = "date"):
     return full_window_mean(col, -(w // 2), (w - 1) // 2 if w % 2 else w // 2 - 1, order)
 
 
+def dense_months_by_key(monthly: DataFrame, key: str, value: str = "revenue", month: str = "month") -> DataFrame:
+    """Each key's series over every month from the overall first to the last month, 0 where absent.
+
+    The bounds come from a window over the (key, month) aggregate and each
+    key's months are gathered into a map of at most one entry per calendar
+    month, so the aggregate is used once and never re-derived for a spine.
+    """
+    everything = Window.partitionBy()
+    m = monthly.select(key, month, value, F.min(month).over(everything).alias("_lo"), F.max(month).over(everything).alias("_hi"))
+    per_key = m.groupBy(key, "_lo", "_hi").agg(F.map_from_entries(F.collect_list(F.struct(month, value))).alias("_by_month"))
+    months = per_key.select(key, "_by_month", F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias(month))
+    return months.select(key, month, F.coalesce(F.element_at("_by_month", F.col(month)), F.lit(0.0)).alias(value))
+
+
 def year_month_overlay(monthly: DataFrame, col: str = "revenue") -> DataFrame:
     """One row per year with one column per calendar month (m01 .. m12), for comparing years.
 
@@ -245,7 +258,7 @@ def signup_trend(customers: DataFrame, train_end=None) -> DataFrame:
     if train_end is not None:
         c = c.where(F.col("signup_date") <= F.lit(train_end))
     m = c.groupBy(F.trunc("signup_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("signups"))
-    dense = month_spine(m, "month", "month").join(m, "month", "left").select(
+    dense = fill_gaps(m, "month", unit="month").select(
         "month", F.coalesce("signups", F.lit(0)).cast("long").alias("signups"))
     w = Window.orderBy("month")
     frame = w.rowsBetween(-2, 0)

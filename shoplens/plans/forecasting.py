@@ -12,7 +12,7 @@ from shoplens.operators import forecasting as fc
 from shoplens.operators import sketches
 from shoplens.operators.base import delivered_lines
 from shoplens.operators.decomposition import stl_by_key
-from shoplens.functions.columns import month_spine
+from shoplens.operators.timeseries import dense_months_by_key
 from shoplens.sources import Catalog, new_run_dir, read_back, write_csv, write_parquet
 
 log = logging.getLogger("shoplens")
@@ -59,11 +59,7 @@ def stl_by_category(spark: SparkSession, root: str) -> DataFrame:
     dl = delivered_lines(cat["order_lines"], cat["shop_orders"], cat["products"])
     d = dl.withColumn("month", F.trunc("order_date", "month"))
     m = d.groupBy("category", "month").agg(F.sum("gross").alias("revenue"))
-    # spine and category list come from the monthly aggregate, not another pass over the lines
-    categories = m.select("category").distinct()
-    grid = month_spine(m, "month", "month").crossJoin(categories)
-    dense = grid.join(m, ["category", "month"], "left").select("category", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
-    return stl_by_key(dense, ["category"])
+    return stl_by_key(dense_months_by_key(m, "category"), ["category"])
 
 
 def approx_monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
