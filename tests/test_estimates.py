@@ -90,7 +90,7 @@ def test_forecast_covers_the_horizon(spark, sf_small):
 def test_opportunities_and_rice_ranking(spark, sf_small):
     opp = analyses.opportunity_sizing(spark, sf_small).collect()
     assert len(opp) == 10 and len({r["initiative"] for r in opp}) == 10
-    assert all(r["reach"] >= 0 and r["impact"] >= 0 for r in opp)
+    assert all(0 <= r["reach"] <= 1 and r["impact"] >= 0 for r in opp)
     rice = analyses.rice_ranking(spark, sf_small).orderBy("rank").collect()
     assert [r["rank"] for r in rice] == list(range(1, 11))
     assert all(1.0 <= r["reach_score"] <= 10.0 and 1.0 <= r["impact_score"] <= 10.0 for r in rice)
