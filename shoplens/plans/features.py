@@ -21,52 +21,63 @@ def _dl_base(spark: SparkSession, root: str) -> tuple[Catalog, DataFrame, DataFr
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar parts, local season, shopping-event windows and Fourier terms per date."""
     _, _, base = _dl_base(spark, root)
     return ft.calendar_features(base.select("date"))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
+    """c_lag_L = the value L rows earlier; revenue_last_week/month/year alias lags 7, 30, 365."""
     return ft.lag_features(_dl_base(spark, root)[2])
 
 
 def change_features(spark: SparkSession, root: str) -> DataFrame:
+    """Differences at 1, 7, 30 rows and fractional changes at 1, 7 (null on a 0 base). Includes the same day."""
     return ft.change_features(_dl_base(spark, root)[2])
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
+    """Lagged means and sample std of each column; revenue min/max; revenue_cv_30; expanding mean."""
     return ft.rolling_features(_dl_base(spark, root)[2])
 
 
 def ewm_features(spark: SparkSession, root: str) -> DataFrame:
+    """y[0] null, y[1] = x[0], y[t] = (1 - a) y[t-1] + a x[t-1] with a = 2 / (span + 1)."""
     return ft.ewm_features(_dl_base(spark, root)[2])
 
 
 def category_share_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and feature (share_<dim>_<value>): value's share of the day's gross and its lagged mean 7."""
     _, dl, base = _dl_base(spark, root)
     return ft.category_share_features(dl, base)
 
 
 def price_feature(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean unit price of delivered lines and its mean over the previous seven days."""
     _, dl, base = _dl_base(spark, root)
     return ft.price_feature(dl, base)
 
 
 def customer_activity_features(spark: SparkSession, root: str) -> DataFrame:
+    """Active buyers, signups and share of first-order lines per date, with lagged means."""
     cat, dl, base = _dl_base(spark, root)
     return ft.customer_activity_features(dl, base, cat["customers"])
 
 
 def traffic_features(spark: SparkSession, root: str) -> DataFrame:
+    """Lagged daily sessions, their lagged means and the 7-to-30-day ratio."""
     cat, _, base = _dl_base(spark, root)
     return ft.traffic_features(base, cat["web_traffic"])
 
 
 def promo_activity_features(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns active per day, its lag, and lagged means of the promotion rate."""
     cat, _, base = _dl_base(spark, root)
     return ft.promo_activity_features(base, cat["promotions"])
 
 
 def stock_features(spark: SparkSession, root: str) -> DataFrame:
+    """Total stock of the latest snapshot on or before each date (0 before the first), lag 1, lagged mean 7."""
     cat, _, base = _dl_base(spark, root)
     return ft.stock_features(base, cat["inventory"])
 

@@ -63,9 +63,11 @@ def stl_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and order source: exact distinct orders and the distinct buyers, estimated where large."""
     return sketches.approx_monthly_buyers(Catalog(spark, root)["shop_orders"])
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per order year: paid orders and approximate q25, q50, q75, q99 of order value (rank error <= n / accuracy)."""
     cat = Catalog(spark, root)
     return sketches.approx_order_value_quantiles(cat["payments"], cat["shop_orders"])

@@ -27,6 +27,7 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared column of every raw table with its position and type."""
     cat = Catalog(spark, root)
     return profiling.schema_catalog({n: cat[n] for n in RAW_TABLES})
 

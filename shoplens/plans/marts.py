@@ -55,10 +55,12 @@ def build_transaction_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_returns_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Write the return-grain mart (ZSTD Parquet) and return it read back."""
     return _write(spark, "returns_enriched", _returns_enriched(Catalog(spark, root)))
 
 
 def build_reviews_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Write the review-grain mart (ZSTD Parquet) and return it read back."""
     return _write(spark, "reviews_enriched", _reviews_enriched(Catalog(spark, root)))
 
 
@@ -85,52 +87,63 @@ def build_all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def mart_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct ids, date span and mean rating or total revenue of each mart."""
     m = build_all_marts(spark, root)
     return marts.mart_stats(m["transaction_master"], m["returns_enriched"], m["reviews_enriched"], m["daily_summary"])
 
 
 def daily_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per order date: orders, distinct buyers and orders per status."""
     return marts.daily_order_counts(Catalog(spark, root)["shop_orders"])
 
 
 def daily_item_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Per order date: units, gross revenue, discounts, distinct products and promotion usage."""
     cat = Catalog(spark, root)
     return marts.daily_item_measures(cat["order_lines"], cat["shop_orders"])
 
 
 def daily_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: summed sessions, visitors and views; plain means of bounce rate and duration."""
     return marts.daily_traffic_totals(Catalog(spark, root)["web_traffic"])
 
 
 def daily_return_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per return date: return rows, units returned and refund total."""
     return marts.daily_return_totals(Catalog(spark, root)["order_returns"])
 
 
 def daily_shipment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per ship date: shipment rows with mean and total shipping fee."""
     return marts.daily_shipment_totals(Catalog(spark, root)["shipments"])
 
 
 def daily_payment_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per order date: mean payment value and mean instalments of the day's payments."""
     cat = Catalog(spark, root)
     return marts.daily_payment_means(cat["payments"], cat["shop_orders"])
 
 
 def prior_month_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every calendar day from the first to the last order date with the prior month-end totals."""
     cat = Catalog(spark, root)
     return marts.prior_month_inventory_days(cat["shop_orders"], cat["inventory"])
 
 
 def enrich_orders_paid(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders with paid total (null when unpaid), calendar fields and delivery region."""
     cat = Catalog(spark, root)
     return marts.enrich_orders(cat["shop_orders"], cat["payments"], cat["zip_areas"])
 
 
 def enrich_line_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct lines with net item_revenue, item_profit, discount_rate and is_discounted."""
     cat = Catalog(spark, root)
     return marts.enrich_items(cat["order_lines"], cat["products"])
 
 
 def shipment_delivery_times(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment rows with delivery time in days."""
     return marts.enrich_shipments(Catalog(spark, root)["shipments"])
 
 
@@ -139,10 +152,12 @@ DELIVERED_LINE_COLUMNS = ["order_id", "line_no", "product_id", "customer_id", "o
 
 
 def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct lines of delivered training orders with gross revenue, cost, profit, date and customer."""
     cat = Catalog(spark, root)
     return _delivered_lines(cat["order_lines"], cat["shop_orders"], cat["products"]).select(*DELIVERED_LINE_COLUMNS)
 
 
 def order_economics(spark: SparkSession, root: str) -> DataFrame:
+    """Per order of delivered lines: gross, cogs, profit, units, distinct products, discount, margin %."""
     cat = Catalog(spark, root)
     return marts.order_economics(_delivered_lines(cat["order_lines"], cat["shop_orders"], cat["products"]))
