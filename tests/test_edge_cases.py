@@ -346,3 +346,24 @@ def test_paid_cohorts_in_percent(spark):
     payments = make(spark, "payments", [{"order_id": 1, "payment_value": 1.0}, {"order_id": 2, "payment_value": 1.0}])
     out = customers.cohort_retention(orders, status=None, until=None, payments=payments, as_percent=True).collect()
     assert sorted((r["offset"], r["active"], r["retention"]) for r in out) == [(0, 1, 100.0), (1, 1, 100.0)]
+
+
+def test_fill_gaps_days_and_months(spark):
+    from shoplens.functions.columns import fill_gaps
+
+    days = spark.createDataFrame([(D(2020, 1, 30), 1.0), (D(2020, 2, 2), 2.0)], "date date, v double")
+    got = sorted((r["date"], r["v"]) for r in fill_gaps(days, "date").collect())
+    assert got == [(D(2020, 1, 30), 1.0), (D(2020, 1, 31), None), (D(2020, 2, 1), None), (D(2020, 2, 2), 2.0)]
+    months = spark.createDataFrame([(D(2020, 11, 1), 1.0), (D(2021, 2, 1), 2.0)], "month date, v double")
+    got = sorted((r["month"], r["v"]) for r in fill_gaps(months, "month", unit="month").collect())
+    assert [m for m, _ in got] == [D(2020, 11, 1), D(2020, 12, 1), D(2021, 1, 1), D(2021, 2, 1)]
+    assert [v for _, v in got] == [1.0, None, None, 2.0]
+
+
+def test_partition_settings_scale_with_input():
+    from shoplens.session import partition_settings
+
+    small = partition_settings(10 * 1024 ** 2)
+    big = partition_settings(100 * 1024 ** 4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
