@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, sharding, toxicity
+from shoplens.llm import benchmark_overlap as overlap
+from shoplens.llm import host_quality, mixing, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,3 +37,15 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return written.select(
         key.alias("doc_id"), "size", F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8")).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(key, shards + 1, seed).alias("grown_shard"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark, and of which items."""
+    hits = overlap.benchmark_hits(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated", "spans")
+
+
+def host_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document and whether it, and its source, pass the rules."""
+    return host_quality.host_quality(table(spark, root, "documents"))
