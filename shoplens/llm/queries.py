@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import benchmark_overlap as overlap
-from shoplens.llm import host_quality, mixing, sharding, toxicity
+from shoplens.llm import host_quality, licences, mixing, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,7 +23,7 @@ def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, sources weighing 3, 1, 2 in turn."""
     docs = table(spark, root, "documents").select("doc_id", "source", "text")
-    return mixing.mix_plan(docs).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mixing.mix_plan(docs, columns=["doc_id"]).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -49,3 +49,9 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def host_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document and whether it, and its source, pass the rules."""
     return host_quality.host_quality(table(spark, root, "documents"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with its family."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return licences.find_licences(docs, licences.train(docs))
