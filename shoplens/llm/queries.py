@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import benchmark_overlap as overlap
-from shoplens.llm import host_quality, licences, mixing, sharding, toxicity
+from shoplens.llm import host_quality, licences, mixing, ngram_join, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +55,9 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every paragraph of the documents that states a licence, with its family."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return licences.find_licences(docs, licences.train(docs))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and how many documents are linked to it."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return ngram_join.link_documents(docs).select("doc_id", "class_id", "links", "is_first")
