@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import benchmark_overlap as overlap
-from shoplens.llm import host_quality, licences, mixing, ngram_join, sharding, toxicity
+from shoplens.llm import host_quality, licences, mixing, ngram_join, sharding, token_store, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +64,10 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to, and how many documents are linked to it."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return ngram_join.link_documents(docs).select("doc_id", "class_id", "links", "is_first")
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents, write the ids in order of doc_id, and describe what the written files hold."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    blocks = token_store.write_tokens(table(spark, root, "documents"), path, end_id=2)
+    return token_store.read_tokens(blocks, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
