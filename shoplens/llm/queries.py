@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import benchmark_overlap as overlap
-from shoplens.llm import host_quality, licences, mixing, ngram_join, sharding, token_store, toxicity
+from shoplens.llm import credentials, host_quality, licences, mixing, ngram_join, sharding, token_store, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +71,13 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     blocks = token_store.write_tokens(table(spark, root, "documents"), path, end_id=2)
     return token_store.read_tokens(blocks, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
+
+
+def credential_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document has credentials, by fixed patterns and by learned formats."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = credentials.find_credentials(docs, credentials.learn_formats(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("findings", lambda s: s["base"])
+    counts = [F.size(F.filter("findings", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in credentials.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
