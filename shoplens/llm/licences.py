@@ -12,6 +12,7 @@ Only DataFrame functions and Spark's own machine learning run here.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -53,7 +54,7 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=[^\p{L}\p{N}]|$)"), lambda w: w != "")
 
 
-def with_features(paragraphs: DataFrame, bits: int = 16) -> DataFrame:
+def with_features(paragraphs: DataFrame, bits: int = 12) -> DataFrame:
     """Add ``features``: which words and word pairs of ``words`` occur, hashed to 2^bits places."""
     pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(paragraphs)
     both = pairs.withColumn("grams", F.concat("words", "pairs")).drop("pairs")
@@ -75,10 +76,11 @@ def closeness(words: Column, notices: DataFrame, families: list[str]) -> dict[st
     return {f: F.greatest(*[share(p) for p in ps], F.lit(0.0)) for f, ps in held.items()}
 
 
-def paragraphs_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line that has a word; ``paragraph`` counts all lines from 0."""
-    lines = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.posexplode(F.split(F.col(f"`{text_col}`"), "\n")).alias("paragraph", "line"))
-    return lines.withColumn("words", words_of(F.col("line"))).where(F.size("words") > 0)
+def paragraphs_of(docs: DataFrame, id_col: str, text_col: str, pattern: str) -> DataFrame:
+    """One row per line that matches ``pattern``; ``paragraph`` counts all lines from 0."""
+    text = F.col(f"`{text_col}`")
+    lines = docs.where(text.rlike(pattern)).select(F.col(f"`{id_col}`").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
+    return lines.where(F.col("line").rlike(pattern)).select("doc_id", "paragraph", words_of(F.col("line")).alias("words"))
 
 
 def reference_notices(docs: DataFrame) -> DataFrame:
@@ -86,9 +88,26 @@ def reference_notices(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.createDataFrame(rows, "family string, line string").withColumn("words", words_of(F.col("line")))
 
 
+def telling_words(notices: DataFrame, min_closeness: float) -> str:
+    """A pattern of words such that a paragraph without any of them can't be close enough to any notice.
+
+    The longest words of each notice, until fewer of its word pairs are left than
+    ``min_closeness`` asks for.
+    """
+    chosen: set[str] = set()
+    for r in notices.select("words").collect():  # the constant table above
+        pairs = set(zip(r["words"], r["words"][1:]))
+        for word in sorted(set(r["words"]), key=lambda w: (-len(w), w)):
+            if sum(not chosen & {*p} for p in pairs) < min_closeness * len(pairs):
+                break
+            chosen.add(word)
+    return "(?i)" + "|".join(re.escape(w) for w in sorted(chosen))
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 400,
           false_alarms: float = 0.001) -> LicenceModel:
-    """Fit on ordinary paragraphs of ``sample_docs`` documents, chosen by a hash of id and text.
+    """Fit on ordinary paragraphs of ``sample_docs`` documents, chosen by a hash of id and text,
+    without those that repeat three or more word pairs of notices.
 
     Half of the paragraphs train the model; the other half sets the cutoff, above which
     at most the share ``false_alarms`` of ordinary paragraphs lie.
@@ -97,8 +116,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
     notices = reference_notices(docs)
     key = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
     some = docs.where(F.length(F.col(f"`{text_col}`")) > 0).orderBy(key).limit(sample_docs)
-    near = F.greatest(*closeness(F.col("words"), notices, families).values())
-    plain = stored(paragraphs_of(some, id_col, text_col).where(near < 0.5).select("words", F.xxhash64("words").alias("key")), "plain_paragraphs")
+    known = F.array(*[F.lit(" ".join(p)) for p in sorted({p for r in notices.collect() for p in zip(r["words"], r["words"][1:])})])
+    plain = stored(paragraphs_of(some, id_col, text_col, r"\p{L}").where(F.size(F.array_intersect(pairs_in(F.col("words")), known)) < 3).select("words", F.xxhash64("words").alias("key")), "plain_paragraphs")
     fit, held = plain.where("pmod(key, 2) = 0"), plain.where("pmod(key, 2) = 1")
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double")
     alone = notices.select(label.alias("label"), "words")
@@ -107,7 +126,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
     inside = fit.where("pmod(key, 64) < 8").join(carriers, F.lit(True)).select("label", F.concat("notice", "words").alias("words"))
     rows = with_features(fit.select(F.lit(0.0).alias("label"), "words").unionByName(alone).unionByName(inside))
     rows = stored(rows.select("label", "features").repartition(2), "licence_training")
-    model = LogisticRegression(family="multinomial", regParam=2e-4, elasticNetParam=1.0, maxIter=40).fit(rows)
+    model = LogisticRegression(family="multinomial", regParam=2e-4, elasticNetParam=1.0, maxIter=30, tol=1e-4).fit(rows)
     best = 1 - vector_to_array("probability")[0]
     high = model.transform(with_features(held)).select(F.percentile(best, 1 - false_alarms)).first()[0]
     return LicenceModel(model, families, max(0.5, high or 0.0))
@@ -119,17 +138,20 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
 
     ``family`` is the most likely family, ``probability`` that of any family, and
     ``closeness`` the share of the family's nearest notice that the paragraph repeats.
-    Below ``min_closeness`` the family is ``unknown``. Null and empty texts have no
+    Below ``min_closeness`` the family is ``unknown``. Paragraphs without any of the notices'
+    telling words can't reach it and are left out before the model runs. Null and empty texts have no
     paragraphs; repeated rows give repeated findings.
     """
-    scored = model.classifier.transform(with_features(paragraphs_of(docs, id_col, text_col)))
+    notices = reference_notices(docs)
+    candidates = paragraphs_of(docs, id_col, text_col, telling_words(notices, min_closeness))
+    scored = model.classifier.transform(with_features(candidates))
     by_family = F.slice(vector_to_array("probability"), 2, len(model.families))
     likely = scored.select("doc_id", "paragraph", "words", by_family.alias("by_family"),
                            (1 - vector_to_array("probability")[0]).alias("probability"))
     likely = likely.where(F.col("probability") > model.cutoff).withColumn(
         "family", F.element_at(F.array(*map(F.lit, model.families)),
                                F.array_position("by_family", F.array_max("by_family")).cast("int")))
-    near = closeness(F.col("words"), reference_notices(docs), model.families)
+    near = closeness(F.col("words"), notices, model.families)
     share = F.coalesce(*[F.when(F.col("family") == f, c) for f, c in near.items()])
     return likely.withColumn("closeness", share).select(
         "doc_id", "paragraph", F.when(F.col("closeness") >= min_closeness, F.col("family")).otherwise("unknown").alias("family"),

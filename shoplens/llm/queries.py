@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import benchmark_overlap as overlap
-from shoplens.llm import credentials, host_quality, licences, mixing, ngram_join, sharding, token_store, toxicity
+from shoplens.llm import credentials, host_quality, licences, mixing, ngram_join, page_text, sharding, token_store, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +81,8 @@ def credential_findings(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter("findings", lambda s: s["base"])
     counts = [F.size(F.filter("findings", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in credentials.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
