@@ -137,12 +137,12 @@ def align(a: list[list], b: list[list]) -> list[list]:
 
 
 def container(wrapper: list[list]) -> str:
-    """The path of the innermost element that holds over half of the varying text."""
+    """The path of the innermost element around blocks that hold over half of the varying text."""
     held: dict[str, int] = {}
     for path, _, _, text, chars in wrapper:
         if text is None:
             parts = path.split("/")
-            for depth in range(1, len(parts) + 1):
+            for depth in range(1, len(parts)):
                 name = "/".join(parts[:depth])
                 held[name] = held.get(name, 0) + chars
     total = sum(item[4] for item in wrapper if item[3] is None)
@@ -155,7 +155,7 @@ def main_text(html: str | None, wrapper: list[list] | None) -> str:
     inside = [t for p, t in blocks if re.search(r"(?:^|/)article\b", p)] or [t for p, t in blocks if re.search(r"(?:^|/)main\b", p)]
     if not inside and wrapper:
         top, fixed = container(wrapper), {(p, t) for p, _, _, t, _ in wrapper if t is not None}
-        inside = [t for p, t in blocks if (p + "/").startswith(top + "/") and (p, t) not in fixed]
+        inside = [t for p, t in blocks if (not top or p.startswith(top + "/")) and (p, t) not in fixed]
     return "\n".join(inside or [t for _, t in blocks])
 
 
