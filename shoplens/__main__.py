@@ -1,6 +1,7 @@
-"""Command line: ``python -m shoplens <job> <folder of raw tables> [--rows N]``.
+"""Command line: ``python -m shoplens <job> <folder of raw tables> [--rows N] [--out FOLDER]``.
 
-Runs one job from ``shoplens.plans`` and prints its result. The
+Runs one job from ``shoplens.plans``, prints the first rows of its result and, with
+``--out``, writes all of them. The
 ``validate_cleaned_layer`` job prints a passed/total summary and exits with
 status 1 when any check fails.
 """
@@ -27,7 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shoplens")
     parser.add_argument("job")
     parser.add_argument("root", help="folder holding one <table>.parquet per raw table")
-    parser.add_argument("--rows", type=int, default=50)
+    parser.add_argument("--rows", type=int, default=50, help="rows to print")
+    parser.add_argument("--out", help="new folder for the whole result, as Parquet")
     args = parser.parse_args(argv)
 
     from shoplens.session import build_session
@@ -41,7 +43,13 @@ def main(argv: list[str] | None = None) -> int:
         passed = sum(1 for r in rows if r["passed"])
         print(f"{passed}/{len(rows)} checks passed")
         return 0 if passed == len(rows) else 1
+    if args.out:
+        result.write.parquet(args.out)
+        result = spark.read.parquet(args.out)
     result.show(args.rows, truncate=False)
+    total = result.count()
+    if total > args.rows:
+        print(f"the first {args.rows} of {total} rows; --out writes them all")
     return 0
 
 

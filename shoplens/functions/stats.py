@@ -64,40 +64,32 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     """Quantiles by linear interpolation between order statistics (pandas' default).
 
     Returns one row per key group with ``n`` and one column per entry of
-    ``probs``. Nulls in ``value`` are ignored. Works by global positions, so no
-    group is ever held in one task.
+    ``probs``. Nulls in ``value`` are ignored. Equal values are counted first, so
+    a value that most rows share is one row, and the distinct values are then
+    positioned across tasks: no group and no value is ever held in one task.
     """
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()) \
+        .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
-    pos = global_positions(vals, order, "_gpos")
-    # position of each row within its key group = global position - group's first position
-    firsts = pos.groupBy(*keys).agg(F.min("_gpos").alias("_first"), F.count(F.lit(1)).alias("n"))
-    probs_df = df.sparkSession.createDataFrame([(name, float(p)) for name, p in probs.items()], "_q string, _p double")
-    targets = (
-        firsts.crossJoin(F.broadcast(probs_df))
-        .withColumn("_h", F.col("_p") * (F.col("n") - 1))
-        .withColumn("_lo", F.floor("_h").cast("long"))
-        .withColumn("_hi", F.ceil("_h").cast("long"))
-        .withColumn("_frac", F.col("_h") - F.col("_lo"))
-    )
-    wanted = targets.select(*keys, "_q", F.explode(F.array(
-        F.struct(F.lit("lo").alias("_side"), (F.col("_first") + F.col("_lo")).alias("_gpos")),
-        F.struct(F.lit("hi").alias("_side"), (F.col("_first") + F.col("_hi")).alias("_gpos")),
-    )).alias("_w")).select(*keys, "_q", "_w._side", "_w._gpos")
-    # one row per (group, quantile, side): bounded by groups x quantiles, joined on the global position
-    picked = pos.select("_gpos", "_v").join(wanted, "_gpos")
-    sides = picked.groupBy(*keys, "_q").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
-    )
-    interp = sides.join(targets.select(*keys, "_q", "_frac"), [*keys, "_q"] if keys else ["_q"]).select(
-        *keys, "_q", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_val")
-    )
-    wide = interp.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == name, F.col("_val"))).alias(name) for name in probs])
-    if keys:
-        return firsts.select(*keys, "n").join(wide, keys, "left")
-    return firsts.select("n").crossJoin(wide)
+    pos = global_positions(counts, order, "_gpos", running=["_c"]).withColumn("_start", F.col("_c_running") - F.col("_c"))
+    # position of a value within its key group = global position - the group's first position
+    groups = pos.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.min("_start").alias("_first"), F.sum("_c").alias("n"))
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    j = pos.join(groups, same)
+    picks = []
+    for name, p in probs.items():
+        rank = F.lit(float(p)) * (F.col("n") - 1)
+        for side, at in (("lo", F.floor(rank)), ("hi", F.ceil(rank))):
+            place = F.col("_first") + at
+            picks.append(F.max(F.when((F.col("_start") <= place) & (place < F.col("_c_running")), F.col("_v"))).alias(f"_{side}_{name}"))
+    found = j.groupBy(*keys, "n").agg(*picks)
+    return found.select(*keys, "n", *[
+        (F.col(f"_lo_{name}") + (F.lit(float(p)) * (F.col("n") - 1) - F.floor(F.lit(float(p)) * (F.col("n") - 1)))
+         * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name) for name, p in probs.items()])
 
 
 def value_quartile_score(c: str, e0: str, e1: str, e2: str, e3: str) -> Column:

@@ -7,14 +7,12 @@ features, which include the same day on purpose. The series has one row per
 calendar day, so a window over it is bounded by the calendar; several series
 (per store, per category) are supported through ``keys``.
 
-EWM is recursive; it is evaluated as a fold over a trailing array of earlier
-values, cut where the weight of older terms falls below 1e-16 relative, which
-keeps its cost linear in the series length.
+EWM is recursive; it runs inside blocks of rows and is carried from block to
+block, which keeps its cost near linear in the series length.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,25 +102,40 @@ def rolling_features(daily: DataFrame, cols=("revenue", "n_orders", "units"), wi
     return daily.select(*keys, "date", *out)
 
 
-def ewm_depth(span: int, tol: float = 1e-16) -> int:
-    """Rows of history after which the remaining EWM weight is below ``tol``."""
-    a = 2.0 / (span + 1)
-    return int(math.ceil(math.log(tol) / math.log(1 - a))) + 1
-
-
-def ewm_features(daily: DataFrame, col: str = "revenue", spans=(7, 30), keys: Sequence[str] = ()) -> DataFrame:
-    """y[0] null, y[1] = x[0], y[t] = (1 - a) y[t-1] + a x[t-1] with a = 2 / (span + 1)."""
-    base = _w(keys)
-    out = []
+def ewm_features(daily: DataFrame, col: str = "revenue", spans=(7, 30), keys: Sequence[str] = (), block: int = 64) -> DataFrame:
+    """y[0] null, y[1] = x[0], y[t] = (1 - a) y[t-1] + a x[t-1] with a = 2 / (span + 1).
+
+    The series is cut into blocks of ``block`` rows. Inside a block the recursion is a
+    weighted running sum; the value that it has reached is carried from block to block, so
+    all earlier rows count, however old.
+    """
+    keys = list(keys)
+    rows = daily.select(*keys, "date", F.col(col).cast("double").alias("_x"), (F.row_number().over(_w(keys)) - 1).alias("_t"))
+    rows = rows.withColumn("_b", F.floor(F.col("_t") / block)).withColumn("_j", F.col("_t") % block)
+    inside = Window.partitionBy(*keys, "_b").orderBy("_j")
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _w(keys, "_b").rowsBetween(Window.unboundedPreceding, -1)
+    out = rows
     for s in spans:
+        if s <= 1:
+            out = out.withColumn(f"{col}_ewm_{s}", F.lag("_x").over(_w(keys)))
+            continue
         a = 2.0 / (s + 1)
-        hist = F.collect_list(F.col(col).cast("double")).over(base.rowsBetween(-ewm_depth(s), -1))
-        # seed with the oldest value in the window, then fold the newer ones in date order
-        seed = F.try_element_at(hist, F.lit(1))
-        rest = F.slice(hist, 2, 1_000_000)
-        y = F.aggregate(rest, seed, lambda acc, x: acc * F.lit(1 - a) + x * F.lit(a))
-        out.append(F.when(F.size(hist) > 0, y).alias(f"{col}_ewm_{s}"))
-    return daily.select(*keys, "date", *out)
+        keep = F.lit(1 - a)
+        # the first value counts in full, as if it had been the mean all along
+        share = F.when(F.col("_t") == 0, F.col("_x")).otherwise(F.lit(a) * F.col("_x")) * F.pow(keep, -F.col("_j"))
+        out = out.withColumn("_s", share)
+        ends = out.groupBy(*keys, "_b").agg((F.sum("_s") * F.pow(keep, F.lit(block - 1))).alias("_end"))
+        carried = ends.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_b").alias("_at"), F.aggregate(
+            F.collect_list("_end").over(earlier), F.lit(0.0), lambda y, end: y * F.pow(keep, F.lit(block)) + end).alias("_carry"))
+        same = F.col("_b") == F.col("_at")
+        for i, k in enumerate(keys):
+            same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+        here = F.coalesce(F.sum("_s").over(before), F.lit(0.0)) * F.pow(keep, F.col("_j") - 1)
+        out = out.join(carried, same).withColumn(
+            f"{col}_ewm_{s}", F.when(F.col("_t") > 0, here + F.col("_carry") * F.pow(keep, F.col("_j")))
+        ).drop("_at", "_carry", "_s", *[f"_k{i}" for i in range(len(keys))])
+    return out.select(*keys, "date", *[f"{col}_ewm_{s}" for s in spans])
 
 
 def category_share_features(dl: DataFrame, days: DataFrame, dims=("category", "segment")) -> DataFrame:

@@ -1,12 +1,12 @@
 """Daily revenue and COGS forecast with Spark MLlib.
 
 The label is the daily ledger (all orders, days without orders 0). Features
-are known in advance for every future day: a linear trend, yearly Fourier
+are known in advance for every future day: a growth trend, yearly Fourier
 terms, weekday and month indicators, and the shop's event windows (11.11,
 12.12, Tet). No feature reads a value on or after the first forecast day, so
-the model forecasts any horizon in one pass. The fit is an elastic-net
-linear regression of log(1 + value), trained by MLlib's distributed
-optimiser (one partial aggregate per partition and iteration).
+the model forecasts any horizon in one pass. The fit is a Poisson
+regression, trained by MLlib (one partial aggregate per partition and
+iteration) on all days, older ones weighing less.
 
 ``evaluate_holdout`` refits on history up to a cut and scores the next
 period against the seasonal naive forecast (the value 364 days earlier).
@@ -18,14 +18,13 @@ import datetime as _dt
 import math
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import date_spine, weekday_monday0
 from shoplens.operators.base import ledger
 
-EPOCH = _dt.date(2010, 1, 1)
 FOURIER_K = 6
 
 
@@ -48,13 +47,17 @@ FEATURES: list[str] = (
 )
 
 
-def calendar_design(days: DataFrame) -> DataFrame:
-    """Feature columns computed from the date alone."""
+def calendar_design(days: DataFrame, start: _dt.date) -> DataFrame:
+    """Feature columns computed from the date and the history's first day ``start``.
+
+    ``t`` is the logarithm of the time since then: sales that grow steadily, rather than
+    by the same factor each year, follow a straight line over it.
+    """
     d = F.col("date")
     doy, m, dom = F.dayofyear(d), F.month(d), F.dayofmonth(d)
     wd = weekday_monday0(d)
     md = m * 100 + dom
-    cols = [(F.datediff(d, F.lit(EPOCH)) / F.lit(365.25)).alias("t")]
+    cols = [F.log(F.greatest(F.datediff(d, F.lit(start)), F.lit(0)) / F.lit(30.0) + 1).alias("t")]
     for k in range(1, FOURIER_K + 1):
         ang = F.lit(2 * math.pi * k) * doy / F.lit(365.25)
         cols += [F.sin(ang).alias(f"ys{k}"), F.cos(ang).alias(f"yc{k}")]
@@ -69,29 +72,30 @@ def calendar_design(days: DataFrame) -> DataFrame:
     return days.select("*", *cols)
 
 
-def _fit(train: DataFrame, target: str, reg: float):
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(calendar_design(train)) \
-        .withColumn("label", F.log1p(F.greatest(F.col(target), F.lit(0.0))))
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                          standardization=True, maxIter=200)
-    return lr.fit(data)
+def _fit(train: DataFrame, start: _dt.date, target: str, reg: float):
+    """A weighted Poisson regression with a logarithmic link; days without sales are ordinary labels of 0."""
+    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(calendar_design(train, start)) \
+        .withColumn("label", F.greatest(F.col(target), F.lit(0.0)))
+    glm = GeneralizedLinearRegression(family="poisson", link="log", featuresCol="features", labelCol="label", weightCol="weight",
+                                      regParam=reg, maxIter=50)
+    return glm.fit(data)
 
 
-def fit_and_forecast(history: DataFrame, future: DataFrame, targets=("revenue", "cogs"), reg: float = 0.05,
-                     train_years: float = 3.0) -> DataFrame:
-    """Fit one model per target on the last ``train_years`` of ``history`` and predict every day of ``future``.
+def fit_and_forecast(history: DataFrame, future: DataFrame, targets=("revenue", "cogs"), reg: float = 0.001,
+                     half_life_days: float = 1500.0) -> DataFrame:
+    """Fit one model per target on all of ``history`` and predict every day of ``future``.
 
-    A recent window keeps the linear trend local: over a decade the level is
-    not log-linear and a full-history trend extrapolates badly.
+    A day's weight halves with every ``half_life_days`` before the last one. That keeps the
+    trend local, as the level of a decade is not log-linear, and no day is left out.
     """
-    last = history.agg(F.max("date").alias("_last"))
-    recent = history.crossJoin(last).where(F.col("date") > F.date_sub("_last", int(train_years * 365.25))).drop("_last")
-    design = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(calendar_design(future.select("date")))
+    start, last = history.agg(F.min("date"), F.max("date")).first()
+    weighted = history.withColumn("weight", F.pow(F.lit(0.5), F.datediff(F.lit(last), "date") / F.lit(half_life_days)))
+    design = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(calendar_design(future.select("date"), start))
     out = design.select("date", "features")
     for target in targets:
-        model = _fit(recent, target, reg)
+        model = _fit(weighted, start, target, reg)
         out = model.setPredictionCol(f"_p_{target}").transform(out)
-        out = out.withColumn(target, F.greatest(F.expm1(F.col(f"_p_{target}")), F.lit(0.0))).drop(f"_p_{target}")
+        out = out.withColumn(target, F.col(f"_p_{target}")).drop(f"_p_{target}")
     return out.select("date", *targets)
 
 

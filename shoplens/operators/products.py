@@ -8,12 +8,14 @@ about a tenth of all lines, never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import count_if, gross, net, pct
 from shoplens.functions.stats import global_positions
-from shoplens.operators.base import distinct_lines, distinct_orders
+from shoplens.operators.base import TRAIN_END, distinct_lines, distinct_orders
 from shoplens.operators.timeseries import dense_months_by_key
 
 SIZES = ("S", "M", "L", "XL")
@@ -68,9 +70,17 @@ def top_category_trend(dl: DataFrame, n: int = 5) -> DataFrame:
                         F.when(F.count("revenue").over(frame) == 3, F.avg("revenue").over(frame)).alias("ma3"))
 
 
-def product_pareto(dl: DataFrame, cut: float = 80.0) -> DataFrame:
-    """Products by delivered revenue (desc, ties by id) with cumulative share; in_core within the cut."""
-    per = dl.groupBy("product_id").agg(F.sum("gross").alias("revenue"))
+def product_pareto(lines: DataFrame, orders: DataFrame, products: DataFrame, cut: float = 80.0,
+                   train_end: _dt.date | None = TRAIN_END) -> DataFrame:
+    """Products by delivered revenue (desc, ties by id) with cumulative share; in_core within the cut.
+
+    Lines are summed per product before they meet the catalogue, so a best-seller's lines
+    shrink to one row per task instead of moving to one.
+    """
+    done = F.col("order_status") == "delivered"
+    o = distinct_orders(orders.where(done if train_end is None else done & (F.col("order_date") <= F.lit(train_end))))
+    per = (distinct_lines(lines).join(o.select("order_id"), "order_id").groupBy("product_id").agg(F.sum(gross()).alias("revenue"))
+           .join(products.select("product_id"), "product_id", "left_semi"))
     pos = global_positions(per, [F.col("revenue").desc(), F.col("product_id").asc()], "_p", running=["revenue"])
     total = per.agg(F.sum("revenue").alias("_tot"))
     return pos.crossJoin(total).select(
@@ -80,8 +90,8 @@ def product_pareto(dl: DataFrame, cut: float = 80.0) -> DataFrame:
 
 def abc_classify(lines: DataFrame, products: DataFrame, a_cut: float = 80.0, b_cut: float = 95.0) -> DataFrame:
     """A/B/C classes by cumulative share of net revenue over all orders, with class counts and shares."""
-    l = distinct_lines(lines).join(products.select("product_id"), "product_id", "left_semi")
-    per = l.groupBy("product_id").agg(F.sum(net()).alias("net_revenue"))
+    per = distinct_lines(lines).groupBy("product_id").agg(F.sum(net()).alias("net_revenue")) \
+        .join(products.select("product_id"), "product_id", "left_semi")
     pos = global_positions(per, [F.col("net_revenue").desc(), F.col("product_id").asc()], "_p", running=["net_revenue"])
     tot = per.agg(F.sum("net_revenue").alias("_tot"), F.count(F.lit(1)).alias("_n"))
     r = pos.crossJoin(tot).select("product_id", "net_revenue", (F.col("_p") + 1).alias("rank"), "_tot", "_n",

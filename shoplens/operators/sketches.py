@@ -1,9 +1,7 @@
 """Cheap estimates for very large histories: mergeable sketches instead of exact sets.
 
-* distinct buyers per month and source with HyperLogLog++
-  (``approx_count_distinct``), whose state is bounded per group whatever the
-  number of buyers (small groups, where a sketch's relative error is large,
-  are counted exactly);
+* distinct buyers per month and source with a HyperLogLog sketch, whose state is
+  bounded per group whatever the number of buyers;
 * order-value quantiles per year with the Greenwald-Khanna summary behind
   ``percentile_approx``; with accuracy A the returned value's rank is within
   n / A of the exact rank.
@@ -20,26 +18,17 @@ from pyspark.sql import functions as F
 from shoplens.operators.base import distinct_orders, order_paid
 
 
-def approx_monthly_buyers(orders: DataFrame, rsd: float = 0.005, exact_below: int = 50_000) -> DataFrame:
-    """Per month and order source: exact distinct orders and the distinct buyers, estimated where large.
+def approx_monthly_buyers(orders: DataFrame, log_size: int = 16) -> DataFrame:
+    """Per month and order source: exact distinct orders and an estimate of the distinct buyers.
 
-    A sketch's relative error is large on small sets (one customer is 5% of
-    twenty), so groups with at most ``exact_below`` orders are counted exactly
-    (their distinct customers are a small, partially aggregated shuffle), and
-    larger groups use HLL++ at ``rsd``, whose state stays a few tens of
-    kilobytes per group however many buyers it has.
+    The sketch has 2^``log_size`` registers at most and a relative error of about
+    1 / 2^(``log_size`` / 2). While a group has few buyers, it lists them, which is next to exact.
     """
-    o = orders.select("order_id", "customer_id", "order_source", F.trunc("order_date", "month").alias("month"))
     keys = ["month", "order_source"]
-    sketch = o.groupBy(*keys).agg(
+    # null customers aren't buyers, and the sketch leaves them out
+    return orders.select("order_id", "customer_id", "order_source", F.trunc("order_date", "month").alias("month")).groupBy(*keys).agg(
         F.countDistinct("order_id").alias("n_orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("_approx"))
-    # one row per month and source: a calendar-bounded table, safe to broadcast
-    small = sketch.where(F.col("n_orders") <= exact_below).select(*keys)
-    exact = o.join(F.broadcast(small), keys, "left_semi").select(*keys, "customer_id").distinct() \
-        .groupBy(*keys).agg(F.count("customer_id").cast("double").alias("_exact"))
-    return sketch.join(exact, keys, "left").select(
-        *keys, "n_orders", F.coalesce("_exact", "_approx").alias("approx_buyers"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)), F.lit(0)).cast("double").alias("approx_buyers"))
 
 
 def approx_order_value_quantiles(payments: DataFrame, orders: DataFrame, accuracy: int = 10_000) -> DataFrame:

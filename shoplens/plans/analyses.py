@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import customers as cu
+from shoplens.operators import initiatives as ini
 from shoplens.operators import operations as op
 from shoplens.operators import products as pr
 from shoplens.operators import profiling as pf
@@ -333,7 +334,8 @@ def top_category_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def product_pareto(spark: SparkSession, root: str) -> DataFrame:
     """Products by delivered revenue (desc, ties by id) with cumulative share; in_core within the cut."""
-    return pr.product_pareto(_dl(Catalog(spark, root)))
+    c = Catalog(spark, root)
+    return pr.product_pareto(c["order_lines"], c["shop_orders"], c["products"])
 
 
 def abc_classification(spark: SparkSession, root: str) -> DataFrame:
@@ -462,15 +464,15 @@ def health_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def opportunity_sizing(spark: SparkSession, root: str) -> DataFrame:
-    """Reach (a share of the population concerned) and money impact of ten initiatives, over the facts."""
+    """How many orders or products ten kinds of loss touch, what they cost, and how steady they are."""
     c = Catalog(spark, root)
-    return op.opportunity_sizing(c["shop_orders"], c["order_lines"], c["products"], c["payments"], c["shipments"],
-                                 c["order_returns"], c["web_traffic"])
+    return ini.size_initiatives(c["shop_orders"], c["order_lines"], c["products"], c["payments"], c["shipments"],
+                                c["order_returns"], c["inventory"])
 
 
 def rice_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Reach and impact min-max scaled to 1-10 (5 when constant), 1 dp; RICE = reach x impact x confidence / effort, 2 dp."""
-    return op.rice_rank(opportunity_sizing(spark, root))
+    """The remedies for these losses ranked by reach, impact and confidence, at equal effort."""
+    return ini.rank_initiatives(opportunity_sizing(spark, root))
 
 
 # -------------------------------------------------------- business questions

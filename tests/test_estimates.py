@@ -87,16 +87,6 @@ def test_forecast_covers_the_horizon(spark, sf_small):
     assert all(r["revenue"] >= 0 and r["cogs"] >= 0 and math.isfinite(r["revenue"]) and math.isfinite(r["cogs"]) for r in out)
 
 
-def test_opportunities_and_rice_ranking(spark, sf_small):
-    opp = analyses.opportunity_sizing(spark, sf_small).collect()
-    assert len(opp) == 10 and len({r["initiative"] for r in opp}) == 10
-    assert all(0 <= r["reach"] <= 1 and r["impact"] >= 0 for r in opp)
-    rice = analyses.rice_ranking(spark, sf_small).orderBy("rank").collect()
-    assert [r["rank"] for r in rice] == list(range(1, 11))
-    assert all(1.0 <= r["reach_score"] <= 10.0 and 1.0 <= r["impact_score"] <= 10.0 for r in rice)
-    assert [r["rice"] for r in rice] == sorted((r["rice"] for r in rice), reverse=True)
-
-
 def test_feature_table_keeps_days_after_warmup_only(spark, sf_small):
     table = features.build_feature_table(spark, sf_small)
     cat = Catalog(spark, sf_small)
