@@ -1,97 +1,79 @@
 """Structured Streaming jobs over landing folders of raw rows.
 
-Rows land as Parquet files in a landing folder in ``loaded_at`` order. Each
-job reads the folder as a stream, keeps its state in a checkpoint folder and
-survives stops: restarting with the same work folder resumes from the last
-committed micro-batch, and a replayed micro-batch produces the same output.
-
-* Exact copies share their key and their ``loaded_at``, so they are dropped
-  with ``dropDuplicatesWithinWatermark`` on the key: the watermark only has
-  to cover rows landing at the same instant, and the dedupe state is evicted
-  behind it.
-* Aggregates run in update mode; every micro-batch appends the updated
-  groups, tagged with the batch id, to an update log. The current result is
-  the latest update per group (a replayed batch rewrites identical rows, so
-  the log stays idempotent). Late rows update the group of their own
-  ``order_date`` however late they land; nothing is dropped for lateness.
-* The line-grain mart joins the line and order streams with a time bound on
-  how far apart a line and its order may land, which bounds the join state,
-  and appends through the exactly-once Parquet file sink.
-* Order upserts append to a keyed log (file sink); the table is read as the
-  latest row per ``order_id`` (merge on read).
+Rows land as Parquet files in a landing folder, in any order and in files of any size.
+Each job reads the folder as a stream and merges every micro-batch into keyed tables
+(``store.BucketTable``) under its work folder. Exact copies share their key and so count
+once, however far apart they land; a row is never dropped for being late. What the job
+maintains is then rebuilt for the buckets that changed.
+
+A job resumes from its checkpoint after a stop. A micro-batch that runs again after a failure
+merges the same keys again, which changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from shoplens.functions.columns import count_if, gross, weekday_sunday0
-from shoplens.operators.base import distinct_orders
-from shoplens.operators.marts import STATUSES, TRANSACTION_MASTER_COLUMNS
+from shoplens.functions.columns import count_if, gross
+from shoplens.operators.marts import STATUSES, transaction_master
 from shoplens.sources.schemas import RAW_SCHEMAS
+from shoplens.streaming.store import BucketTable, refresh
 
-COPY_WATERMARK = "1 hour"
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
     """A table's landing folder as a stream with the table's declared schema."""
     return (spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true").parquet(path))
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    # keyed state lives in RocksDB so it spills to local disk instead of the JVM heap
-    try:
-        if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
-    except Exception:
-        pass
+def merge_landed(spark: SparkSession, landing: str, table: str, keys: list[str], into: BucketTable, checkpoint: str,
+                 files_per_batch: int = 1_000) -> None:
+    """Merge all rows that landed since the last run into the keyed table."""
+    query = (read_landing(spark, landing, table, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(lambda batch, _: into.merge(batch, keys, "loaded_at")).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def _append_updates(log_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_dir)
-    return write
+def _orders(spark: SparkSession, work_dir: str, by: str) -> BucketTable:
+    return BucketTable(spark, f"{work_dir}/orders", RAW_SCHEMAS["shop_orders"], by)
 
 
-def _run(writer, available_now: bool = True) -> StreamingQuery:
-    q = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+def _lines(spark: SparkSession, work_dir: str) -> BucketTable:
+    return BucketTable(spark, f"{work_dir}/lines", RAW_SCHEMAS["order_lines"], "order_id")
 
 
-def latest_updates(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFrame:
-    """Current value of each group: its row from the highest batch id in the update log."""
-    u = spark.read.parquet(log_dir)
-    vals = [c for c in u.columns if c not in keys and c != "_batch"]
-    # a key has at most one update per micro-batch, so each window holds only a few rows
-    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_batch").desc()))
-    return u.withColumn("_rn", newest).where(F.col("_rn") == 1).select(*keys, *vals)
+# ------------------------------------------------------------ daily counts
 
+def _counts(spark: SparkSession, work_dir: str) -> BucketTable:
+    names = ["n_orders", "n_customers", *[f"n_{s}" for s in STATUSES]]
+    schema = StructType().add("order_date", "date").add("part", "long")
+    for n in names:
+        schema.add(n, "long")
+    return BucketTable(spark, f"{work_dir}/counts", schema, "part")
 
-# ------------------------------------------------------------ daily counts
 
-def daily_order_counts_stream(spark: SparkSession, orders_landing: str, work_dir: str) -> StreamingQuery:
-    """Run the order-count stream over everything landed so far (resumes from ``work_dir``)."""
-    _use_rocksdb(spark)
-    o = read_landing(spark, orders_landing, "shop_orders").withWatermark("loaded_at", COPY_WATERMARK) \
-        .dropDuplicatesWithinWatermark(["order_id"])
-    per = o.groupBy("order_date", "customer_id").agg(
-        F.count(F.lit(1)).alias("n_orders"), *[count_if(F.col("order_status") == s).alias(f"n_{s}") for s in STATUSES])
-    w = (per.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/checkpoint")
-         .foreachBatch(_append_updates(f"{work_dir}/updates")))
-    return _run(w)
+def daily_order_counts_stream(spark: SparkSession, orders_landing: str, work_dir: str, files_per_batch: int = 1_000) -> None:
+    """Bring the counts up to date with everything landed so far.
+
+    Orders lie in buckets by customer, so each bucket's distinct customers of a day add up.
+    """
+    orders, counts = _orders(spark, work_dir, "customer_id"), _counts(spark, work_dir)
+    merge_landed(spark, orders_landing, "shop_orders", ["order_id"], orders, f"{work_dir}/checkpoint", files_per_batch)
+
+    def build(buckets: list[int]) -> DataFrame:
+        # any customer of a bucket stands for it, so its counts fall into the same bucket
+        return orders.read(buckets).groupBy("order_date", orders.bucket().alias("bucket")).agg(
+            F.min("customer_id").alias("part"), F.count(F.lit(1)).alias("n_orders"), F.countDistinct("customer_id").alias("n_customers"),
+            *[count_if(F.col("order_status") == s).alias(f"n_{s}") for s in STATUSES])
+
+    refresh(counts, [orders], build)
 
 
 def daily_order_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    cur = latest_updates(spark, f"{work_dir}/updates", ["order_date", "customer_id"])
-    return cur.groupBy("order_date").agg(
-        F.sum("n_orders").cast("long").alias("n_orders"), F.count(F.lit(1)).alias("n_customers"),
-        *[F.sum(f"n_{s}").cast("long").alias(f"n_{s}") for s in STATUSES])
+    names = ["n_orders", "n_customers", *[f"n_{s}" for s in STATUSES]]
+    return _counts(spark, work_dir).read().groupBy("order_date").agg(*[F.sum(n).cast("long").alias(n) for n in names])
 
 
 def stream_daily_order_counts(spark: SparkSession, orders_landing: str, work_dir: str) -> DataFrame:
@@ -101,108 +83,65 @@ def stream_daily_order_counts(spark: SparkSession, orders_landing: str, work_dir
 
 # ----------------------------------------------------------- ledger days
 
-def ledger_stream(spark: SparkSession, lines_landing: str, orders: DataFrame, products: DataFrame,
-                  work_dir: str) -> StreamingQuery:
-    """Daily ledger from streamed lines joined to the whole order and product tables."""
-    _use_rocksdb(spark)
-    l = read_landing(spark, lines_landing, "order_lines").withWatermark("loaded_at", COPY_WATERMARK) \
-        .dropDuplicatesWithinWatermark(["order_id", "line_no"])
-    j = l.join(distinct_orders(orders).select("order_id", "order_date"), "order_id") \
-        .join(products.select("product_id", F.col("cogs").alias("_c")), "product_id", "left")
-    agg = j.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").cast("long").alias("units"),
-        F.sum(gross()).alias("revenue"), F.coalesce(F.sum(F.col("quantity") * F.col("_c")), F.lit(0.0)).alias("cogs"))
-    w = (agg.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/checkpoint")
-         .foreachBatch(_append_updates(f"{work_dir}/updates")))
-    return _run(w)
+def ledger_stream(spark: SparkSession, lines_landing: str, work_dir: str, files_per_batch: int = 1_000) -> None:
+    """Merge all order lines that landed since the last run."""
+    merge_landed(spark, lines_landing, "order_lines", ["order_id", "line_no"], _lines(spark, work_dir), f"{work_dir}/checkpoint", files_per_batch)
 
 
-def ledger_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return latest_updates(spark, f"{work_dir}/updates", ["order_date"]).select("order_date", "n_lines", "units", "revenue", "cogs")
+def ledger_result(spark: SparkSession, orders: DataFrame, products: DataFrame, work_dir: str) -> DataFrame:
+    """Daily ledger of all merged lines, each on its order's date; orders and products are read as they are now."""
+    lines = _lines(spark, work_dir).read().join(products.select("product_id", "cogs"), "product_id", "left")
+    # one row per order before the orders join in
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"), F.sum(gross()).alias("revenue"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("cogs")), F.lit(0.0)).alias("cogs"))
+    dated = per_order.join(orders.select("order_id", "order_date").distinct(), "order_id")
+    return dated.groupBy("order_date").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("units").cast("long").alias("units"), F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"))
 
 
 def stream_ledger_days(spark: SparkSession, lines_landing: str, orders: DataFrame, products: DataFrame,
                        work_dir: str) -> DataFrame:
-    ledger_stream(spark, lines_landing, orders, products, work_dir)
-    return ledger_result(spark, work_dir)
+    ledger_stream(spark, lines_landing, work_dir)
+    return ledger_result(spark, orders, products, work_dir)
 
 
 # ------------------------------------------------- line-grain mart stream
 
 def transaction_master_stream(spark: SparkSession, lines_landing: str, orders_landing: str, customers: DataFrame,
                               zip_areas: DataFrame, products: DataFrame, payments: DataFrame, shipments: DataFrame,
-                              promotions: DataFrame, work_dir: str, max_apart: str = "180 days") -> StreamingQuery:
-    """Append mart rows as lines and orders land; each line joins its order once both have arrived.
+                              promotions: DataFrame, work_dir: str, files_per_batch: int = 1_000) -> DataFrame:
+    """Bring the line-grain mart up to date with all lines and orders landed so far, and return it.
 
-    ``max_apart`` bounds how far apart in landing time a line and its order
-    may arrive; it bounds the join state on both sides.
+    Lines and orders lie in the same buckets. A line waits in its bucket until its order is
+    there, however long that takes, and then enters the mart.
     """
-    _use_rocksdb(spark)
-    l = read_landing(spark, lines_landing, "order_lines").withColumnRenamed("loaded_at", "l_loaded_at") \
-        .withWatermark("l_loaded_at", COPY_WATERMARK).dropDuplicatesWithinWatermark(["order_id", "line_no"]) \
-        .withColumnRenamed("order_id", "l_order_id")
-    o = read_landing(spark, orders_landing, "shop_orders").withColumnRenamed("loaded_at", "o_loaded_at") \
-        .withWatermark("o_loaded_at", COPY_WATERMARK).dropDuplicatesWithinWatermark(["order_id"])
-    bound = F.expr(f"l_loaded_at BETWEEN o_loaded_at - INTERVAL {max_apart} AND o_loaded_at + INTERVAL {max_apart}")
-    lo = l.join(o, (F.col("l_order_id") == F.col("order_id")) & bound)
-    enriched = enrich_line_order_rows(lo.drop("l_order_id"), customers, zip_areas, products, payments, shipments, promotions)
-    w = (enriched.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/mart")
-         .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    return _run(w)
-
-
-def enrich_line_order_rows(lo: DataFrame, customers: DataFrame, zip_areas: DataFrame, products: DataFrame,
-                           payments: DataFrame, shipments: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Line-and-order rows joined to the dimension and fact tables read whole; the mart's 49 columns."""
-    c = customers.select("customer_id", F.col("signup_date").alias("customer_signup_date"), "gender", "age_group",
-                         "acquisition_channel")
-    z = F.broadcast(zip_areas.select("zip", "city", "region", "district"))
-    p = products.select("product_id", "product_name", "category", "segment", "size", "color",
-                        F.col("price").alias("list_price"), "cogs")
-
-    def promo(key: str, prefix: str) -> DataFrame:
-        return F.broadcast(promotions.select(F.col("promo_id").alias(key), F.col("promo_name").alias(f"{prefix}_name"),
-                                             F.col("promo_type").alias(f"{prefix}_type"),
-                                             F.col("discount_value").alias(f"{prefix}_discount_value")))
-
-    j = (lo.withColumnRenamed("payment_method", "order_payment_method")
-         .join(c, "customer_id", "left").join(z, "zip", "left").join(p, "product_id", "left")
-         .join(payments.select("order_id", "payment_value", "installments"), "order_id", "left")
-         .join(shipments.select("order_id", "ship_date", "delivery_date", "shipping_fee"), "order_id", "left")
-         .join(promo("promo_id", "promo1"), "promo_id", "left").join(promo("promo_id_2", "promo2"), "promo_id_2", "left"))
-    rev = gross()
-    cost = F.col("quantity") * F.col("cogs")
-    j = j.select(
-        "*", rev.alias("line_revenue"), cost.alias("line_cogs"), (rev - cost).alias("gross_profit"),
-        F.when(rev > 0, (rev - cost) / rev).otherwise(F.lit(0.0)).alias("gross_margin"),
-        F.datediff("ship_date", "order_date").alias("processing_days"),
-        F.datediff("delivery_date", "ship_date").alias("delivery_days"),
-        F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"),
-        F.quarter("order_date").alias("order_quarter"), weekday_sunday0("order_date").alias("order_dow"))
-    return j.select(*TRANSACTION_MASTER_COLUMNS)
-
-
-def transaction_master_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The appended mart (read through the file sink's commit log, so only committed batches count)."""
-    return spark.read.parquet(f"{work_dir}/mart")
+    lines, orders = _lines(spark, work_dir), _orders(spark, work_dir, "order_id")
+    merge_landed(spark, orders_landing, "shop_orders", ["order_id"], orders, f"{work_dir}/checkpoint-orders", files_per_batch)
+    merge_landed(spark, lines_landing, "order_lines", ["order_id", "line_no"], lines, f"{work_dir}/checkpoint-lines", files_per_batch)
+
+    def build(buckets: list[int]) -> DataFrame:
+        known = orders.read(buckets)
+        ready = lines.read(buckets).join(known.select("order_id"), "order_id", "left_semi")
+        return transaction_master(ready, known, customers, zip_areas, products, payments, shipments, promotions)
+
+    no_rows = [spark.createDataFrame([], t.schema) for t in (lines, orders)]
+    schema = transaction_master(no_rows[0], no_rows[1], customers, zip_areas, products, payments, shipments, promotions).schema
+    mart = BucketTable(spark, f"{work_dir}/mart", schema, "order_id")
+    refresh(mart, [lines, orders], build)
+    return mart.read()
 
 
 # ------------------------------------------------------------ order upsert
 
-def upsert_orders_stream(spark: SparkSession, orders_landing: str, work_dir: str) -> StreamingQuery:
-    """Append every landed order row to the keyed log through the exactly-once file sink."""
-    o = read_landing(spark, orders_landing, "shop_orders")
-    w = (o.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/orders_log")
-         .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    return _run(w)
+def upsert_orders_stream(spark: SparkSession, orders_landing: str, work_dir: str, files_per_batch: int = 1_000) -> None:
+    """Merge every landed order into the keyed orders table."""
+    merge_landed(spark, orders_landing, "shop_orders", ["order_id"], _orders(spark, work_dir, "order_id"), f"{work_dir}/checkpoint", files_per_batch)
 
 
 def orders_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The keyed orders table: per order_id the row with the latest loaded_at (equal ones are identical)."""
-    log = spark.read.parquet(f"{work_dir}/orders_log")
-    cols = [c for c in RAW_SCHEMAS["shop_orders"].fieldNames() if c != "order_id"]
-    # rows of one key with equal loaded_at are identical, so per-column max_by picks one consistent row
-    return log.groupBy("order_id").agg(*[F.max_by(c, "loaded_at").alias(c) for c in cols])
+    """The keyed orders table: one row per order_id, the one loaded last."""
+    return _orders(spark, work_dir, "order_id").read()
 
 
 def upsert_orders_by_key(spark: SparkSession, orders_landing: str, work_dir: str) -> DataFrame:

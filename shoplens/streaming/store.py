@@ -1,0 +1,81 @@
+"""A keyed table on shared storage that streams merge their batches into.
+
+Rows lie in hash buckets. Each merge writes new versions of the buckets it touches into a
+folder of its own and then records them; readers see a bucket's last recorded version.
+A merge that breaks off before its record leaves nothing visible, and merging a batch
+again changes nothing, because a key keeps one row. No row is ever too late: the table
+remembers every key for good.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+RECORD = "number long, folder string, bucket int, origin string"
+
+
+class BucketTable:
+    """``schema`` rows in ``buckets`` buckets by a hash of the column ``by``, under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: str, buckets: int = 16):
+        self.spark, self.path, self.schema, self.by, self.buckets = spark, path, schema, by, buckets
+
+    def bucket(self):
+        return F.pmod(F.xxhash64(self.by), F.lit(self.buckets)).cast("int")
+
+    def versions(self) -> dict[int, tuple[int, str, str]]:
+        """The last record of each bucket: at most ``buckets`` rows."""
+        try:
+            records = self.spark.read.schema(RECORD).parquet(f"{self.path}/records")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        last = records.groupBy("bucket").agg(F.max(F.struct("number", "folder", "origin")).alias("r"))
+        return {r["bucket"]: tuple(r["r"]) for r in last.collect()}
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        held: dict[str, list[int]] = {}
+        for b, (_, folder, _) in self.versions().items():
+            if buckets is None or b in buckets:
+                held.setdefault(folder, []).append(b)
+        with_bucket = StructType(list(self.schema.fields)).add("bucket", "integer")
+        parts = [self.spark.read.schema(with_bucket).parquet(f"{self.path}/data/{folder}").where(F.col("bucket").isin(bs)).drop("bucket")
+                 for folder, bs in held.items()]
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, rows: DataFrame, buckets: Sequence[int], origin: dict[int, str] | None = None) -> None:
+        """Make ``rows`` the whole content of ``buckets``."""
+        number = 1 + max((v[0] for v in self.versions().values()), default=0)
+        folder = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*self.schema.names, self.bucket().alias("bucket")).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
+        records = [(number, folder, b, (origin or {}).get(b, "")) for b in buckets]
+        self.spark.createDataFrame(records, RECORD).coalesce(1).write.mode("append").parquet(f"{self.path}/records")
+
+    def merge(self, batch: DataFrame, keys: Sequence[str], newest_by: str) -> None:
+        """Insert rows with new ``keys``; for known keys the row with the latest ``newest_by`` stays."""
+        touched = [r[0] for r in batch.select(self.bucket()).distinct().collect()]
+        if touched:
+            row = F.struct(*self.schema.names)
+            both = self.read(touched).union(batch.select(*self.schema.names))
+            self.replace(both.groupBy(*keys).agg(F.max_by(row, newest_by).alias("_row")).select("_row.*"), touched)
+
+
+def refresh(target: BucketTable, sources: Sequence[BucketTable], build: Callable[[list[int]], DataFrame]) -> None:
+    """Bring ``target`` up to date with ``sources`` that have the same buckets.
+
+    Only buckets of which a source has another version than at the last refresh are built again.
+    """
+    seen = [s.versions() for s in sources]
+    origin = {b: " ".join(v.get(b, (0, "-", ""))[1] for v in seen) for b in set().union(*seen)}
+    done = target.versions()
+    stale = sorted(b for b, o in origin.items() if b not in done or done[b][2] != o)
+    if stale:
+        target.replace(build(stale), stale, origin)
