@@ -7,6 +7,7 @@ code generation.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,21 +94,23 @@ def date_spine(df: DataFrame, date_col: str, out_col: str = "date", keys: list[s
     )
 
 
-def fill_gaps(daily: DataFrame, date_col: str = "date", unit: str = "day") -> DataFrame:
+def fill_gaps(daily: DataFrame, date_col: str = "date", unit: str = "day", keys: Sequence[str] = ()) -> DataFrame:
     """Add the missing periods between the first and last row of a per-period table; new rows have nulls.
 
+    With ``keys``, each combination of their values is a series of its own.
+
     Each row is exploded into itself plus the empty periods up to the next
     row, using a window over the aggregated table (one row per period), so the
     input that produced it is not scanned a second time for its bounds.
     """
     step = F.expr(f"interval 1 {unit}")
-    nxt = F.lead(date_col).over(Window.orderBy(date_col))
+    nxt = F.lead(date_col).over(Window.partitionBy(*keys).orderBy(date_col))
     upto = F.coalesce(F.col("_next") - step, F.col(date_col)) if unit != "day" else F.coalesce(F.date_sub("_next", 1), F.col(date_col))
     with_next = daily.withColumn("_next", nxt)
     exploded = with_next.withColumn("_period", F.explode(F.sequence(F.col(date_col), upto, step)))
-    values = [c for c in daily.columns if c != date_col]
+    values = [c for c in daily.columns if c != date_col and c not in keys]
     return exploded.select(
-        F.col("_period").alias(date_col),
+        *keys, F.col("_period").alias(date_col),
         *[F.when(F.col("_period") == F.col(date_col), F.col(c)).alias(c) for c in values])
 
 

@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,13 +90,13 @@ def delivered_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     )
 
 
-def daily_base(dl: DataFrame) -> DataFrame:
-    """Dense daily series of delivered lines from the first to the last line date.
+def daily_base(dl: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Dense daily series of delivered lines from the first to the last line date, one for each of ``keys``.
 
     Days without lines are kept with 0 in every measure (discount_mean stays
     null when a day has no discount values; it is 0 on empty days).
     """
-    daily = dl.groupBy(F.col("order_date").alias("date")).agg(
+    daily = dl.groupBy(*keys, F.col("order_date").alias("date")).agg(
         F.sum("gross").alias("revenue"),
         F.sum("cogs").alias("cogs"),
         F.sum("profit").alias("profit"),
@@ -108,10 +109,10 @@ def daily_base(dl: DataFrame) -> DataFrame:
         F.lit(True).alias("_has_lines"),
     )
     # empty days are filled from the aggregated days themselves: no second pass over the lines
-    dense = fill_gaps(daily, "date")
+    dense = fill_gaps(daily, "date", keys=keys)
     zero = F.lit(0.0)
     out = dense.select(
-        "date",
+        *keys, "date",
         F.coalesce("revenue", zero).alias("revenue"),
         F.coalesce("cogs", zero).alias("cogs"),
         F.coalesce("profit", zero).alias("profit"),

@@ -203,13 +203,15 @@ DAILY_SUMMARY_ZERO_FILL = {"n_returns": 0, "return_units": 0, "refund_total": 0.
 
 
 def daily_summary(lines: DataFrame, orders: DataFrame, products: DataFrame, web: DataFrame, returns: DataFrame,
-                  shipments: DataFrame, payments: DataFrame, inventory: DataFrame) -> DataFrame:
+                  shipments: DataFrame, payments: DataFrame, inventory: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """Day-grain mart over ledger days: calendar fields plus every daily measure.
 
+    ``sales`` is the daily ledger if it exists already; else it is derived from the lines.
+
     Every input is first aggregated to one row per day (a few thousand rows
     for ten years), so the seven joins are between small day tables.
     """
-    led = ledger(lines, orders, products).select("date", "revenue", "cogs")
+    led = (sales if sales is not None else ledger(lines, orders, products)).select("date", "revenue", "cogs")
     base = led.select("date", "revenue", "cogs", F.year("date").alias("year"), F.month("date").alias("month"),
                       F.quarter("date").alias("quarter"), weekday_sunday0("date").alias("day_of_week"))
     parts = [
@@ -256,6 +258,32 @@ def mart_stats(transaction_master_df: DataFrame, returns_df: DataFrame, reviews_
             .unionByName(stat("daily_summary", daily_df, "date", "date", revenue="revenue")))
 
 
+def customer_master(customers: DataFrame, zip_areas: DataFrame, orders: DataFrame, payments: DataFrame, lines: DataFrame,
+                    returns: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Customer-grain mart: one row per account with its area, orders, payments, purchases, returns and reviews.
+
+    Payments, lines and returns are summed per order first, so several rows of one
+    order never multiply each other.
+    """
+    bought = distinct_lines(lines).groupBy("order_id").agg(F.sum("quantity").alias("units"), F.sum(gross()).alias("gross_revenue"))
+    back = returns.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_returns"), F.sum("refund_amount").alias("refund_total"))
+    per_order = (distinct_orders(orders).join(order_paid(payments), "order_id", "left").join(bought, "order_id", "left")
+                 .join(back, "order_id", "left"))
+    history = per_order.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("n_orders"),
+        *[count_if(F.col("order_status") == s).alias(f"n_{s}") for s in ("delivered", "cancelled")],
+        F.sum("paid").alias("paid_total"), F.sum("units").cast("long").alias("units"), F.sum("gross_revenue").alias("gross_revenue"),
+        F.sum("n_returns").cast("long").alias("n_returns"), F.sum("refund_total").alias("refund_total"))
+    written = reviews.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("mean_rating"))
+    places = F.broadcast(zip_areas.select("zip", "region", "city"))
+    zeros = ["n_orders", "n_delivered", "n_cancelled", "paid_total", "units", "gross_revenue", "n_returns", "refund_total", "n_reviews"]
+    return (customers.join(places, "zip", "left").join(history, "customer_id", "left").join(written, "customer_id", "left")
+            .fillna(0, subset=zeros).select(
+                "customer_id", "signup_date", "gender", "age_group", "acquisition_channel", "region", "city", "first_order_date",
+                "last_order_date", "n_orders", "n_delivered", "n_cancelled", "paid_total", "units", "gross_revenue", "n_returns",
+                "refund_total", "n_reviews", "mean_rating"))
+
+
 # ------------------------------------------------------------- enrichments
 
 def enrich_orders(orders: DataFrame, payments: DataFrame, zip_areas: DataFrame) -> DataFrame:

@@ -88,6 +88,25 @@ def product_pareto(lines: DataFrame, orders: DataFrame, products: DataFrame, cut
         pct("revenue_running", "_tot").alias("cum_share_pct")).withColumn("in_core", F.col("cum_share_pct") <= cut)
 
 
+def cross_sell_pairs(lines: DataFrame) -> DataFrame:
+    """Products bought in one order: how many orders have both, support, confidence each way, and lift.
+
+    A basket is an order's set of products. Pairs are made inside baskets, which hold a
+    handful of products, and counted before they are shuffled.
+    """
+    baskets = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("_p"))
+    later = lambda x, i: F.transform(F.slice("_p", i + 2, F.size("_p")), lambda y: F.struct(x.alias("a"), y.alias("b")))
+    pairs = baskets.select(F.explode(F.flatten(F.transform("_p", later))).alias("_q")).groupBy(
+        F.col("_q.a").alias("product_a"), F.col("_q.b").alias("product_b")).agg(F.count(F.lit(1)).alias("n_orders"))
+    each = baskets.select(F.explode("_p").alias("_id")).groupBy("_id").agg(F.count(F.lit(1)).alias("_n"))
+    out = (pairs.join(each.select(F.col("_id").alias("product_a"), F.col("_n").alias("_na")), "product_a")
+           .join(each.select(F.col("_id").alias("product_b"), F.col("_n").alias("_nb")), "product_b")
+           .crossJoin(lines.agg(F.countDistinct("order_id").alias("_all"))))
+    both = F.col("n_orders")
+    return out.select("product_a", "product_b", "n_orders", (both / F.col("_all")).alias("support"), (both / F.col("_na")).alias("confidence_ab"),
+                      (both / F.col("_nb")).alias("confidence_ba"), (both * F.col("_all") / (F.col("_na") * F.col("_nb"))).alias("lift"))
+
+
 def abc_classify(lines: DataFrame, products: DataFrame, a_cut: float = 80.0, b_cut: float = 95.0) -> DataFrame:
     """A/B/C classes by cumulative share of net revenue over all orders, with class counts and shares."""
     per = distinct_lines(lines).groupBy("product_id").agg(F.sum(net()).alias("net_revenue")) \

@@ -401,9 +401,9 @@ def target_correlations(df: DataFrame, target: str = "revenue", cols: Sequence[s
     )
 
 
-def linear_fit(df: DataFrame, x: str, y: str, name: str) -> DataFrame:
-    """Ordinary least squares y = intercept + slope x, with point count and squared Pearson r."""
-    return df.agg(
+def linear_fit(df: DataFrame, x: str, y: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Ordinary least squares y = intercept + slope x, with point count and squared Pearson r, for each of ``keys``."""
+    return df.groupBy(*keys).agg(
         F.regr_count(F.col(y).cast("double"), F.col(x).cast("double")).alias("n_points"),
         F.regr_slope(F.col(y).cast("double"), F.col(x).cast("double")).alias("slope"),
         F.regr_intercept(F.col(y).cast("double"), F.col(x).cast("double")).alias("intercept"),

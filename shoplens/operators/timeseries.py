@@ -4,7 +4,8 @@ The series here are calendar series: one row per day or month of the history
 (about 3,650 days for ten years whatever the data volume), produced by
 aggregations that are partial before their shuffle. Windows over them are
 therefore bounded by the calendar; windows that run over entities (customers,
-products) never appear here.
+products) never appear here. With ``keys``, a table holds several series, one per
+combination of the key columns, and each is analysed on its own.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ from shoplens.functions.stats import pearson
 from shoplens.operators.base import distinct_orders
 
 
+def _with(df: DataFrame, per_series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join one row per series to all its rows."""
+    return df.join(per_series, list(keys)) if keys else df.crossJoin(per_series)
+
+
 def densify(df: DataFrame, date_col: str, values: Sequence[str], keys: Sequence[str] = (), unit: str = "day",
             fill=0) -> DataFrame:
     """Insert the missing periods between each key's first and last date, filling ``values`` with ``fill``.
@@ -55,19 +61,19 @@ def monthly_from_daily(daily: DataFrame, sums: Sequence[str] = ("revenue", "cogs
     return out.select("month", F.year("month").alias("year"), F.month("month").alias("month_of_year"), *cols)
 
 
-def full_window_mean(col: str, lo: int, hi: int, order: str = "date"):
+def full_window_mean(col: str, lo: int, hi: int, order: str = "date", keys: Sequence[str] = ()):
     """Mean over rows lo..hi around each row in ``order``; null unless all hi - lo + 1 rows exist."""
-    frame = Window.orderBy(order).rowsBetween(lo, hi)
+    frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(lo, hi)
     return F.when(F.count(col).over(frame) == hi - lo + 1, F.avg(col).over(frame))
 
 
-def trailing_mean(col: str, w: int, order: str = "date"):
-    return full_window_mean(col, -(w - 1), 0, order)
+def trailing_mean(col: str, w: int, order: str = "date", keys: Sequence[str] = ()):
+    return full_window_mean(col, -(w - 1), 0, order, keys)
 
 
-def centred_mean(col: str, w: int, order: str = "date"):
+def centred_mean(col: str, w: int, order: str = "date", keys: Sequence[str] = ()):
     """Centred mean; an even window covers w/2 rows before through w/2 - 1 rows after (pandas ``center=True``)."""
-    return full_window_mean(col, -(w // 2), (w - 1) // 2 if w % 2 else w // 2 - 1, order)
+    return full_window_mean(col, -(w // 2), (w - 1) // 2 if w % 2 else w // 2 - 1, order, keys)
 
 
 def dense_months_by_key(monthly: DataFrame, key: str, value: str = "revenue", month: str = "month") -> DataFrame:
@@ -94,10 +100,10 @@ def year_month_overlay(monthly: DataFrame, col: str = "revenue") -> DataFrame:
     return labelled.groupBy(F.year("month").alias("year")).pivot("_m", [f"m{i:02d}" for i in range(1, 13)]).agg(F.sum(col))
 
 
-def moving_averages(daily: DataFrame, col: str = "revenue") -> DataFrame:
+def moving_averages(daily: DataFrame, col: str = "revenue", keys: Sequence[str] = ()) -> DataFrame:
     """Trailing ma3, ma30 and centred cma30, cma90; null unless the window is full."""
-    return daily.select("date", col, trailing_mean(col, 3).alias("ma3"), trailing_mean(col, 30).alias("ma30"),
-                        centred_mean(col, 30).alias("cma30"), centred_mean(col, 90).alias("cma90"))
+    return daily.select(*keys, "date", col, trailing_mean(col, 3, keys=keys).alias("ma3"), trailing_mean(col, 30, keys=keys).alias("ma30"),
+                        centred_mean(col, 30, keys=keys).alias("cma30"), centred_mean(col, 90, keys=keys).alias("cma90"))
 
 
 def monthly_pnl(ledger_days: DataFrame) -> DataFrame:
@@ -110,81 +116,81 @@ def monthly_pnl(ledger_days: DataFrame) -> DataFrame:
                                                  (F.col("margin_pct") - F.col("_mean")).alias("margin_vs_mean"))
 
 
-def period_growth(monthly: DataFrame) -> DataFrame:
+def period_growth(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Percent change of revenue on the previous month and on the previous year (rows in date order)."""
-    months = monthly.select(F.lit("month").alias("grain"), F.col("month").alias("period_start"), "revenue")
-    years = monthly.groupBy(F.trunc("month", "year").alias("period_start")).agg(F.sum("revenue").alias("revenue")) \
-        .select(F.lit("year").alias("grain"), "period_start", "revenue")
+    months = monthly.select(*keys, F.lit("month").alias("grain"), F.col("month").alias("period_start"), "revenue")
+    years = monthly.groupBy(*keys, F.trunc("month", "year").alias("period_start")).agg(F.sum("revenue").alias("revenue")) \
+        .select(*keys, F.lit("year").alias("grain"), "period_start", "revenue")
     both = months.unionByName(years)
-    prev = F.lag("revenue").over(Window.partitionBy("grain").orderBy("period_start"))
-    return both.select("grain", "period_start", "revenue",
+    prev = F.lag("revenue").over(Window.partitionBy(*keys, "grain").orderBy("period_start"))
+    return both.select(*keys, "grain", "period_start", "revenue",
                        (F.lit(100.0) * F.try_divide(F.col("revenue") - prev, prev)).alias("growth_pct"))
 
 
-def yoy_growth(monthly: DataFrame) -> DataFrame:
+def yoy_growth(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Revenue against the same calendar month a year earlier (only when that revenue is above 0)."""
-    prev = monthly.select(F.add_months("month", 12).alias("month"), F.col("revenue").alias("prev_year_revenue"))
-    j = monthly.select("month", "revenue").join(prev, "month", "left")
-    return j.select("month", "revenue", "prev_year_revenue",
+    prev = monthly.select(*keys, F.add_months("month", 12).alias("month"), F.col("revenue").alias("prev_year_revenue"))
+    j = monthly.select(*keys, "month", "revenue").join(prev, [*keys, "month"], "left")
+    return j.select(*keys, "month", "revenue", "prev_year_revenue",
                     F.when(F.col("prev_year_revenue") > 0,
                            F.lit(100.0) * (F.col("revenue") - F.col("prev_year_revenue")) / F.col("prev_year_revenue"))
                     .alias("yoy_pct"))
 
 
-def centred_trend(monthly: DataFrame, col: str = "revenue", period: int = 12) -> DataFrame:
+def centred_trend(monthly: DataFrame, col: str = "revenue", period: int = 12, keys: Sequence[str] = ()) -> DataFrame:
     """Centred 2 x period moving average; null for the first and last period/2 rows. Adds ``_n`` (series length)."""
     half = period // 2
-    w = Window.orderBy("month")
+    w = Window.partitionBy(*keys).orderBy("month")
     frame = w.rowsBetween(-half, half)
     full = F.count(col).over(frame) == period + 1
     trend = (F.sum(col).over(frame) - 0.5 * F.lag(col, half).over(w) - 0.5 * F.lead(col, half).over(w)) / period
-    return monthly.select("month", col, F.when(full, trend).alias("trend"),
-                          F.month("month").alias("_pos"), F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
+    return monthly.select(*keys, "month", col, F.when(full, trend).alias("trend"),
+                          F.month("month").alias("_pos"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"))
 
 
-def classical_decomposition(monthly: DataFrame, col: str = "revenue", period: int = 12) -> DataFrame:
+def classical_decomposition(monthly: DataFrame, col: str = "revenue", period: int = 12, keys: Sequence[str] = ()) -> DataFrame:
     """Multiplicative decomposition: trend x seasonal index x residual; empty below 2 periods of data."""
-    t = centred_trend(monthly, col, period).where(F.col("_n") >= 2 * period)
+    t = centred_trend(monthly, col, period, keys).where(F.col("_n") >= 2 * period)
     valid = F.col("trend").isNotNull() & (F.col("trend") != 0)
-    raw = t.where(valid).groupBy("_pos").agg(F.avg(F.col(col) / F.col("trend")).alias("_raw"))
-    norm = raw.crossJoin(raw.agg(F.avg("_raw").alias("_m"))).select("_pos", (F.col("_raw") / F.col("_m")).alias("seasonal"))
-    j = t.join(F.broadcast(norm), "_pos", "left")
-    return j.select("month", col, "trend", "seasonal",
+    raw = t.where(valid).groupBy(*keys, "_pos").agg(F.avg(F.col(col) / F.col("trend")).alias("_raw"))
+    norm = _with(raw, raw.groupBy(*keys).agg(F.avg("_raw").alias("_m")), keys).select(*keys, "_pos", (F.col("_raw") / F.col("_m")).alias("seasonal"))
+    j = t.join(norm, [*keys, "_pos"], "left")
+    return j.select(*keys, "month", col, "trend", "seasonal",
                     F.when(valid, F.try_divide(F.col(col), F.col("trend") * F.col("seasonal"))).alias("residual"))
 
 
-def additive_decomposition(monthly: DataFrame, col: str = "revenue", period: int = 12) -> DataFrame:
+def additive_decomposition(monthly: DataFrame, col: str = "revenue", period: int = 12, keys: Sequence[str] = ()) -> DataFrame:
     """Additive decomposition with the centred trend; seasonal effects shifted to average 0."""
-    t = centred_trend(monthly, col, period).where(F.col("_n") >= 2 * period)
-    raw = t.where(F.col("trend").isNotNull()).groupBy("_pos").agg(F.avg(F.col(col) - F.col("trend")).alias("_raw"))
-    norm = raw.crossJoin(raw.agg(F.avg("_raw").alias("_m"))).select("_pos", (F.col("_raw") - F.col("_m")).alias("seasonal"))
-    j = t.join(F.broadcast(norm), "_pos", "left")
-    return j.select("month", F.col("_pos").alias("month_of_year"), col, "trend", "seasonal",
+    t = centred_trend(monthly, col, period, keys).where(F.col("_n") >= 2 * period)
+    raw = t.where(F.col("trend").isNotNull()).groupBy(*keys, "_pos").agg(F.avg(F.col(col) - F.col("trend")).alias("_raw"))
+    norm = _with(raw, raw.groupBy(*keys).agg(F.avg("_raw").alias("_m")), keys).select(*keys, "_pos", (F.col("_raw") - F.col("_m")).alias("seasonal"))
+    j = t.join(norm, [*keys, "_pos"], "left")
+    return j.select(*keys, "month", F.col("_pos").alias("month_of_year"), col, "trend", "seasonal",
                     (F.col(col) - F.col("trend") - F.col("seasonal")).alias("residual"))
 
 
-def decomposition_strength(parts: DataFrame) -> DataFrame:
+def decomposition_strength(parts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """max(0, 1 - var(R) / var(component + R)) for trend and seasonal; 0 when the denominator is 0."""
     p = parts.where(F.col("trend").isNotNull())
-    agg = p.agg(F.var_pop("residual").alias("_vr"), F.var_pop(F.col("trend") + F.col("residual")).alias("_vt"),
+    agg = p.groupBy(*keys).agg(F.var_pop("residual").alias("_vr"), F.var_pop(F.col("trend") + F.col("residual")).alias("_vt"),
                 F.var_pop(F.col("seasonal") + F.col("residual")).alias("_vs"), F.count(F.lit(1)).alias("_n"))
 
     def strength(den: str):
         return F.when(F.col(den) > 0, F.greatest(F.lit(0.0), 1 - F.col("_vr") / F.col(den))).otherwise(F.lit(0.0))
 
-    rows = agg.where(F.col("_n") > 0).select(F.explode(F.array(
+    rows = agg.where(F.col("_n") > 0).select(*keys, F.explode(F.array(
         F.struct(F.lit("trend").alias("component"), strength("_vt").alias("strength")),
         F.struct(F.lit("seasonal").alias("component"), strength("_vs").alias("strength")),
-    )).alias("s")).select("s.*")
+    )).alias("s")).select(*keys, "s.*")
     return rows.withColumn("is_strong", F.col("strength") > 0.64)
 
 
-def seasonal_profile(parts: DataFrame) -> DataFrame:
+def seasonal_profile(parts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Seasonal effect per calendar month, with the peak and trough months (ties: lowest month)."""
-    eff = parts.select("month_of_year", F.col("seasonal").alias("effect")).distinct()
-    peak = eff.agg(F.min_by("month_of_year", F.struct(-F.col("effect"), F.col("month_of_year"))).alias("_peak"),
+    eff = parts.select(*keys, "month_of_year", F.col("seasonal").alias("effect")).distinct()
+    peak = eff.groupBy(*keys).agg(F.min_by("month_of_year", F.struct(-F.col("effect"), F.col("month_of_year"))).alias("_peak"),
                    F.min_by("month_of_year", F.struct(F.col("effect"), F.col("month_of_year"))).alias("_trough"))
-    return eff.crossJoin(peak).select("month_of_year", "effect", (F.col("month_of_year") == F.col("_peak")).alias("is_peak"),
+    return _with(eff, peak, keys).select(*keys, "month_of_year", "effect", (F.col("month_of_year") == F.col("_peak")).alias("is_peak"),
                                       (F.col("month_of_year") == F.col("_trough")).alias("is_trough"))
 
 
@@ -225,21 +231,22 @@ def event_day_lift(ledger_days: DataFrame, col: str = "revenue", half_width: int
         .withColumn("notable", F.col("lift") > 1.5)
 
 
-def lead_lag_correlation(x_daily: DataFrame, y_daily: DataFrame, max_lag: int = 30) -> DataFrame:
+def lead_lag_correlation(x_daily: DataFrame, y_daily: DataFrame, max_lag: int = 30, keys: Sequence[str] = ()) -> DataFrame:
     """Pearson r of (x[t+L], y[t]) over dates where both exist and are positive, L in -max_lag..max_lag.
 
     A positive lag pairs later x with earlier y.
     """
     spark = x_daily.sparkSession
     lags = spark.range(-max_lag, max_lag + 1).select(F.col("id").cast("int").alias("lag"))
-    y = y_daily.where(F.col("y") > 0).select(F.col("date").alias("_t"), "y")
-    x = x_daily.where(F.col("x") > 0).select(F.col("date").alias("_xd"), "x")
-    pairs = y.crossJoin(F.broadcast(lags)).withColumn("_xd", F.date_add("_t", F.col("lag"))).join(x, "_xd")
-    r = pairs.groupBy("lag").agg(F.count(F.lit(1)).alias("n_pairs"), pearson("x", "y").alias("r"))
-    full = lags.join(r, "lag", "left").select("lag", F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
+    y = y_daily.where(F.col("y") > 0).select(*keys, F.col("date").alias("_t"), "y")
+    x = x_daily.where(F.col("x") > 0).select(*keys, F.col("date").alias("_xd"), "x")
+    pairs = y.crossJoin(F.broadcast(lags)).withColumn("_xd", F.date_add("_t", F.col("lag"))).join(x, [*keys, "_xd"])
+    r = pairs.groupBy(*keys, "lag").agg(F.count(F.lit(1)).alias("n_pairs"), pearson("x", "y").alias("r"))
+    every = _with(lags, y_daily.select(*keys).distinct(), ()) if keys else lags
+    full = every.join(r, [*keys, "lag"], "left").select(*keys, "lag", F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
                                              F.when(F.col("n_pairs") >= 2, F.col("r")).alias("r"))
-    best = full.where(F.col("r").isNotNull()).agg(F.min_by("lag", F.struct(-F.col("r"), F.col("lag"))).alias("_best"))
-    return full.crossJoin(best).select("lag", "n_pairs", "r", F.coalesce(F.col("lag") == F.col("_best"), F.lit(False)).alias("is_best"))
+    best = full.where(F.col("r").isNotNull()).groupBy(*keys).agg(F.min_by("lag", F.struct(-F.col("r"), F.col("lag"))).alias("_best"))
+    return (full.join(best, list(keys), "left") if keys else full.crossJoin(best)).select(*keys, "lag", "n_pairs", "r", F.coalesce(F.col("lag") == F.col("_best"), F.lit(False)).alias("is_best"))
 
 
 def monthly_status_rates(orders: DataFrame) -> DataFrame:

@@ -338,6 +338,11 @@ def product_pareto(spark: SparkSession, root: str) -> DataFrame:
     return pr.product_pareto(c["order_lines"], c["shop_orders"], c["products"])
 
 
+def cross_sell_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought together, and how much more often than by chance."""
+    return pr.cross_sell_pairs(Catalog(spark, root)["order_lines"])
+
+
 def abc_classification(spark: SparkSession, root: str) -> DataFrame:
     """A/B/C classes by cumulative share of net revenue over all orders, with class counts and shares."""
     c = Catalog(spark, root)

@@ -40,3 +40,8 @@ def merge_cart_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def fill_promotion_category(spark: SparkSession, root: str) -> DataFrame:
     """A campaign without a category applies to all categories and says so."""
     return cleaning.fill_promotion_category(Catalog(spark, root)["promotions"])
+
+
+def fill_customer_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with unknown gender, age group or acquisition channel labelled as such."""
+    return cleaning.fill_demographics(Catalog(spark, root)["customers"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, profiling, validation
 from shoplens.operators.base import TRAIN_END, distinct_orders
-from shoplens.sources import RAW_TABLES, Catalog, new_run_dir, table_path, write_tables
+from shoplens.sources import RAW_TABLES, Catalog, new_run_dir, publish, published, table_path, write_tables
 
 log = logging.getLogger("shoplens")
 
@@ -27,9 +27,8 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Every declared column of every raw table with its position and type."""
-    cat = Catalog(spark, root)
-    return profiling.schema_catalog({n: cat[n] for n in RAW_TABLES})
+    """Every column of every raw table with its stored position and type."""
+    return profiling.schema_catalog({n: spark.read.parquet(table_path(root, n)) for n in RAW_TABLES})
 
 
 CHANGED_BY_CLEANING = ("shop_orders", "order_lines", "customers", "inventory", "promotions", "sales")
@@ -50,11 +49,18 @@ def write_cleaned_layer(spark: SparkSession, root: str, out_dir: str | None = No
     manifest = [(n, f"{out}/{n}.parquet") for n in CHANGED_BY_CLEANING] + \
                [(n, table_path(root, n)) for n in RAW_TABLES if n not in CHANGED_BY_CLEANING]
     spark.createDataFrame(manifest, "table_name string, path string").coalesce(1).write.mode("overwrite").json(f"{out}/_manifest")
+    publish(spark, "cleaned layer", out)
     layer = {n: cat[n] for n in RAW_TABLES if n not in CHANGED_BY_CLEANING}
     layer.update(written)
     return out, layer
 
 
+def load_cleaned_layer(spark: SparkSession, folder: str | None = None) -> dict[str, DataFrame]:
+    """All tables of a cleaned layer, the current one by default, wherever its manifest says they lie."""
+    manifest = spark.read.json(f"{folder or published(spark, 'cleaned layer')}/_manifest").collect()  # one row per table
+    return {r["table_name"]: spark.read.parquet(r["path"]) for r in manifest}
+
+
 def clean_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned layer and report rows affected per rule."""
     cat = Catalog(spark, root)

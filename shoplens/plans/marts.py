@@ -3,43 +3,52 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import marts
 from shoplens.operators.base import delivered_lines as _delivered_lines
-from shoplens.sources import Catalog, new_run_dir, read_back, write_parquet
+from shoplens.plans.layers import load_cleaned_layer, write_cleaned_layer
+from shoplens.sources import Catalog, new_run_dir, publish, published, read_back, write_parquet
 
 log = logging.getLogger("shoplens")
 
 
-def _transaction_master(cat: Catalog) -> DataFrame:
+def _transaction_master(cat: Mapping[str, DataFrame]) -> DataFrame:
     return marts.transaction_master(cat["order_lines"], cat["shop_orders"], cat["customers"], cat["zip_areas"],
                                     cat["products"], cat["payments"], cat["shipments"], cat["promotions"])
 
 
-def _returns_enriched(cat: Catalog) -> DataFrame:
+def _returns_enriched(cat: Mapping[str, DataFrame]) -> DataFrame:
     return marts.returns_enriched(cat["order_returns"], cat["shop_orders"], cat["customers"], cat["zip_areas"], cat["products"])
 
 
-def _reviews_enriched(cat: Catalog) -> DataFrame:
+def _reviews_enriched(cat: Mapping[str, DataFrame]) -> DataFrame:
     return marts.reviews_enriched(cat["reviews"], cat["shop_orders"], cat["customers"], cat["zip_areas"], cat["products"])
 
 
-def _daily_summary(cat: Catalog) -> DataFrame:
+def _daily_summary(cat: Mapping[str, DataFrame]) -> DataFrame:
     return marts.daily_summary(cat["order_lines"], cat["shop_orders"], cat["products"], cat["web_traffic"],
-                               cat["order_returns"], cat["shipments"], cat["payments"], cat["inventory"])
+                               cat["order_returns"], cat["shipments"], cat["payments"], cat["inventory"], cat.get("sales"))
 
 
 def _write(spark: SparkSession, name: str, df: DataFrame, out: str | None = None, **kw) -> DataFrame:
     path = f"{out or new_run_dir(spark, 'marts')}/{name}.parquet"
     write_parquet(df, path, **kw)
+    publish(spark, f"mart {name}", path)
     log.info("mart %s written to %s", name, path)
     return read_back(spark, path)
 
 
-def _write_transaction_master(spark: SparkSession, cat: Catalog, out: str | None = None) -> DataFrame:
+def load_mart(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of a mart by its name, such as ``transaction_master``."""
+    m = read_back(spark, published(spark, f"mart {name}"))
+    return m.select(*marts.TRANSACTION_MASTER_COLUMNS) if name == "transaction_master" else m
+
+
+def _write_transaction_master(spark: SparkSession, cat: Mapping[str, DataFrame], out: str | None = None) -> DataFrame:
     # partitioned by order year so that time-bounded readers prune whole years
     m = _write(spark, "transaction_master", _transaction_master(cat), out, partition_by=["order_year"])
     return m.select(*marts.TRANSACTION_MASTER_COLUMNS)
@@ -69,11 +78,17 @@ def build_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, "daily_summary", _daily_summary(Catalog(spark, root)), sort_by=["date"], single_file=True)
 
 
-def build_all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Write the four marts into one run folder, concurrently, and return them read back."""
+def build_customer_master(spark: SparkSession, root: str) -> DataFrame:
+    """Write the customer-grain mart (ZSTD Parquet) and return it read back."""
+    cat = Catalog(spark, root)
+    return _write(spark, "customer_master", marts.customer_master(
+        cat["customers"], cat["zip_areas"], cat["shop_orders"], cat["payments"], cat["order_lines"], cat["order_returns"], cat["reviews"]))
+
+
+def build_all_marts(spark: SparkSession, cat: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the four marts of a layer's tables into one run folder, concurrently, and return them read back."""
     from concurrent.futures import ThreadPoolExecutor
 
-    cat = Catalog(spark, root)
     out = new_run_dir(spark, "marts")
     jobs = {
         "transaction_master": lambda: _write_transaction_master(spark, cat, out),
@@ -88,10 +103,20 @@ def build_all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def mart_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct ids, date span and mean rating or total revenue of each mart."""
-    m = build_all_marts(spark, root)
+    m = build_all_marts(spark, Catalog(spark, root))
     return marts.mart_stats(m["transaction_master"], m["returns_enriched"], m["reviews_enriched"], m["daily_summary"])
 
 
+def rebuild_marts_from_cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the raw layer, build the four marts from the cleaned tables, and measure them as loaded by name."""
+    write_cleaned_layer(spark, root)
+    cleaned = load_cleaned_layer(spark)
+    # a cleaned order has one line per product, which can number its lines
+    build_all_marts(spark, cleaned | {"order_lines": cleaned["order_lines"].withColumns(
+        {"line_no": F.col("product_id"), "loaded_at": F.lit(None).cast("timestamp")})})
+    return marts.mart_stats(*[load_mart(spark, m) for m in ("transaction_master", "returns_enriched", "reviews_enriched", "daily_summary")])
+
+
 def daily_order_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per order date: orders, distinct buyers and orders per status."""
     return marts.daily_order_counts(Catalog(spark, root)["shop_orders"])

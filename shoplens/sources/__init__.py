@@ -5,6 +5,8 @@ from shoplens.sources.sinks import (
     ensure_checkpoint_dir,
     materialize,
     new_run_dir,
+    publish,
+    published,
     read_back,
     storage_root,
     write_csv,
@@ -16,5 +18,5 @@ from shoplens.sources.tables import Catalog, SchemaMismatch, enforce_schema, loa
 __all__ = [
     "RAW_SCHEMAS", "RAW_TABLES", "Catalog", "SchemaMismatch", "enforce_schema", "load_tables",
     "read_table", "table_path", "ensure_checkpoint_dir", "new_run_dir", "read_back",
-    "storage_root", "write_csv", "write_parquet", "materialize", "write_tables",
+    "storage_root", "write_csv", "write_parquet", "materialize", "write_tables", "publish", "published",
 ]

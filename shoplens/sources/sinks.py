@@ -2,8 +2,13 @@
 
 Jobs write into a fresh run folder that they create themselves, under the
 folder named by the ``shoplens.output.dir`` setting, else under
-``spark.checkpoint.dir`` (shared storage on a cluster), else under the
-warehouse directory. Nothing outside a job's own run folder is ever removed.
+``spark.checkpoint.dir`` (shared storage on a cluster), else, in local mode
+only, under the warehouse directory. Nothing outside a job's own run folder is
+ever removed.
+
+A result that others load by name is published: a record under the same base
+folder says which run folder holds its current version. Publishing again
+replaces the version that readers see in one step.
 """
 
 from __future__ import annotations
@@ -11,7 +16,9 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "shoplens.output.dir"
 
@@ -30,6 +37,8 @@ def storage_root(spark: SparkSession) -> str:
         value = _conf(spark, key)
         if value:
             return value.rstrip("/")
+    if not (spark.sparkContext.master or "").startswith("local"):
+        raise RuntimeError(f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder that all executors share")
     return (_conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse").rstrip("/") + "/shoplens"
 
 
@@ -63,7 +72,8 @@ def write_parquet(df: DataFrame, path: str, sort_by: list[str] | None = None,
     (a retried stage after a lost executor), because callers pass paths inside
     their own run folder.
     """
-    out = df
+    # rows of one partition value go to one task, or to several if they are many, not to one file per task
+    out = df.hint("rebalance", *partition_by) if partition_by and not sort_by else df
     if single_file:
         out = out.repartition(1)
         if sort_by:
@@ -89,6 +99,34 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+PUBLISHED = "path string, at string"
+
+
+def _records(spark: SparkSession, name: str) -> str:
+    return f"{storage_root(spark)}/published/{name.replace(' ', '_')}"
+
+
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make ``path`` the version that ``published(spark, name)`` finds from now on."""
+    at = _dt.datetime.now(_dt.timezone.utc).isoformat(timespec="microseconds")
+    # a folder for each record, so that jobs can publish at the same time
+    spark.createDataFrame([(path, at)], PUBLISHED).coalesce(1).write.parquet(f"{_records(spark, name)}/{uuid.uuid4().hex}")
+
+
+def published(spark: SparkSession, name: str) -> str:
+    """The folder of the current version of ``name``."""
+    try:
+        records = spark.read.schema(PUBLISHED).option("recursiveFileLookup", "true").parquet(_records(spark, name))
+        path = records.agg(F.max_by("path", "at")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        path = None
+    if path is None:
+        raise LookupError(f"{name} has not been written yet")
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint (in ``spark.checkpoint.dir``) when a result is reused.
 
