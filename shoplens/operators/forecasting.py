@@ -72,10 +72,13 @@ def calendar_design(days: DataFrame, start: _dt.date) -> DataFrame:
     return days.select("*", *cols)
 
 
-def _fit(train: DataFrame, start: _dt.date, target: str, reg: float):
-    """A weighted Poisson regression with a logarithmic link; days without sales are ordinary labels of 0."""
+def _fit(train: DataFrame, start: _dt.date, target: str, level: float, reg: float):
+    """A weighted Poisson regression with a logarithmic link; days without sales are ordinary labels of 0.
+
+    Labels are multiples of ``level``, the mean, which keeps the fit stable at any size of business.
+    """
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(calendar_design(train, start)) \
-        .withColumn("label", F.greatest(F.col(target), F.lit(0.0)))
+        .withColumn("label", F.greatest(F.col(target), F.lit(0.0)) / F.lit(level))
     glm = GeneralizedLinearRegression(family="poisson", link="log", featuresCol="features", labelCol="label", weightCol="weight",
                                       regParam=reg, maxIter=50)
     return glm.fit(data)
@@ -93,9 +96,13 @@ def fit_and_forecast(history: DataFrame, future: DataFrame, targets=("revenue",
     design = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(calendar_design(future.select("date"), start))
     out = design.select("date", "features")
     for target in targets:
-        model = _fit(weighted, start, target, reg)
+        level = history.agg(F.avg(F.greatest(F.col(target), F.lit(0.0)))).first()[0]
+        if not level:  # nothing was ever sold
+            out = out.withColumn(target, F.lit(0.0))
+            continue
+        model = _fit(weighted, start, target, level, reg)
         out = model.setPredictionCol(f"_p_{target}").transform(out)
-        out = out.withColumn(target, F.col(f"_p_{target}")).drop(f"_p_{target}")
+        out = out.withColumn(target, F.col(f"_p_{target}") * F.lit(level)).drop(f"_p_{target}")
     return out.select("date", *targets)
 
 
