@@ -36,7 +36,7 @@ _31, _32, _MASK31 = np.uint64(31), np.uint64(32), np.uint64((1 << 31) - 1)
 
 _KINDS = np.arange(16) * 3
 _RESULTS = np.array([2, 1, 0, 0])  # by hits of order 2 and order 1
-_LEVELS = np.array([0, 0, 1, 1, 1, 2, 3, 3], np.uint8)  # after a miss, after a hit
+_LEVELS = np.array([0, 0, 1, 1, 1, 2, 3, 3], np.int32)  # after a miss, after a hit
 
 
 class Mixer:
@@ -44,8 +44,8 @@ class Mixer:
 
     def __init__(self, top: int, strips: int, invert: bool):
         self.top, self.invert = top, invert
-        self.next1, self.sure1 = np.zeros(top + 1, np.int32), np.zeros(top + 1, np.uint8)
-        self.next2, self.sure2 = np.zeros(1 << _HASH_BITS, np.int32), np.zeros(1 << _HASH_BITS, np.uint8)
+        # by context: the id that followed last, times 4, plus the confidence from 0 to 3
+        self.next1, self.next2 = np.zeros(top + 1, np.int32), np.zeros(1 << _HASH_BITS, np.int32)
         self.before1, self.before2 = np.zeros(strips, np.int64), np.zeros(strips, np.int64)
         self.counts = np.zeros(top + 1, np.int64)
         # hits of order 2, hits of order 1 alone, and neither, for each pair of confidences
@@ -73,16 +73,15 @@ class Mixer:
     def predict(self, n: int) -> None:
         self.at1 = self.before1[:n]
         self.at2 = (self.at1 * 0x1E3779B1 + self.before2[:n] * 0x05EBCA6B) >> 12 & (1 << _HASH_BITS) - 1
-        self.guess1, self.guess2 = self.next1.take(self.at1), self.next2.take(self.at2)
-        self.level1, self.level2 = self.sure1.take(self.at1), self.sure2.take(self.at2)
-        self.kind = _KINDS.take(self.level2 * np.uint8(4) + self.level1)
+        entry1, entry2 = self.next1.take(self.at1), self.next2.take(self.at2)
+        self.guess1, self.guess2, self.level1, self.level2 = entry1 >> 2, entry2 >> 2, entry1 & 3, entry2 & 3
+        self.kind = _KINDS.take(self.level2 * 4 + self.level1)
 
     def learn(self, ids: np.ndarray, hit1: np.ndarray, hit2: np.ndarray, interval: np.ndarray, step: int) -> None:
         """Confidence grows with a hit and halves with a miss; a doubtful guess gives way to the new id."""
-        for hit, guess, level, nexts, sure, at in ((hit1, self.guess1, self.level1, self.next1, self.sure1, self.at1),
-                                                   (hit2, self.guess2, self.level2, self.next2, self.sure2, self.at2)):
-            sure[at] = _LEVELS.take(level + hit * np.uint8(4))
-            nexts[at] = np.where(level < 2, ids, guess)
+        for hit, guess, level, nexts, at in ((hit1, self.guess1, self.level1, self.next1, self.at1),
+                                             (hit2, self.guess2, self.level2, self.next2, self.at2)):
+            nexts[at] = np.where(level < 2, ids, guess) * 4 + _LEVELS.take(level + hit * 4)
         self.before2[:len(ids)] = self.at1
         self.before1[:len(ids)] = ids
         self.ids.append(ids)

@@ -10,6 +10,7 @@ table back into one row of ids per document, with its place in the whole sequenc
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, repeat
 from pathlib import Path
 
@@ -26,6 +27,12 @@ from shoplens.llm.range_coder import decode, encode
 BLOCKS = "range int, block int, top int, doc_ids array<long>, lengths array<long>, ids binary"
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so each goes on with the words that earlier ones met."""
+    return WordEncoder(tokenizer)
+
+
 class WordEncoder:
     """A tokenizer, given as JSON of the ``tokenizers`` library, that encodes each distinct word once.
 
@@ -88,7 +95,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         top = max(encoder.tokenizer.get_vocab_size() - 1, end_id)
         part, number, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
