@@ -164,13 +164,12 @@ def decode(block: bytes, top: int) -> np.ndarray:
             m = strips if step < steps - 1 else last
             model.predict(m)
             unit = width[:m] >> np.uint64(_SHARE_BITS)
-            spot = np.minimum(value[:m] // unit, np.uint64(_SHARES - 1))
-            kind = model.kind
-            result = (spot >= model.starts.take(kind + 1)).astype(np.int64) + (spot >= model.starts.take(kind + 2))
-            interval = kind + result
+            past2 = value[:m] >= unit * model.starts.take(model.kind + 1)
+            past1 = value[:m] >= unit * model.starts.take(model.kind + 2)
+            interval = model.kind + past2 + past1
             v, w = value[:m] - unit * model.starts.take(interval), unit * model.sizes.take(interval)
-            now = np.where(result == 0, model.guess2, model.guess1)
-            rest = np.flatnonzero(result == 2)
+            now = np.where(past2, model.guess1, model.guess2)
+            rest = np.flatnonzero(past1)
             unit, inside = w.take(rest) >> np.uint64(_COUNT_BITS), v.take(rest)
             word = model.id_at.take(np.minimum(inside // unit, np.uint64(_TOTAL - 1)).astype(np.int64))
             now[rest] = word

@@ -40,7 +40,7 @@ class WordEncoder:
     ``keep`` words are remembered; others are encoded whenever they occur.
     """
 
-    def __init__(self, tokenizer: str, keep: int = 700_000):
+    def __init__(self, tokenizer: str, keep: int = 1_300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.keep = Tokenizer.from_str(tokenizer), keep
