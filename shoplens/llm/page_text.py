@@ -9,8 +9,9 @@ merged, so no task holds all pages of a host.
 
 The wrapper's texts are then judged: a slot that varies between pages may be content, a text
 that all pages share is part of the template. The element that holds the most varying
-text is the article of hosts whose pages don't mark one. Menus, forms, notices and other
-furniture inside the article are left out by their element or class.
+text is the article of hosts whose pages don't mark one. Menus, forms and other furniture
+inside the article are left out by their element, or by a marked name that the wrapper has
+on several pages.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -32,10 +34,15 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textar
 LABEL = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements that never hold main text.
 FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "iframe", "svg", "object", "audio", "video"}
-#: Words in class, id or role that mark menus, adverts, notices and comments.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup"
-                   r"|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|header|footer|foot|masthead|comments?|replies|disqus|respond"
-                   r"|related|recommended|share|sharing|social|widget|toolbar|pagination|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Names in class, id or role that mark menus, adverts, notices and comments.
+MARKS = set("""ad ads advert adverts advertisement advertisements advertising banner sponsor sponsors sponsored promo promos cookie cookies consent
+    notice alert popup modal newsletter subscribe signup nav navigation navbar menu breadcrumb breadcrumbs sidebar side header footer foot masthead
+    comment comments replies disqus respond related recommended share sharing social widget toolbar pagination search complementary contentinfo""".split())
+#: Of these, names that inside an article mark its own title and remarks.
+FRAME = {"header", "masthead", "notice", "alert", "side", "search"}
+#: Words that may stand beside a mark in one name, as in ``related-posts``; with any other, as in ``related-work``, it is no mark.
+LAYOUT = set("""site page main top bottom left right global primary secondary mobile sticky box bar list link links button buttons icon icons area block
+    container wrapper wrap section form slot unit post posts article articles stories entry item items message thread inner overlay body""".split())
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -43,6 +50,13 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+@lru_cache(maxsize=1 << 14)
+def marks_in(names: str) -> frozenset[str]:
+    """The marks among names separated by spaces; a compound counts only if all its words are marks or layout words."""
+    parts = [{p for p in re.split(r"[\d_-]+", name) if p} for name in names.lower().split()]
+    return frozenset(p for ps in parts if ps <= MARKS | LAYOUT for p in ps & MARKS)
+
+
 def _closed(stack: list[tuple[str, str, bool]], tags: set[str]) -> int:
     """The depth to which a new element closes open ones, as HTML lets end tags be left out."""
     for depth in range(len(stack) - 1, -1, -1):
@@ -53,19 +67,28 @@ def _closed(stack: list[tuple[str, str, bool]], tags: set[str]) -> int:
     return len(stack)
 
 
-def blocks_of(html: str) -> list[tuple[str, str]]:
-    """(path, text) of each block of text outside furniture, in page order.
+def blocks_of(html: str) -> list[tuple[str, str, str]]:
+    """(path, text, gap) of each block of text outside furniture elements, in page order.
 
     The path names the open block elements, each with its class or id without digits.
+    Elements with a marked name begin with ``!`` and are blocks of their own. The gap is what
+    separates the text from the one before: a line break, or a space or nothing inside a line.
     Character references are decoded; white space inside a block is one space.
     """
     stack: list[tuple[str, str, bool]] = []  # tag, label, inside furniture
-    found, held, at = [], [], 0
-
-    def end_block() -> None:
-        text = " ".join("".join(held).split())
+    found, held, at, gap = [], [], 0, "\n"
+
+    def end_block(after: str = "\n") -> None:
+        nonlocal gap
+        raw = "".join(held)
+        text = " ".join(raw.split())
+        if gap != "\n" and raw[:1].isspace():
+            gap = " "
         if text:
-            found.append(("/".join(label for tag, label, _ in stack if tag not in INLINE), text))
+            found.append(("/".join(label for tag, label, _ in stack if tag not in INLINE or label[0] == "!"), text, gap))
+            gap = " " if not after and raw[-1].isspace() else after
+        elif after:
+            gap = after
         held.clear()
 
     for token in TOKEN.finditer(html):
@@ -83,33 +106,38 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
         if token[2]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
+                if tag in INLINE and any(label[0] == "!" for _, label, _ in stack[depth:]):
+                    end_block("")
                 del stack[depth:]
         elif tag not in VOID and not token[4].rstrip().endswith("/"):
             if tag not in INLINE:
                 del stack[_closed(stack, SELF_CLOSING.get(tag, {"p"})):]
             names = [(k.lower(), v.strip("\"'")) for k, v in LABEL.findall(token[4])]
-            marked = any(MARKS.search(v) for k, v in names) if tag not in ("html", "body", "main", "article") else \
-                tag == "article" and any("comment" in v.lower().split() for _, v in names)
+            if tag in ("html", "body", "main", "article"):
+                marked = tag == "article" and any("comment" in v.lower().split() for _, v in names)
+            else:  # a heading's id is made of its words
+                marks = {m for k, v in names if k != "id" or not re.fullmatch("h[1-6]", tag) for m in marks_in(v)}
+                marked = bool(marks - FRAME or marks and not any(t in ("article", "main") for t, _, _ in stack))
             if marked and tag in INLINE:
-                end_block()
-            name = next((("#" if k == "id" else ".") + re.sub(r"\d+", "", v.split()[0]) for k, v in names if k != "role" and v.strip()), "")
-            stack.append((tag, tag + name, bool(stack and stack[-1][2]) or marked or tag in FURNITURE))
+                end_block("")
+            name = next((("#" if k == "id" else ".") + re.sub(r"[\d/]+", "", v.split()[0]) for k, v in names if k != "role" and v.strip()), "")
+            stack.append((tag, "!" * marked + tag + name, bool(stack and stack[-1][2]) or tag in FURNITURE))
     if not (stack and stack[-1][2]):
         held.append(unescape(html[at:]))
     end_block()
     return found
 
 
-# A wrapper is a list of items [path, optional, repeated, text, characters]; text is None for a slot.
+# A wrapper is a list of items [path, optional, repeated, text, characters, pages]; text is None for a slot.
 
 
 def page_wrapper(html: str) -> list[list]:
     items: list[list] = []
-    for path, text in blocks_of(html):
+    for path, text, _ in blocks_of(html):
         if items and items[-1][0] == path:
-            items[-1][2:] = [True, None, items[-1][4] + len(text)]
+            items[-1][2:] = [True, None, items[-1][4] + len(text), 1]
         else:
-            items.append([path, False, False, text if len(text) <= 200 else None, len(text)])
+            items.append([path, False, False, text if len(text) <= 200 else None, len(text), 1])
     return items
 
 
@@ -123,14 +151,14 @@ def align(a: list[list], b: list[list]) -> list[list]:
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i][0] == b[j][0]:
             x, y = a[i], b[j]
-            item = [x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, x[4] + y[4]]
+            item = [x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, x[4] + y[4], x[5] + y[5]]
             i, j = i + 1, j + 1
         elif j == len(b) or (i < len(a) and best[i + 1][j] >= best[i][j + 1]):
             item, i = [a[i][0], True, *a[i][2:]], i + 1
         else:
             item, j = [b[j][0], True, *b[j][2:]], j + 1
         if out and out[-1][0] == item[0]:  # neighbours of one kind are a repeated group
-            out[-1][1:] = [out[-1][1] and item[1], True, None, out[-1][4] + item[4]]
+            out[-1][1:] = [out[-1][1] and item[1], True, None, out[-1][4] + item[4], max(out[-1][5], item[5])]
         else:
             out.append(item)
     return out
@@ -139,24 +167,47 @@ def align(a: list[list], b: list[list]) -> list[list]:
 def container(wrapper: list[list]) -> str:
     """The path of the innermost element around blocks that hold over half of the varying text."""
     held: dict[str, int] = {}
-    for path, _, _, text, chars in wrapper:
-        if text is None:
+    for path, _, _, text, chars, _ in wrapper:
+        if text is None and "!" not in path:
             parts = path.split("/")
             for depth in range(1, len(parts)):
                 name = "/".join(parts[:depth])
                 held[name] = held.get(name, 0) + chars
-    total = sum(item[4] for item in wrapper if item[3] is None)
+    total = sum(item[4] for item in wrapper if item[3] is None and "!" not in item[0])
     return max((p for p, n in held.items() if 2 * n > total), key=lambda p: p.count("/"), default="")
 
 
+def marked_parts(path: str) -> list[str]:
+    """The paths of the marked elements on ``path``."""
+    return [path[:m.end()] for m in re.finditer(r"(?:^|/)![^/]*", path)]
+
+
+def joined(blocks: list[tuple[str, str, str]], chosen: list[bool]) -> str:
+    """The chosen blocks' texts with the gaps between them; left-out text inside a line leaves a space."""
+    out, gaps = [], ""
+    for (_, text, gap), taken in zip(blocks, chosen):
+        gaps += gap
+        if taken:
+            out += ["\n" if "\n" in gaps else gaps[:1], text] if out else [text]
+        gaps = "" if taken else gaps + " "
+    return "".join(out)
+
+
 def main_text(html: str | None, wrapper: list[list] | None) -> str:
     """The article of one page; see ``extract_text``."""
     blocks = blocks_of(html or "")
-    inside = [t for p, t in blocks if re.search(r"(?:^|/)article\b", p)] or [t for p, t in blocks if re.search(r"(?:^|/)main\b", p)]
+    marked = [p for p, _, _ in blocks]
+    inside = next((found for tag in ("article", "main") if any(found := [bool(re.search(rf"(?:^|/){tag}\b", p)) for p in marked])), None)
+    if wrapper:  # a marked element is furniture if other pages of the host have it too
+        furniture = {part for item in wrapper if item[5] > 1 for part in marked_parts(item[0])}
+        kept = [furniture.isdisjoint(marked_parts(p)) for p in marked]
+    else:
+        kept = [inside is not None or "!" not in p for p in marked]
     if not inside and wrapper:
-        top, fixed = container(wrapper), {(p, t) for p, _, _, t, _ in wrapper if t is not None}
-        inside = [t for p, t in blocks if (not top or p.startswith(top + "/")) and (p, t) not in fixed]
-    return "\n".join(inside or [t for _, t in blocks])
+        top, fixed = container(wrapper), {(item[0], item[3]) for item in wrapper if item[3] is not None}
+        inside = [(not top or p.startswith(top + "/")) and (p, t) not in fixed for p, t, _ in blocks]
+    chosen = [a and b for a, b in zip(inside or kept, kept)]
+    return joined(blocks, chosen if any(chosen) else kept)
 
 
 def infer_wrappers(pages: DataFrame, host: str, html: str) -> DataFrame:

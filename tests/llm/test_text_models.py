@@ -97,6 +97,23 @@ def test_wrapper_finds_the_article_of_unmarked_pages():
     assert main_text(pages[2], wrapper) == "Title 2\nBody 2 <x> & one two\nthree word word"
 
 
+def host_wrapper(pages):
+    wrapper = page_wrapper(pages[0])
+    for page in pages[1:]:
+        wrapper = align(wrapper, page_wrapper(page))
+    return wrapper
+
+
+def test_marked_names_leave_out_only_repeated_furniture():
+    page = """<article><h1>Drug {0}</h1><p>Use <span class="share">a share</span> of {0}.</p><section id="side-effects"><p>Itch {0}</p></section>
+<h2 id="related-work">Work {0}</h2>{1}<div class="related-posts"><p>See {0}</p></div></article>"""
+    pages = [page.format(i, '<div class="promo">Only here</div>' if i == 1 else "") for i in range(4)]
+    pages = [p if i == 1 else p.replace(' class="share"', "") for i, p in enumerate(pages)]
+    text = "Drug 1\nUse a share of 1.\nItch 1\nWork 1\nOnly here"
+    assert main_text(pages[1], host_wrapper(pages)) == text
+    assert main_text(pages[1], None) == text + "\nSee 1"
+
+
 def test_extract_text_by_host(spark):
     rows = [(i, f"https://www.shop.example/{i}", PAGE.format("content", i, "word " * i), 1) for i in range(6)]
     rows += [(10, None, "<article><h1>A&nbsp;b</h1>c<b>d</b> e</article>later", 1), (11, "x", None, 1), (12, "http://a.example", "", 1)]
