@@ -7,11 +7,12 @@ repeated group, and differing texts a slot. The result is the host's wrapper, a
 expression without alternatives. Wrappers are first inferred in each partition and then
 merged, so no task holds all pages of a host.
 
-The wrapper's texts are then judged: a slot that varies between pages may be content, a text
-that all pages share is part of the template. The element that holds the most varying
-text is the article of hosts whose pages don't mark one. Menus, forms and other furniture
-inside the article are left out by their element, or by a marked name that the wrapper has
-on several pages.
+The wrapper then judges every page of its host. A text that all pages share, three at
+least, is part of the template and left out, inside the article too; all else may be
+content. An article or main element is a hint to where the main text lies; the element
+that holds the most varying text is taken as well if it lies elsewhere, and alone if there
+is no hint. Menus, forms and other furniture inside the article are left out by their
+element, or by a marked name that the wrapper has on several pages.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -128,52 +131,78 @@ def blocks_of(html: str) -> list[tuple[str, str, str]]:
     return found
 
 
-# A wrapper is a list of items [path, optional, repeated, text, characters, pages]; text is None for a slot.
+#: Elements by which a page marks its main text.
+HINT = re.compile(r"(?:^|/)(article|main)\b")
+#: So many pages must share a text before it can be part of the template.
+SEVERAL = 3
+
+# A wrapper is a list of items [path, optional, repeated, texts, characters, pages]. ``texts`` are those that all pages
+# have there, as hash -> length; all else is a slot.
+
+
+def text_key(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
 
 def page_wrapper(html: str) -> list[list]:
     items: list[list] = []
     for path, text, _ in blocks_of(html):
         if items and items[-1][0] == path:
-            items[-1][2:] = [True, None, items[-1][4] + len(text), 1]
+            items[-1][2] = True
         else:
-            items.append([path, False, False, text if len(text) <= 200 else None, len(text), 1])
+            items.append([path, False, False, {}, 0, 1])
+        items[-1][3][text_key(text)] = len(text)
+        items[-1][4] += len(text)
     return items
 
 
 def align(a: list[list], b: list[list]) -> list[list]:
-    """One wrapper that fits the pages of both: the longest common sequence of paths, all else optional."""
+    """One wrapper that fits the pages of both: the best common sequence of paths, all else optional.
+
+    Items that share a text count double, so that texts of the template meet.
+    """
+    if not a or not b:  # an empty page tells nothing
+        return a or b
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    worth = lambda x, y: 0 if x[0] != y[0] else 1 if x[3].keys().isdisjoint(y[3]) else 2
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
-            best[i][j] = best[i + 1][j + 1] + 1 if a[i][0] == b[j][0] else max(best[i + 1][j], best[i][j + 1])
+            n = worth(a[i], b[j])
+            best[i][j] = max(best[i + 1][j], best[i][j + 1], n and n + best[i + 1][j + 1])
     out, i, j = [], 0, 0
     while i < len(a) or j < len(b):
-        if i < len(a) and j < len(b) and a[i][0] == b[j][0]:
+        n = worth(a[i], b[j]) if i < len(a) and j < len(b) else 0
+        if n and best[i][j] == n + best[i + 1][j + 1]:
             x, y = a[i], b[j]
-            item = [x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, x[4] + y[4], x[5] + y[5]]
+            item = [x[0], x[1] or y[1], x[2] or y[2], {t: k for t, k in x[3].items() if t in y[3]}, x[4] + y[4], x[5] + y[5]]
             i, j = i + 1, j + 1
         elif j == len(b) or (i < len(a) and best[i + 1][j] >= best[i][j + 1]):
-            item, i = [a[i][0], True, *a[i][2:]], i + 1
+            item, i = [a[i][0], True, a[i][2], {}, *a[i][4:]], i + 1
         else:
-            item, j = [b[j][0], True, *b[j][2:]], j + 1
+            item, j = [b[j][0], True, b[j][2], {}, *b[j][4:]], j + 1
         if out and out[-1][0] == item[0]:  # neighbours of one kind are a repeated group
-            out[-1][1:] = [out[-1][1] and item[1], True, None, out[-1][4] + item[4], max(out[-1][5], item[5])]
+            last = out[-1]
+            last[1:] = [last[1] and item[1], True, last[3] | item[3], last[4] + item[4], max(last[5], item[5])]
         else:
             out.append(item)
     return out
 
 
+def varying(item: list) -> int:
+    """How many characters of an item aren't shared by all its pages."""
+    return max(0, item[4] - item[5] * sum(item[3].values()))
+
+
 def container(wrapper: list[list]) -> str:
     """The path of the innermost element around blocks that hold over half of the varying text."""
     held: dict[str, int] = {}
-    for path, _, _, text, chars, _ in wrapper:
-        if text is None and "!" not in path:
-            parts = path.split("/")
-            for depth in range(1, len(parts)):
-                name = "/".join(parts[:depth])
-                held[name] = held.get(name, 0) + chars
-    total = sum(item[4] for item in wrapper if item[3] is None and "!" not in item[0])
+    slots = [(item[0], varying(item)) for item in wrapper if "!" not in item[0]]
+    for path, chars in slots:
+        parts = path.split("/")
+        for depth in range(1, len(parts)):
+            name = "/".join(parts[:depth])
+            held[name] = held.get(name, 0) + chars
+    total = sum(chars for _, chars in slots)
     return max((p for p, n in held.items() if 2 * n > total), key=lambda p: p.count("/"), default="")
 
 
@@ -193,23 +222,48 @@ def joined(blocks: list[tuple[str, str, str]], chosen: list[bool]) -> str:
     return "".join(out)
 
 
-def main_text(html: str | None, wrapper: list[list] | None) -> str:
+@dataclass(frozen=True)
+class Verdict:
+    """What a host's wrapper says of its pages: where the main text lies, marked elements that are furniture, and template texts."""
+
+    top: str
+    furniture: set[str]
+    template: set[tuple[str, str]]
+
+
+def judged(wrapper: list[list] | None) -> Verdict | None:
+    if not wrapper:
+        return None
+    top = container(wrapper)
+    core = [item for item in wrapper if HINT.search(item[0])] or [item for item in wrapper if not top or item[0].startswith(top + "/")]
+    # pages that share most of their main text are copies of one article, not a template
+    copies = sum(item[4] for item in core) > 2 * sum(map(varying, core))
+    return Verdict(top, {part for item in wrapper if item[5] > 1 for part in marked_parts(item[0])},
+                   {(item[0], t) for item in wrapper if not item[1] and item[5] >= SEVERAL and not copies for t in item[3]})
+
+
+def page_text(html: str | None, host: Verdict | None) -> str:
     """The article of one page; see ``extract_text``."""
     blocks = blocks_of(html or "")
-    marked = [p for p, _, _ in blocks]
-    inside = next((found for tag in ("article", "main") if any(found := [bool(re.search(rf"(?:^|/){tag}\b", p)) for p in marked])), None)
-    if wrapper:  # a marked element is furniture if other pages of the host have it too
-        furniture = {part for item in wrapper if item[5] > 1 for part in marked_parts(item[0])}
-        kept = [furniture.isdisjoint(marked_parts(p)) for p in marked]
-    else:
-        kept = [inside is not None or "!" not in p for p in marked]
-    if not inside and wrapper:
-        top, fixed = container(wrapper), {(item[0], item[3]) for item in wrapper if item[3] is not None}
-        inside = [(not top or p.startswith(top + "/")) and (p, t) not in fixed for p, t, _ in blocks]
-    chosen = [a and b for a, b in zip(inside or kept, kept)]
+    hints = [{m[1] for m in HINT.finditer(p)} for p, _, _ in blocks]
+    hint = next((h for h in ("article", "main") if any(h in found for found in hints)), None)
+    if not host:
+        kept = [hint is not None or "!" not in p for p, _, _ in blocks]
+        chosen = [k and (hint is None or hint in found) for k, found in zip(kept, hints)]
+        return joined(blocks, chosen)
+    kept = [host.furniture.isdisjoint(marked_parts(p)) for p, _, _ in blocks]
+    within = [not host.top or p.startswith(host.top + "/") for p, _, _ in blocks]
+    if hint and any(a and hint in found for a, found in zip(within, hints)):
+        within = [False] * len(blocks)  # the hint is more exact than the element around it
+    chosen = [k and (a or hint in found) and (p, text_key(t)) not in host.template
+              for k, a, found, (p, t, _) in zip(kept, within, hints, blocks)]
     return joined(blocks, chosen if any(chosen) else kept)
 
 
+def main_text(html: str | None, wrapper: list[list] | None) -> str:
+    return page_text(html, judged(wrapper))
+
+
 def infer_wrappers(pages: DataFrame, host: str, html: str) -> DataFrame:
     """One row per host: ``host``, ``wrapper`` (JSON) and ``n_pages``."""
     schema = "host string, salt int, wrapper string, n_pages long"
@@ -236,9 +290,10 @@ def infer_wrappers(pages: DataFrame, host: str, html: str) -> DataFrame:
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``, the page's main text, and ``n_chars``, its length.
 
-    Blocks are joined by line breaks. If the page marks its article (or else its main
-    element), that is taken; otherwise the element in which the host's wrapper has most of
-    its varying text, without texts that all pages of the host share. Null and empty
+    Blocks are joined by line breaks. The main text is what the page marks as its article (or
+    else its main element) and the element in which the host's wrapper has most of its varying
+    text, without texts that all pages of the host share. If most of the main text is
+    shared, the pages are copies and keep it. Null and empty
     pages have an empty text. Pages without a host share one wrapper. Existing columns
     ``text`` and ``n_chars`` are replaced.
     """
@@ -250,8 +305,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
 
     @F.pandas_udf("string")
     def text(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        read = {w: json.loads(w) for w in wrapper.dropna().unique()}
-        return pd.Series([main_text(h, read.get(w)) for h, w in zip(html, wrapper)], dtype=object)
+        read = {w: judged(json.loads(w)) for w in wrapper.dropna().unique()}
+        return pd.Series([page_text(h, read.get(w)) for h, w in zip(html, wrapper)], dtype=object)
 
     found = rows.join(wrappers, "host", "left").select("row", text("html", "wrapper").alias("text"))
     return found.select("row.*", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -114,6 +114,21 @@ def test_marked_names_leave_out_only_repeated_furniture():
     assert main_text(pages[1], None) == text + "\nSee 1"
 
 
+def test_wrapper_leaves_out_only_template_texts():
+    body = ["fir spruce larch " * 3 + str(i) for i in range(5)]
+    page = "<article><h1>Tree {0}</h1>{1}<p>Written by our gardeners.</p></article><p>Imprint</p>"
+    pages = [page.format(i, "".join(f"<p>{b} {n}</p>" for n in range(i + 1))) for i, b in enumerate(body)]
+    assert main_text(pages[1], host_wrapper(pages)) == f"Tree 1\n{body[1]} 0\n{body[1]} 1"
+    copies = [pages[1]] * 4
+    assert main_text(copies[0], host_wrapper(copies)).endswith("Written by our gardeners.")
+
+    plain = [f"<div class='text'><p>{b}</p>{'<h2>Only here</h2>' if i == 2 else ''}<pre>{b}</pre></div><div>Imprint</div>" for i, b in enumerate(body)]
+    assert main_text(plain[2], host_wrapper(plain)) == f"{body[2]}\nOnly here\n{body[2]}"
+
+    teasers = [f"<article>Tip {i}</article><div class='text'><p>{b}</p></div><div>Imprint</div>" for i, b in enumerate(body)]
+    assert main_text(teasers[3], host_wrapper(teasers)) == f"Tip 3\n{body[3]}"
+
+
 def test_extract_text_by_host(spark):
     rows = [(i, f"https://www.shop.example/{i}", PAGE.format("content", i, "word " * i), 1) for i in range(6)]
     rows += [(10, None, "<article><h1>A&nbsp;b</h1>c<b>d</b> e</article>later", 1), (11, "x", None, 1), (12, "http://a.example", "", 1)]
