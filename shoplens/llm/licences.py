@@ -6,6 +6,7 @@ ordinary paragraphs of the documents at hand, and its L1 penalty leaves weights
 telling words, so a notice is found inside a long paragraph too. Paragraphs below a
 probability that is calibrated on held-out ordinary paragraphs stay unknown. A
 prediction stands only if the paragraph also repeats enough of one of the family's notices.
+Notices that run on over line breaks are found in windows of neighbouring lines.
 
 Only DataFrame functions and Spark's own machine learning run here.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
@@ -83,6 +85,72 @@ def paragraphs_of(docs: DataFrame, id_col: str, text_col: str, pattern: str) ->
     return lines.where(F.col("line").rlike(pattern)).select("doc_id", "paragraph", words_of(F.col("line")).alias("words"))
 
 
+def lines_and_windows(docs: DataFrame, id_col: str, text_col: str, pattern: str, reach: int) -> DataFrame:
+    """Each line that matches ``pattern``, alone and once more as a window with the ``reach`` words before and after it.
+
+    ``row`` numbers the rows of ``docs``. ``words`` are those of the line or window; ``lines``, null for a
+    line alone, has the line of each word, ``pairs`` the word pairs and ``inner`` those of the line alone. A line without words parts windows: ``reach`` empty
+    words stand for it, as for the middle of a long line.
+    """
+    text, lines = F.col(f"`{text_col}`"), F.col("lines")
+    cut = docs.where(text.rlike(pattern)).select(F.col(f"`{id_col}`").alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.split(text, "\n").alias("lines"))
+    near = F.transform(lines, lambda line, i: F.when(line.rlike(pattern), F.struct(
+        i.alias("paragraph"), line.alias("line"), F.slice(lines, F.greatest(F.lit(1), i - reach + 1), F.least(i, F.lit(reach))).alias("before"),
+        F.slice(lines, i + 2, F.lit(reach)).alias("after"))))
+    hits = cut.select("doc_id", "row", F.explode(F.filter(near, lambda x: x.isNotNull())).alias("at")).select("doc_id", "row", "at.*")
+    gap = F.array_repeat(F.lit(""), reach)
+
+    def placed(some: Column, first: Column) -> Column:
+        return F.flatten(F.transform(some, lambda line, k: F.transform(
+            F.when(F.size(words_of(line)) == 0, gap).otherwise(words_of(line)), lambda w: F.struct(w.alias("word"), (first + k).alias("line")))))
+
+    def last(words: Column) -> Column:
+        return F.slice(words, F.greatest(F.lit(1), F.size(words) - reach + 1), F.lit(reach))
+
+    at = F.col("paragraph")
+    own = placed(F.array("line"), at)
+    ends = F.when(F.size(own) <= 2 * reach, own).otherwise(F.concat(
+        F.slice(own, 1, reach), F.transform(gap, lambda w: F.struct(w.alias("word"), at.alias("line"))), last(own)))
+    window = F.concat(last(placed(F.col("before"), at - F.size("before"))), ends, F.slice(placed(F.col("after"), at + 1), 1, reach))
+    both = hits.select("doc_id", "row", "paragraph", words_of(F.col("line")).alias("alone"), window.alias("window"))
+    return both.select("doc_id", "row", "paragraph", F.explode(F.array(
+        F.struct(F.col("alone").alias("words"), F.lit(None).cast("array<int>").alias("lines"), pairs_in(F.col("alone")).alias("pairs"), F.lit(None).cast("array<string>").alias("inner")),
+        F.struct(F.col("window.word").alias("words"), F.col("window.line").alias("lines"), pairs_in(F.col("window.word")).alias("pairs"), pairs_in(F.col("alone")).alias("inner")))).alias("part")).select("doc_id", "row", "paragraph", "part.*")
+
+
+def notice_pairs(notices: DataFrame) -> list[tuple[str, list[str]]]:
+    """Family and distinct word pairs of each notice."""
+    return [(r["family"], sorted({" ".join(p) for p in zip(r["words"], r["words"][1:])})) for r in notices.collect()]  # a constant table
+
+
+def runs_on(known: list[tuple[str, list[str]]], min_closeness: float) -> Column:
+    """Whether a window is close enough to a notice, and closer than its line alone."""
+    shared = lambda held, pairs: F.size(F.array_intersect(F.col(held), F.array(*map(F.lit, pairs))))
+    return reduce(Column.__or__, [(shared("pairs", ps) >= min_closeness * len(ps)) & (shared("pairs", ps) > shared("inner", ps)) for _, ps in known])
+
+
+def nearest_stretch(known: list[tuple[str, list[str]]]) -> Column:
+    """The stretch of a window that repeats most of one of the family's notices: ``share`` of its word pairs, ``first`` and ``last`` line.
+
+    A stretch is a quarter longer than the notice, for the marks that some comments have at each line's start.
+    """
+    held = F.array(*[F.struct(F.lit(f).alias("family"), F.array(*map(F.lit, ps)).alias("pairs")) for f, ps in known])
+    found, lines = F.col("pairs"), F.col("lines")
+
+    def best(notice: Column) -> Column:
+        pairs = notice["pairs"]
+        long = F.ceil(F.size(pairs) * 1.25).cast("int")
+        top = F.array_max(F.transform(F.sequence(F.lit(1), F.size(found)), lambda s: F.struct(
+            (F.size(F.array_intersect(F.slice(found, s, long), pairs)) / F.size(pairs)).alias("share"), s.alias("start"))))
+        # arrays of one element, so that each step is computed once
+        places = F.transform(F.array(top), lambda t: F.struct(t["share"].alias("share"), F.filter(
+            F.sequence(t["start"], F.least(F.size(found), t["start"] + long - 1)), lambda p: F.array_contains(pairs, F.get(found, p - 1))).alias("at")))
+        return F.get(F.transform(places, lambda t: F.struct(
+            t["share"].alias("share"), F.get(lines, F.array_min(t["at"]) - 1).alias("first"), F.get(lines, F.array_max(t["at"])).alias("last"))), F.lit(0))
+
+    return F.array_max(F.transform(F.filter(held, lambda n: n["family"] == F.col("family")), best))
+
+
 def reference_notices(docs: DataFrame) -> DataFrame:
     rows = [(f, n) for f, ns in NOTICES.items() for n in ns]
     return docs.sparkSession.createDataFrame(rows, "family string, line string").withColumn("words", words_of(F.col("line")))
@@ -134,25 +202,36 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
 
 def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text",
                   min_closeness: float = 0.6) -> DataFrame:
-    """One row for each paragraph that the model takes for a licence notice.
+    """One row for each paragraph, that is line, that the model takes for a licence notice or a part of one.
 
     ``family`` is the most likely family, ``probability`` that of any family, and
     ``closeness`` the share of the family's nearest notice that the paragraph repeats.
+    A notice wrapped over several lines gives a row for each of them, with the values of the whole.
     Below ``min_closeness`` the family is ``unknown``. Paragraphs without any of the notices'
     telling words can't reach it and are left out before the model runs. Null and empty texts have no
     paragraphs; repeated rows give repeated findings.
     """
     notices = reference_notices(docs)
-    candidates = paragraphs_of(docs, id_col, text_col, telling_words(notices, min_closeness))
-    scored = model.classifier.transform(with_features(candidates))
+    reach = max(len(r["words"]) for r in notices.collect())  # a constant table
+    near, known = closeness(F.col("words"), notices, model.families), notice_pairs(notices)
+    candidates = lines_and_windows(docs, id_col, text_col, telling_words(notices, min_closeness), reach)
+    candidates = candidates.where(F.col("lines").isNull() | runs_on(known, min_closeness))
+    scored = model.classifier.transform(with_features(candidates.withColumnRenamed("pairs", "held")).withColumnRenamed("held", "pairs"))
     by_family = F.slice(vector_to_array("probability"), 2, len(model.families))
-    likely = scored.select("doc_id", "paragraph", "words", by_family.alias("by_family"),
+    likely = scored.select("doc_id", "row", "paragraph", "words", "lines", "pairs", by_family.alias("by_family"),
                            (1 - vector_to_array("probability")[0]).alias("probability"))
     likely = likely.where(F.col("probability") > model.cutoff).withColumn(
         "family", F.element_at(F.array(*map(F.lit, model.families)),
                                F.array_position("by_family", F.array_max("by_family")).cast("int")))
-    near = closeness(F.col("words"), notices, model.families)
     share = F.coalesce(*[F.when(F.col("family") == f, c) for f, c in near.items()])
-    return likely.withColumn("closeness", share).select(
-        "doc_id", "paragraph", F.when(F.col("closeness") >= min_closeness, F.col("family")).otherwise("unknown").alias("family"),
-        "probability", "closeness")
+    alone = F.struct(share.alias("share"), F.col("paragraph").alias("first"), F.col("paragraph").alias("last"))
+    # exploding one element keeps the stretch from being computed again for each of its fields
+    placed = likely.select("doc_id", "row", "paragraph", "lines", "probability", "family", F.explode(F.array(
+        F.when(F.col("lines").isNull(), alone).otherwise(nearest_stretch(known)))).alias("at"))
+    placed = placed.where(F.col("lines").isNull() | ((F.col("at.share") >= min_closeness) & (F.col("at.first") < F.col("at.last"))))
+    found = placed.select("doc_id", "row", F.explode(F.sequence("at.first", "at.last")).alias("paragraph"),
+                          F.struct(F.col("at.share").alias("closeness"), "probability", "family").alias("found"))
+    # a line can be found alone and in the windows of several lines
+    return found.groupBy("row", "doc_id", "paragraph").agg(F.max("found").alias("found")).select(
+        "doc_id", "paragraph", F.when(F.col("found.closeness") >= min_closeness, F.col("found.family")).otherwise("unknown").alias("family"),
+        "found.probability", "found.closeness")

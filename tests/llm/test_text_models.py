@@ -84,6 +84,19 @@ def test_licence_notices_are_found_in_long_paragraphs(spark):
     assert {r.doc_id: (r.family, r.paragraph) for r in found} == {i: (f, 1) for i, (f, _) in notice.items()}
 
 
+def test_licence_notices_are_found_over_line_breaks(spark):
+    rng = random.Random(3)
+    header = ["# This program is free software: you can redistribute it and/or modify", "# it under the terms of the GNU General Public License as published", "# by others."]
+    narrow = ["Licensed", "under the", "Apache License,", "Version 2.0"]
+    parted = ["you can redistribute it and/or modify", "", "it under the terms of the GNU General Public License"]
+    notice = {3: header, 50: narrow, 70: parted}
+    rows = [(i, "\n".join([sentence(rng), *notice.get(i, [sentence(rng)]), sentence(rng)])) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.find_licences(docs, licences.train(docs)).where("family != 'unknown'").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(3, 1, "gpl"), (3, 2, "gpl"), *[(50, i, "apache") for i in range(1, 5)]]
+    assert all(r.closeness == 1 for r in found)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>no</title><style>p{{}}</style><script>var a="</p>";</script></head><body class="has-sidebar">
 <nav><ul><li>Menu</ul></nav><div id="top">Site name</div><div class="{0}"><h2>Title {1}</h2><p>Body {1} &lt;x&gt; &amp
  one<br>two<!-- no --><p>three {2}<div class="comments"><p>nice!</div><form>Name</form></div><div>Imprint</div><footer>end</footer></body>"""
