@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import benchmark_overlap as overlap
-from shoplens.llm import credentials, host_quality, licences, mixing, ngram_join, page_text, sharding, token_store, toxicity
+from shoplens.llm import credentials, host_quality, licences, merkle, mixing, ngram_join, page_text, sharding, token_store, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -86,3 +86,21 @@ def credential_findings(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle leaf, roots and proof for every document, and whether the proof holds after a mock change.
+
+    The change sets the text's letters A-Z in lower case in about a third of the documents, so a
+    reader sees that changed documents, and no others, are found out.
+    """
+    docs = table(spark, root, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changes = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(*fields, F.col("text")).alias("leaf"),
+                         F.when(changes, merkle.row_digest(*fields, F.translate("text", upper, upper.lower()))).alias("changed"))
+    folded = merkle.fold(F.coalesce("row.changed", "row.leaf"), F.col("path"))
+    return merkle.prove(leaves, "leaf", "lang", ["doc_id"]).withColumn("folded_root", folded).select(
+        "row.doc_id", "row.leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
