@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import benchmark_overlap as overlap
-from shoplens.llm import credentials, host_quality, licences, merkle, mixing, ngram_join, page_text, sharding, token_store, toxicity
+from shoplens.llm import credentials, host_quality, licences, merkle, mixing, ngram_join, page_text, sharding, token_store, toxicity, vector_codes
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -104,3 +104,12 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     return merkle.prove(leaves, "leaf", "lang", ["doc_id"]).withColumn("folded_root", folded).select(
         "row.doc_id", "row.leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with the error the code makes, also in sum over its label."""
+    coded, codebooks = vector_codes.compress_vectors(table(spark, root, "embeddings"))
+    numbers = ",".join(map(str, codebooks.entries.reshape(-1).tolist()))
+    by_label = coded.groupBy(F.col("row.label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("row.label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.sha2(F.lit(numbers).cast("binary"), 256).alias("codebooks_sha256"))
