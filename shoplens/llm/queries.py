@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import benchmark_overlap as overlap
-from shoplens.llm import credentials, host_quality, licences, merkle, mixing, ngram_join, page_text, sharding, token_store, toxicity, vector_codes
+from shoplens.llm import credentials, host_quality, licences, merkle, mixing, ngram_join, ngram_scores, page_text, sharding, token_store, toxicity, vector_codes
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -113,3 +113,18 @@ def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
     by_label = coded.groupBy(F.col("row.label").alias("of")).agg(F.sum("error").alias("label_error"))
     return coded.join(by_label, F.col("row.label").eqNullSafe(F.col("of"))).select(
         F.col("id").alias("vec_id"), "code", "error", "label_error", F.sha2(F.lit(numbers).cast("binary"), 256).alias("codebooks_sha256"))
+
+
+def held_out_of(key: str) -> Column:
+    """True for about every fifth id; a null id is never held out."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 1, F.lit(False))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is by a model of word pairs and by word counts, learned from four documents in five."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = ngram_scores.learn(docs.where(~held_out_of("doc_id")))
+    scored = ngram_scores.score_texts(docs, model).select("row.doc_id", "row.text", "n_tokens", "score")
+    return ngram_scores.add_word_scores(scored, model).select(
+        "row.doc_id", held_out_of("row.doc_id").alias("held_out"), "row.n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("word_score").alias("base_score"), "row.score")
