@@ -124,7 +124,7 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
 
 def count_at(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that a level stands for; 0 for level 0."""
-    return np.where(levels > 0, (np.exp2(levels) * 1.5 - 1) / 2, 0.0)
+    return np.where(levels > 0, (np.exp2(levels.astype(np.float64)) * 1.5 - 1) / 2, 0.0)
 
 
 def make_part(counted: pa.Table) -> pa.Table:
@@ -241,7 +241,7 @@ def log_probabilities(levels: np.ndarray, first: np.ndarray, tokens_seen: int, v
     return np.log10(np.minimum(p, 1.0))
 
 
-def score_texts(docs: DataFrame, model: Model, text_col: str = "text", weight: float = 5.0, most_bytes: int = 256 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, text_col: str = "text", weight: float = 50.0, most_bytes: int = 256 << 20) -> DataFrame:
     """``row`` (all columns of ``docs``), ``n_tokens`` and ``score``, the log10 probability of the text.
 
     ``most_bytes`` of the filter are broadcast at once. Every row is scored, repeated ones too. If the

@@ -77,6 +77,7 @@ def test_pairs_predict_held_out_texts_better_than_words(spark, docs):
 def test_probabilities_of_all_next_words_add_up_to_one():
     words, pairs = [6, 4, 5, 3], [3, 2, 2, 1]  # levels of the four possible words, and of each after a word of level 4
     assert ns.count_at(np.array(pairs)).sum() == ns.count_at(np.array([4]))[0]
+    assert ns.count_at(np.array([40], np.uint8))[0] > 2 ** 39  # levels are stored as bytes
     levels = np.array([x for w, p in zip(words, pairs) for x in ([4, 0], [w, p])])
     logs = ns.log_probabilities(levels, np.arange(0, 8, 2), int(ns.count_at(np.array(words)).sum()), 3, 10.0, 5.0)
     assert (10 ** logs[1::2]).sum() == pytest.approx(1)
