@@ -14,6 +14,7 @@ they are read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def path_digest(path: Column) -> Column:
 
 
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
-    """``nodes`` (tree, at, n, digest) with their siblings' digests, joined up: those ``before`` and those ``after`` them."""
+    """``nodes`` (tree, at, n, digest and more) with their siblings' digests, joined up: those ``before`` and those ``after`` them."""
     first = F.col("from") - F.col("from") % fanout
     told = nodes.select("tree", "n", F.col("at").alias("from"), "digest", F.explode(F.sequence(F.lit(1), F.lit(fanout - 1))).alias("shift")) \
         .select("tree", "n", (first + (F.col("from") + F.col("shift")) % fanout).alias("at"), "from", "digest").where("at < n")
@@ -59,32 +60,41 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
         return F.coalesce(F.array_join(F.transform(F.filter("siblings", wanted), lambda s: s["digest"]), ""), F.lit(""))
 
     return nodes.join(heard, ["tree", "at"], "left").select(
-        "tree", "at", "n", "digest", side(lambda s: s["from"] < F.col("at")).alias("before"), side(lambda s: s["from"] > F.col("at")).alias("after"))
+        *nodes.columns, side(lambda s: s["from"] < F.col("at")).alias("before"), side(lambda s: s["from"] > F.col("at")).alias("after"))
 
 
-def grow(leaves: DataFrame, fanout: int) -> DataFrame:
-    """``tree``, ``at``, ``root`` and ``path`` of every leaf (``tree``, ``at`` from 0, ``n`` leaves in the tree, ``digest``)."""
+def climb(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
+    """The levels of all trees, and their tops: ``tree``, ``height`` and ``digest``.
+
+    ``leaves`` has ``tree``, ``at`` from 0, ``n`` (leaves in the tree), ``digest`` and any further columns.
+    """
     if fanout < 2:
         raise ValueError("a run needs at least two nodes")
     most = leaves.agg(F.max("n")).first()[0] or 0
     levels, tops, nodes = [], [], leaves
     while True:
-        tops.append(nodes.where("n = 1").select("tree", "at", F.col("digest").alias("root"), F.array().cast(PATH).alias("path")))
+        tops.append(nodes.where("n = 1").select("tree", F.lit(len(levels)).alias("height"), "digest"))
         if most <= 1:
-            break
+            return levels, stored(reduce(DataFrame.union, tops), "merkle_tops")
         level = stored(_with_siblings(nodes.where("n > 1"), fanout), "merkle_level")
         levels.append(level)
         nodes = level.where(F.col("at") % fanout == 0).select(
             "tree", F.floor(F.col("at") / fanout).alias("at"), F.ceil(F.col("n") / fanout).alias("n"), digest("digest", "after").alias("digest"))
         most = -(-most // fanout)
-    above = tops.pop()
-    while levels:
-        up = above.withColumnRenamed("at", "up")
-        here = F.array(F.struct("before", "after")).cast(PATH)
-        below = levels.pop().withColumn("up", F.floor(F.col("at") / fanout)).join(up, ["tree", "up"]).select(
-            "tree", "at", "root", F.concat(here, "path").alias("path"))
-        above = below.union(tops.pop())
-    return above
+
+
+def descend(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
+    """``leaves`` with what ``tops`` says of their tree, the siblings on the way up put before its ``path``."""
+    told = [c for c in tops.columns if c not in ("tree", "height", "path")]
+    above = tops.where(F.col("height") == len(levels)).select("tree", F.lit(0).cast("long").alias("at"), *told, "path")
+    for height in reversed(range(len(levels))):
+        own = [c for c in levels[height].columns if c not in ("tree", "at", "before", "after")] if height == 0 else []
+        path = F.concat(F.array(F.struct("before", "after")).cast(PATH), "path").alias("path")
+        below = levels[height].withColumn("up", F.floor(F.col("at") / fanout)).join(above.withColumnRenamed("at", "up"), ["tree", "up"])
+        ended = tops.where(F.col("height") == height)
+        ended = leaves.where("n = 1").join(ended, "tree") if height == 0 else ended.withColumn("at", F.lit(0).cast("long"))
+        above = below.select("tree", "at", *own, *told, path).union(ended.select("tree", "at", *own, *told, "path"))
+    return above if levels else leaves.join(above.drop("at"), "tree")
 
 
 def prove(rows: DataFrame, digest_col: str, by: str, order: Sequence[str], fanout: int = 8) -> DataFrame:
@@ -105,12 +115,14 @@ def prove(rows: DataFrame, digest_col: str, by: str, order: Sequence[str], fanou
     # a tree is known by the position of its first row, which also puts the trees in order
     trees = stored(at.groupBy("key").agg(F.min("position").alias("tree"), F.count(F.lit(1)).alias("n")), "merkle_trees")
     found = at.join(trees.withColumnRenamed("key", "of"), F.col("key").eqNullSafe(F.col("of")))
-    placed = stored(found.select("row", "tree", (F.col("position") - F.col("tree")).alias("at"), "n"), "merkle_leaves")
-    proven = grow(placed.select("tree", "at", "n", F.col(f"row.`{digest_col}`").alias("digest")), fanout)
-
-    tops = proven.where("at = 0").select("tree", F.col("root").alias("digest"))
-    ordered = stored(global_positions(tops, [F.col("tree").asc()], "at"), "merkle_subroots")
-    over = grow(ordered.select(F.lit(0).cast("long").alias("tree"), "at", F.lit(ordered.count()).cast("long").alias("n"), "digest"), fanout)
-    whole = ordered.select("tree", "at").join(over.select("at", F.col("root").alias("whole"), F.col("path").alias("rest")), "at").drop("at")
-    return (placed.join(proven, ["tree", "at"]).join(whole, "tree")
-            .select("row", F.col("root").alias("subroot"), F.col("whole").alias("root"), F.concat("path", "rest").alias("path")))
+    leaves = stored(found.select("row", "tree", (F.col("position") - F.col("tree")).alias("at"), "n", F.col(f"row.`{digest_col}`").alias("digest")), "merkle_leaves")
+    levels, tops = climb(leaves, fanout)
+
+    # the tops are the leaves of one more tree, and its paths are the ends of theirs
+    order_of_tops = global_positions(tops, [F.col("tree").asc()], "at")
+    subroots = stored(order_of_tops.select(F.lit(0).cast("long").alias("tree"), "at", F.lit(tops.count()).cast("long").alias("n"), "digest",
+                                           F.struct("tree", "height").alias("top")), "merkle_subroots")
+    over, last = climb(subroots, fanout)
+    whole = descend(subroots, over, last.select("tree", "height", F.col("digest").alias("root"), F.array().cast(PATH).alias("path")), fanout)
+    ends = stored(whole.select("top.tree", "top.height", F.col("digest").alias("subroot"), "root", "path"), "merkle_paths")
+    return descend(leaves, levels, ends, fanout).select("row", "subroot", "root", "path")

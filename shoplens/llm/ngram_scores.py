@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import stored
-from shoplens.llm.ngram_join import hashed_words, pieces, scramble
+from shoplens.llm.ngram_join import hashed_words, pieces, powers, scramble
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
-PROBES, BITS_PER_LEVEL = 5, 7.3  # a false positive in 2 ** PROBES
-TEXT_PER_PART = 16 << 20
-_FLUSH = 6_000_000
+PROBES, BITS_PER_LEVEL = 5, 8.0  # about one false positive in thirty
+TEXT_PER_PART = 8 << 20
+_FLUSH = 2_000_000
+_TURN = powers(0x9E3779B97F4A7C15, 66)
 COUNTED = "width int, part int, grams binary, counts binary"
 PART = "width int, part int, entries long, total long, bits binary, words array<long>, counts array<long>"
 
@@ -56,6 +57,12 @@ class Model:
 
 # ------------------------------------------------------------ tokens
 
+def _some(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in small lists, so that few of them are Python objects at a time."""
+    for i in range(0, len(texts), 250):
+        yield from pieces(texts.slice(i, 250).to_pylist())
+
+
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens, and how many each text has; every text has its end mark."""
     lowered = [(t or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for t in texts]
@@ -97,7 +104,7 @@ def count_texts(texts: DataFrame, width: int, n_parts: int) -> DataFrame:
         held: list[list[np.ndarray]] = [[] for _ in range(width)]
         size = 0
         for batch in batches:
-            for some in pieces(batch.column(0).to_pylist()):
+            for some in _some(batch.column(0)):
                 for kept, grams in zip(held, ngrams(*tokens(some), width)):
                     kept.append(grams)
                 size += len(grams)
@@ -112,10 +119,17 @@ def count_texts(texts: DataFrame, width: int, n_parts: int) -> DataFrame:
 
 # ------------------------------------------------------------ filter
 
-def _places(grams: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
-    """The bit that stands for a gram at a level, for one of the probes."""
-    step = scramble(grams) | np.uint64(1)
-    return (grams + np.uint64(level * PROBES + probe) * step) % size
+def _places(grams: np.ndarray, level: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    """The word of the filter, out of ``size``, in which a gram has its bits at a level."""
+    return (((grams * _TURN[level]) >> np.uint64(32)) * size) >> np.uint64(32)
+
+
+def _marks(grams: np.ndarray) -> np.ndarray:
+    """The bits that a gram has in such a word."""
+    mixed, marks = scramble(grams), np.zeros(len(grams), np.uint64)
+    for probe in range(PROBES):
+        marks |= np.uint64(1) << ((mixed >> np.uint64(6 * probe)) & np.uint64(63))
+    return marks
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
@@ -135,23 +149,22 @@ def make_part(counted: pa.Table) -> pa.Table:
     start = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[0]]))
     grams, counts = grams[order][start], np.add.reduceat(number[order].astype(np.int64), start)
     levels = levels_of(counts)
-    size = np.uint64(8 * int(np.ceil(levels.sum() * BITS_PER_LEVEL / 8)))
-    bits = np.zeros(int(size), bool)
+    bits = np.zeros(int(np.ceil(levels.sum() * BITS_PER_LEVEL / 64)), np.uint64)
+    marks = _marks(grams)
     for level in range(1, int(levels.max()) + 1):
-        here = grams[levels >= level]
-        for probe in range(PROBES):
-            bits[_places(here, level, probe, size)] = True
+        here = levels >= level
+        np.bitwise_or.at(bits, _places(grams[here], level, np.uint64(len(bits))), marks[here])
     width = counted["width"][0].as_py()
     listed = lambda x: pa.array([x.view(np.int64) if width == 1 else None], pa.list_(pa.int64()))
     return pa.table({
         "width": counted["width"][:1], "part": counted["part"][:1], "entries": pa.array([len(grams)], pa.int64()),
-        "total": pa.array([int(counts.sum())], pa.int64()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()),
+        "total": pa.array([int(counts.sum())], pa.int64()), "bits": pa.array([bits.tobytes()], pa.binary()),
         "words": listed(grams), "counts": listed(counts)})
 
 
 @dataclass(frozen=True)
 class Filter:
-    """Some pieces of the filter in one array; ``start`` and ``size`` (in bits) by width and part, size 0 if absent."""
+    """Some pieces of the filter in one array; ``start`` and ``size`` by width and part, in words of 64 bits, size 0 if absent."""
 
     bits: np.ndarray
     start: np.ndarray
@@ -159,18 +172,23 @@ class Filter:
 
     def levels(self, grams: np.ndarray, width: int) -> np.ndarray:
         """The highest level, from 1 up, at which each gram is still found; 0 where it isn't held here."""
-        different = np.unique(grams)
-        part = part_of(different, self.size.shape[1])
-        start, size = self.start[width - 1, part], self.size[width - 1, part]
-        found, level = np.zeros(len(different), np.uint8), 0
-        left = np.flatnonzero(size)
-        while len(left) and level < 255:
-            level += 1
-            for probe in range(PROBES):
-                at = start[left] + _places(different[left], level, probe, size[left])
-                left = left[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        if width == 1:  # the same words come again and again
+            different = np.unique(grams)
+            return self._probe(different, width)[np.searchsorted(different, grams)]
+        return self._probe(grams, width)
+
+    def _probe(self, grams: np.ndarray, width: int) -> np.ndarray:
+        part = part_of(grams, self.size.shape[1])
+        start, size, marks = self.start[width - 1, part], self.size[width - 1, part], _marks(grams)
+        found, left = np.zeros(len(grams), np.uint8), np.flatnonzero(size)
+        grams, start, size, marks = (x[left] for x in (grams, start, size, marks))
+        for level in range(1, len(_TURN)):
+            hit = self.bits[start + _places(grams, level, size)] & marks == marks
+            grams, start, size, marks, left = (x[hit] for x in (grams, start, size, marks, left))
+            if not len(left):
+                break
             found[left] = level
-        return found[np.searchsorted(different, grams)]
+        return found
 
 
 def learn(docs: DataFrame, text_col: str = "text", width: int = 2) -> Model:
@@ -195,10 +213,10 @@ def _turns(model: Model, most_bytes: int) -> Iterator[Filter]:
             first, last = (F.lit(r["width"] * model.n_parts + r["part"]) for r in (turn[0], turn[-1]))
             rows = model.parts.where((F.col("width") * model.n_parts + F.col("part")).between(first, last)).select("width", "part", "bits").toArrow()
             start, size = np.zeros((2, model.width, model.n_parts), np.uint64)
-            length = np.array([len(b) for b in rows["bits"].to_pylist()], np.uint64) * np.uint64(8)
+            length = np.array([len(b) for b in rows["bits"].to_pylist()], np.uint64) // np.uint64(8)
             at = (rows["width"].to_numpy() - 1, rows["part"].to_numpy())
             size[at], start[at] = length, np.cumsum(length) - length
-            yield Filter(np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8), start, size)
+            yield Filter(np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64), start, size)
             turn, held = [], 0
 
 
@@ -214,7 +232,7 @@ def _add_levels(rows: DataFrame, turn: Filter, width: int) -> DataFrame:
 
     def find(texts: pa.Array, so_far: pa.Array) -> pa.Array:
         known, done, out = so_far.to_pylist(), 0, []
-        for some in pieces(texts.to_pylist()):
+        for some in _some(texts):
             words, counts = tokens(some)
             levels = np.column_stack([shared.value.levels(g, n + 1) for n, g in enumerate(ngrams(words, counts, width))])
             before = b"".join(x or b"" for x in known[done:done + len(some)])
@@ -303,7 +321,7 @@ def add_word_scores(rows: DataFrame, model: Model, text_col: str = "text", most_
     def look_up(texts: pa.Array) -> pa.Array:
         words, counts = shared.value
         out = [pa.array([], kind)]
-        for some in pieces(texts.to_pylist()):
+        for some in _some(texts):
             seen, sizes = tokens(some)
             first = np.cumsum(sizes) - sizes
             at = np.searchsorted(words, seen)

@@ -57,7 +57,7 @@ def test_filter_keeps_every_count_within_its_level(spark):
     one = spark.createDataFrame([row(grams, counts), row(grams[:5_000], counts[:5_000])], ns.COUNTED).toArrow()
     made = ns.make_part(one)
     counts[:5_000] *= 2  # the first ones come in two halves
-    held = ns.Filter(np.frombuffer(made["bits"][0].as_py(), np.uint8), np.zeros((2, 1), np.uint64), np.array([[0], [8 * len(made["bits"][0].as_py())]], np.uint64))
+    held = ns.Filter(bits := np.frombuffer(made["bits"][0].as_py(), np.uint64), np.zeros((2, 1), np.uint64), np.array([[0], [len(bits)]], np.uint64))
     found = held.levels(grams, 2)
     assert (found >= ns.levels_of(counts)).all() and (found == ns.levels_of(counts)).mean() > 0.94
     assert (held.levels(rng.integers(0, 1 << 63, 20_000).astype(np.uint64), 2) > 0).mean() < 0.05
