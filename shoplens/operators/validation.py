@@ -9,6 +9,7 @@ that errors is reported as failed instead of aborting the others.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,22 @@ def castable_violations(df: DataFrame, col: str, type_name: str, check_id: str |
     return df.agg(count_if(bad).alias(check_id or f"{col}_not_{type_name}"))
 
 
+def raw_value_checks(orders: DataFrame, products: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Rows that break basic rules, per rule: ``check_name``, ``n_rows`` and ``n_bad``.
+
+    ``order_date`` may be text; null and text that names no day of the calendar are bad.
+    """
+    day = F.col("order_date").cast("string")
+    rules = {
+        "order_date_not_a_date": (orders, ~F.coalesce(day.rlike(r"^\d{4}-\d{2}-\d{2}$") & day.try_cast("date").isNotNull(), F.lit(False))),
+        "cogs_not_below_price": (products, F.col("cogs") >= F.col("price")),
+        "bounce_rate_out_of_range": (traffic, ~F.col("bounce_rate").between(0, 1)),
+    }
+    counts = [df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(bad).alias("n_bad"))
+              .select(F.lit(name).alias("check_name"), "n_rows", "n_bad") for name, (df, bad) in rules.items()]
+    return reduce(DataFrame.union, counts)
+
+
 CHECK_ORDER = ["I.1a", "I.1b", "I.2a", "I.2b", "I.3a", "I.3b", "II.1a", "II.1b", "II.2a", "II.2b", "II.2c",
                "III.1a", "III.1b", "III.2", "III.3", "IV.1", "IV.2", "IV.3"]
 

@@ -12,8 +12,10 @@ from shoplens.operators import operations as op
 from shoplens.operators import products as pr
 from shoplens.operators import profiling as pf
 from shoplens.operators import questions as qs
+from shoplens.operators import temporal as tm
 from shoplens.operators import timeseries as ts
 from shoplens.functions.columns import gross
+from shoplens.operators import cubes
 from shoplens.operators.base import TRAIN_END, daily_base, delivered_lines, distinct_lines, distinct_orders, ledger
 from shoplens.sources import RAW_TABLES, Catalog
 
@@ -559,3 +561,23 @@ def daily_ledger_margins(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.operators import marts as mt
 
     return mt.enrich_sales(_ledger(Catalog(spark, root)).select("date", "revenue", "cogs"))
+
+
+# ------------------------------------------------- lines over time, cubes
+
+def line_stock_at_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line with its product's latest known stock on the day of the order."""
+    cat = Catalog(spark, root)
+    return tm.line_stock(cat["order_lines"], cat["shop_orders"], cat["inventory"])
+
+
+def line_open_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Every campaign that an order line could have used on its day, and whether it did."""
+    cat = Catalog(spark, root)
+    return tm.open_campaigns(cat["order_lines"], cat["shop_orders"], cat["products"], cat["promotions"])
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue, orders and buyers by region, category and channel, at every level."""
+    cat = Catalog(spark, root)
+    return cubes.revenue_cube(cat["order_lines"], cat["shop_orders"], cat["products"], cat["customers"], cat["zip_areas"])
