@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators import demand
 from shoplens.operators import forecasting as fc
 from shoplens.operators import sketches
 from shoplens.operators.base import delivered_lines
@@ -53,6 +54,23 @@ def forecast_holdout_report(spark: SparkSession, root: str) -> DataFrame:
     return fc.evaluate_holdout(labels, HOLDOUT_CUT)
 
 
+def forecast_product_demand(spark: SparkSession, root: str, start: _dt.date = _dt.date(2023, 1, 1), months: int = 18) -> DataFrame:
+    """Forecast monthly units of every product from ``start``, for stock planning, and write the forecast.
+
+    The last year before ``start`` is held out first: the error of a forecast from the history before
+    it, and of each product's units a year earlier, are written beside the forecast and logged.
+    """
+    cat = Catalog(spark, root)
+    out = new_run_dir(spark, "demand")
+    write_parquet(demand.monthly_units(cat["order_lines"], cat["shop_orders"], start), f"{out}/history.parquet")
+    units, held_out = read_back(spark, f"{out}/history.parquet"), start.replace(year=start.year - 1)
+    tried = demand.demand_forecast(units.where(F.col("month") < F.lit(held_out)), cat["products"], held_out, 12)
+    write_parquet(demand.forecast_errors(tried, units), f"{out}/holdout.parquet", single_file=True)
+    log.info("demand holdout: %s", read_back(spark, f"{out}/holdout.parquet").first().asDict())
+    write_parquet(demand.demand_forecast(units, cat["products"], start, months), f"{out}/forecast.parquet")
+    return read_back(spark, f"{out}/forecast.parquet")
+
+
 def stl_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Robust STL (period 12) of monthly delivered revenue, one fit per product category."""
     cat = Catalog(spark, root)

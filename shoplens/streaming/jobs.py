@@ -1,25 +1,27 @@
 """Structured Streaming jobs over landing folders of raw rows.
 
-Rows land as Parquet files in a landing folder, in any order and in files of any size.
-Each job reads the folder as a stream and merges every micro-batch into keyed tables
-(``store.BucketTable``) under its work folder. Exact copies share their key and so count
-once, however far apart they land; a row is never dropped for being late. What the job
-maintains is then rebuilt for the buckets that changed.
-
-A job resumes from its checkpoint after a stop. A micro-batch that runs again after a failure
-merges the same keys again, which changes nothing.
+Rows land as Parquet files in a landing folder, in any order and in files of any size. Exact copies
+count once however far apart they land, and no row is dropped for being late: the
+streams remember every key they have seen in Spark's state store, without a watermark. Use a state
+store that keeps its keys on disk (``shoplens.session`` names one).
+
+Each micro-batch writes what it adds into a folder of its own, named by the batch's number. A batch
+that runs again after a failure writes the same folder again, so a stop at any point changes
+nothing. Results are sums, or latest rows, over these folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplens.functions.columns import count_if, gross
-from shoplens.operators.marts import STATUSES, transaction_master
+from shoplens.operators.marts import STATUSES, TRANSACTION_MASTER_COLUMNS, transaction_master
 from shoplens.sources.schemas import RAW_SCHEMAS
-from shoplens.streaming.store import BucketTable, refresh
 
 
 def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
@@ -28,52 +30,47 @@ def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: in
             .option("recursiveFileLookup", "true").parquet(path))
 
 
-def merge_landed(spark: SparkSession, landing: str, table: str, keys: list[str], into: BucketTable, checkpoint: str,
-                 files_per_batch: int = 1_000) -> None:
-    """Merge all rows that landed since the last run into the keyed table."""
-    query = (read_landing(spark, landing, table, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda batch, _: into.merge(batch, keys, "loaded_at")).trigger(availableNow=True).start())
-    query.awaitTermination()
-
+def run_stream(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], out: str, checkpoint: str, mode: str = "append") -> None:
+    """Take in all that landed since the last run; ``summarise`` makes of each batch what is kept of it in ``out``."""
+    def keep(batch: DataFrame, number: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{out}/batch={number}")
 
-def _orders(spark: SparkSession, work_dir: str, by: str) -> BucketTable:
-    return BucketTable(spark, f"{work_dir}/orders", RAW_SCHEMAS["shop_orders"], by)
+    stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(keep).trigger(availableNow=True).start().awaitTermination()
 
 
-def _lines(spark: SparkSession, work_dir: str) -> BucketTable:
-    return BucketTable(spark, f"{work_dir}/lines", RAW_SCHEMAS["order_lines"], "order_id")
+def read_kept(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
+    """Everything that the batches kept; no rows before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(out)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 # ------------------------------------------------------------ daily counts
 
-def _counts(spark: SparkSession, work_dir: str) -> BucketTable:
-    names = ["n_orders", "n_customers", *[f"n_{s}" for s in STATUSES]]
-    schema = StructType().add("order_date", "date").add("part", "long")
-    for n in names:
-        schema.add(n, "long")
-    return BucketTable(spark, f"{work_dir}/counts", schema, "part")
+ORDER_COUNTS = "order_date date, n_orders long, " + ", ".join(f"n_{s} long" for s in STATUSES)
 
 
 def daily_order_counts_stream(spark: SparkSession, orders_landing: str, work_dir: str, files_per_batch: int = 1_000) -> None:
     """Bring the counts up to date with everything landed so far.
 
-    Orders lie in buckets by customer, so each bucket's distinct customers of a day add up.
+    One stream passes each order once, another each customer once a day, so what the batches count adds up.
     """
-    orders, counts = _orders(spark, work_dir, "customer_id"), _counts(spark, work_dir)
-    merge_landed(spark, orders_landing, "shop_orders", ["order_id"], orders, f"{work_dir}/checkpoint", files_per_batch)
-
-    def build(buckets: list[int]) -> DataFrame:
-        # any customer of a bucket stands for it, so its counts fall into the same bucket
-        return orders.read(buckets).groupBy("order_date", orders.bucket().alias("bucket")).agg(
-            F.min("customer_id").alias("part"), F.count(F.lit(1)).alias("n_orders"), F.countDistinct("customer_id").alias("n_customers"),
-            *[count_if(F.col("order_status") == s).alias(f"n_{s}") for s in STATUSES])
-
-    refresh(counts, [orders], build)
+    landed = read_landing(spark, orders_landing, "shop_orders", files_per_batch)
+    run_stream(landed.dropDuplicates(["order_id"]), lambda new: new.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("n_orders"), *[count_if(F.col("order_status") == s).alias(f"n_{s}") for s in STATUSES]),
+        f"{work_dir}/orders", f"{work_dir}/checkpoint-orders")
+    run_stream(landed.select("order_date", "customer_id").dropDuplicates(), lambda new: new.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("n_customers")), f"{work_dir}/customers", f"{work_dir}/checkpoint-customers")
 
 
 def daily_order_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    orders = read_kept(spark, f"{work_dir}/orders", ORDER_COUNTS)
+    customers = read_kept(spark, f"{work_dir}/customers", "order_date date, n_customers long")
     names = ["n_orders", "n_customers", *[f"n_{s}" for s in STATUSES]]
-    return _counts(spark, work_dir).read().groupBy("order_date").agg(*[F.sum(n).cast("long").alias(n) for n in names])
+    return orders.unionByName(customers, allowMissingColumns=True).groupBy("order_date").agg(*[F.sum(n).cast("long").alias(n) for n in names])
 
 
 def stream_daily_order_counts(spark: SparkSession, orders_landing: str, work_dir: str) -> DataFrame:
@@ -83,21 +80,23 @@ def stream_daily_order_counts(spark: SparkSession, orders_landing: str, work_dir
 
 # ----------------------------------------------------------- ledger days
 
+LINE_SUMS = "order_id long, product_id long, n_lines long, units long, revenue double"
+
+
 def ledger_stream(spark: SparkSession, lines_landing: str, work_dir: str, files_per_batch: int = 1_000) -> None:
-    """Merge all order lines that landed since the last run."""
-    merge_landed(spark, lines_landing, "order_lines", ["order_id", "line_no"], _lines(spark, work_dir), f"{work_dir}/checkpoint", files_per_batch)
+    """Take in all order lines that landed since the last run, summed per order and product."""
+    new = read_landing(spark, lines_landing, "order_lines", files_per_batch).dropDuplicates(["order_id", "line_no"])
+    run_stream(new, lambda lines: lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"), F.sum(gross()).alias("revenue")), f"{work_dir}/lines", f"{work_dir}/checkpoint")
 
 
 def ledger_result(spark: SparkSession, orders: DataFrame, products: DataFrame, work_dir: str) -> DataFrame:
-    """Daily ledger of all merged lines, each on its order's date; orders and products are read as they are now."""
-    lines = _lines(spark, work_dir).read().join(products.select("product_id", "cogs"), "product_id", "left")
-    # one row per order before the orders join in
-    per_order = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"), F.sum(gross()).alias("revenue"),
-        F.coalesce(F.sum(F.col("quantity") * F.col("cogs")), F.lit(0.0)).alias("cogs"))
-    dated = per_order.join(orders.select("order_id", "order_date").distinct(), "order_id")
+    """Daily ledger of all lines so far, each on its order's date; orders and products are read as they are now."""
+    lines = read_kept(spark, f"{work_dir}/lines", LINE_SUMS).join(products.select("product_id", "cogs"), "product_id", "left")
+    dated = lines.join(orders.select("order_id", "order_date").distinct(), "order_id")
     return dated.groupBy("order_date").agg(
-        F.sum("n_lines").alias("n_lines"), F.sum("units").cast("long").alias("units"), F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"))
+        F.sum("n_lines").alias("n_lines"), F.sum("units").cast("long").alias("units"), F.sum("revenue").alias("revenue"),
+        F.coalesce(F.sum(F.col("units") * F.col("cogs")), F.lit(0.0)).alias("cogs"))
 
 
 def stream_ledger_days(spark: SparkSession, lines_landing: str, orders: DataFrame, products: DataFrame,
@@ -111,37 +110,41 @@ def stream_ledger_days(spark: SparkSession, lines_landing: str, orders: DataFram
 def transaction_master_stream(spark: SparkSession, lines_landing: str, orders_landing: str, customers: DataFrame,
                               zip_areas: DataFrame, products: DataFrame, payments: DataFrame, shipments: DataFrame,
                               promotions: DataFrame, work_dir: str, files_per_batch: int = 1_000) -> DataFrame:
-    """Bring the line-grain mart up to date with all lines and orders landed so far, and return it.
+    """Append the lines that are complete by now to the line-grain mart, and return the mart.
 
-    Lines and orders lie in the same buckets. A line waits in its bucket until its order is
-    there, however long that takes, and then enters the mart.
+    Lines and orders are joined as streams. Whichever comes first waits in the join's state until
+    the other is there, however long that takes; then the line enters the mart, once.
     """
-    lines, orders = _lines(spark, work_dir), _orders(spark, work_dir, "order_id")
-    merge_landed(spark, orders_landing, "shop_orders", ["order_id"], orders, f"{work_dir}/checkpoint-orders", files_per_batch)
-    merge_landed(spark, lines_landing, "order_lines", ["order_id", "line_no"], lines, f"{work_dir}/checkpoint-lines", files_per_batch)
+    packed = lambda landing, table, keys, name: read_landing(spark, landing, table, files_per_batch) \
+        .dropDuplicates(keys).select("order_id", F.struct(*RAW_SCHEMAS[table].names).alias(name))
+    both = packed(lines_landing, "order_lines", ["order_id", "line_no"], "line").join(packed(orders_landing, "shop_orders", ["order_id"], "order"), "order_id")
 
-    def build(buckets: list[int]) -> DataFrame:
-        known = orders.read(buckets)
-        ready = lines.read(buckets).join(known.select("order_id"), "order_id", "left_semi")
-        return transaction_master(ready, known, customers, zip_areas, products, payments, shipments, promotions)
+    def build(met: DataFrame) -> DataFrame:
+        return transaction_master(met.select("line.*"), met.select("order.*"), customers, zip_areas, products, payments, shipments, promotions)
 
-    no_rows = [spark.createDataFrame([], t.schema) for t in (lines, orders)]
-    schema = transaction_master(no_rows[0], no_rows[1], customers, zip_areas, products, payments, shipments, promotions).schema
-    mart = BucketTable(spark, f"{work_dir}/mart", schema, "order_id")
-    refresh(mart, [lines, orders], build)
-    return mart.read()
+    run_stream(both, build, f"{work_dir}/mart", f"{work_dir}/checkpoint")
+    no_rows = [spark.createDataFrame([], RAW_SCHEMAS[t]) for t in ("order_lines", "shop_orders")]
+    schema = transaction_master(*no_rows, customers, zip_areas, products, payments, shipments, promotions).schema
+    return read_kept(spark, f"{work_dir}/mart", schema).select(*TRANSACTION_MASTER_COLUMNS)
 
 
 # ------------------------------------------------------------ order upsert
 
+def _latest(orders: DataFrame) -> DataFrame:
+    """One row per order, the one loaded last."""
+    row = F.struct(*RAW_SCHEMAS["shop_orders"].names)
+    return orders.groupBy("order_id").agg(F.max_by(row, "loaded_at").alias("row"))
+
+
 def upsert_orders_stream(spark: SparkSession, orders_landing: str, work_dir: str, files_per_batch: int = 1_000) -> None:
-    """Merge every landed order into the keyed orders table."""
-    merge_landed(spark, orders_landing, "shop_orders", ["order_id"], _orders(spark, work_dir, "order_id"), f"{work_dir}/checkpoint", files_per_batch)
+    """Merge every landed order by key: the stream's state holds each order's latest row, and a batch keeps the rows it touched."""
+    landed = read_landing(spark, orders_landing, "shop_orders", files_per_batch)
+    run_stream(_latest(landed), lambda changed: changed.select("row.*"), f"{work_dir}/orders", f"{work_dir}/checkpoint", mode="update")
 
 
 def orders_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """The keyed orders table: one row per order_id, the one loaded last."""
-    return _orders(spark, work_dir, "order_id").read()
+    return _latest(read_kept(spark, f"{work_dir}/orders", RAW_SCHEMAS["shop_orders"])).select("row.*")
 
 
 def upsert_orders_by_key(spark: SparkSession, orders_landing: str, work_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Streams give the batch results however the rows land: many files, any order, stops and replays."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import marts
 from shoplens.operators.base import distinct_orders, ledger
 from shoplens.sources import Catalog, new_run_dir
+from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.streaming import jobs
-from shoplens.streaming.store import BucketTable
 
 from .conftest import assert_same_rows
 
@@ -66,9 +68,12 @@ def test_order_upserts(spark, landed):
 
 
 def test_later_rows_replace_earlier_ones(spark):
-    one = lambda *r: spark.createDataFrame(list(r), "id long, at int, value string")
-    table = BucketTable(spark, new_run_dir(spark, "test-store"), one((1, 1, "a")).schema, "id", buckets=3)
-    assert table.read().count() == 0
-    for batch in (one((1, 2, "b"), (2, 1, "x")), one((1, 1, "a"), (3, 1, None)), one((2, 5, "y")), one((2, 5, "y"))):
-        table.merge(batch, ["id"], "at")
-    assert sorted(map(tuple, table.read().collect())) == [(1, 2, "b"), (2, 5, "y"), (3, 1, None)]
+    work = new_run_dir(spark, "test-upserts")
+    assert jobs.orders_table(spark, work).count() == 0
+    order = lambda i, at, status: (i, dt.date(2021, 1, 1), 1, None, status, "card", "mobile", "direct", dt.datetime(2021, 1, at))
+    batches = [[order(1, 2, "b"), order(2, 1, "x")], [order(1, 1, "a"), order(3, 1, None)], [order(2, 5, "y")], [order(2, 5, "y")]]
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, RAW_SCHEMAS["shop_orders"]).write.parquet(f"{work}/landing/{i}")
+        jobs.upsert_orders_stream(spark, f"{work}/landing", work)
+    got = jobs.orders_table(spark, work).collect()
+    assert sorted((r.order_id, r.loaded_at.day, r.order_status) for r in got) == [(1, 2, "b"), (2, 5, "y"), (3, 1, None)]
