@@ -63,6 +63,60 @@ def build_transaction_master(spark: SparkSession, root: str) -> DataFrame:
     return m
 
 
+def _changed_years(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> list[int | None]:
+    """Order years whose lines differ between two states of the raw layer, ``new`` having all rows of ``old``.
+
+    Exact copies of known rows change nothing. A line without an order belongs to the year None.
+    """
+    keys = ["order_id", "line_no"]
+    known = old["shop_orders"].select("order_id").distinct()
+    years = new["shop_orders"].select("order_id", F.year("order_date").alias("order_year")).distinct()
+    fresh = new["order_lines"].select(*keys).distinct().join(old["order_lines"].select(*keys), keys, "left_anti")
+    # a line that waited for its order leaves one year and enters another
+    waited = old["order_lines"].select("order_id").join(known, "order_id", "left_anti").join(years, "order_id").distinct()
+    entered = fresh.join(years, "order_id", "left").select("order_year").union(waited.select("order_year"))
+    return [r[0] for r in entered.union(waited.select(F.lit(None).cast("int"))).distinct().collect()]  # one row per year
+
+
+def _lines_of_years(cat: Mapping[str, DataFrame], years: list[int | None]) -> dict[str, DataFrame]:
+    """The layer with only those order lines, and orders, that belong to ``years``."""
+    orders = cat["shop_orders"].where(F.year("order_date").isin([y for y in years if y is not None]))
+    lines = cat["order_lines"].join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    if None in years:
+        lines = lines.unionByName(cat["order_lines"].join(cat["shop_orders"].select("order_id"), "order_id", "left_anti"))
+    return dict(cat) | {"shop_orders": orders, "order_lines": lines}
+
+
+def refresh_transaction_mart(spark: SparkSession, root: str, since: str = "2022-02-01T00:00:00Z") -> DataFrame:
+    """Write the line-grain mart as of ``since``, take in what landed later, and report both states by order year.
+
+    Only years whose lines changed are written again, each in its place; the files of the others stay as they
+    are. Columns: order_year (null for lines whose order hasn't landed), n_rows_before, n_rows, revenue, rewritten.
+    """
+    new = dict(Catalog(spark, root))
+    then = {t: new[t].where(F.col("loaded_at") < F.lit(since).cast("timestamp")) for t in ("shop_orders", "order_lines")}
+    path = f"{new_run_dir(spark, 'marts')}/transaction_master.parquet"
+    write_parquet(_transaction_master(new | then), path, partition_by=["order_year"])
+    schema = read_back(spark, path).schema
+
+    def per_year() -> DataFrame:
+        return spark.read.schema(schema).parquet(path).groupBy("order_year").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("line_revenue").alias("revenue"))
+
+    before = spark.createDataFrame([(r["order_year"], r["n_rows"]) for r in per_year().collect()], "year int, n_rows_before long")
+    years = _changed_years(new | then, new)
+    if years:
+        part = _transaction_master(_lines_of_years(new, years))
+        if None in years:  # a year that ends up without rows isn't written below
+            part.where("order_year is null").drop("order_year").write.mode("overwrite").option("compression", "zstd") \
+                .parquet(f"{path}/order_year=__HIVE_DEFAULT_PARTITION__")
+        part.where("order_year is not null").hint("rebalance", "order_year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .option("compression", "zstd").partitionBy("order_year").parquet(path)
+    log.info("transaction_master: years written again: %s", years)
+    rewritten = F.coalesce(F.col("order_year").isin([y for y in years if y is not None]), F.lit(None in years))
+    return per_year().join(before, F.col("order_year").eqNullSafe(F.col("year")), "left").select(
+        "order_year", F.coalesce("n_rows_before", F.lit(0)).cast("long").alias("n_rows_before"), "n_rows", "revenue", rewritten.alias("rewritten"))
+
+
 def build_returns_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Write the return-grain mart (ZSTD Parquet) and return it read back."""
     return _write(spark, "returns_enriched", _returns_enriched(Catalog(spark, root)))
