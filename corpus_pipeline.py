@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame. ``run`` writes
 every stage's result to shared storage and reads it back as the next one's input, so a
-lost executor never costs more than one stage.
+lost executor never costs more than one stage. Every stage takes null and empty texts, null
+sources, repeated rows and an empty table; texts that pass are never changed.
 """
 
 from __future__ import annotations
@@ -34,9 +35,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """A mix of one and a half times the words, sources weighing 3, 1, 2 in turn; repeats are rows of their own."""
-    mixed = mixing.mixed_documents(mixing.mix_plan(docs), docs.columns)
-    return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """A mix of one and a half times the words, sources weighing 3, 1, 2 in turn; repeats are rows of their own.
+
+    Texts stay whole. Documents without words, null texts among them, add nothing to the mix and leave here.
+    """
+    return mixing.mixed_documents(mixing.mix_plan(docs), docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
