@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import count_if, fill_gaps, pct
 from shoplens.functions.stats import exact_quantiles, global_positions, pearson, sample_skewness
 from shoplens.operators.base import distinct_orders, order_paid
-from shoplens.sources.schemas import COPY_KEYS
 
 
 def _stack(frames: list[DataFrame]) -> DataFrame:
@@ -114,20 +113,14 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
         "table_name", "c.column_name", F.col("c.n_null").cast("long").alias("n_null"), pct("c.n_null", "_rows").alias("null_pct"))
 
 
-def duplicate_rows(tables: Mapping[str, DataFrame], copy_keys: Mapping[str, Sequence[str]] = COPY_KEYS) -> DataFrame:
-    """Rows identical in every column to an earlier row (nulls equal), per table.
-
-    Where rows sharing a key are known to be exact copies (``copy_keys``),
-    distinct rows are counted as distinct keys, so only the key columns are
-    shuffled; other tables compare whole rows.
-    """
+def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows identical in every column to an earlier row (nulls equal), per table."""
     frames = []
     for name, df in tables.items():
-        n = df.agg(F.count(F.lit(1)).alias("n_rows"))
-        keyed = df.select(*copy_keys[name]) if name in copy_keys else df
-        d = keyed.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-        frames.append(n.crossJoin(d).select(
-            F.lit(name).alias("table_name"), "n_rows", (F.col("n_rows") - F.col("_distinct")).alias("dup_rows")))
+        # equal rows are counted before the shuffle; only different ones reach the second count
+        d = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("n_rows"), F.count(F.lit(1)).alias("_distinct"))
+        frames.append(d.select(F.lit(name).alias("table_name"), "n_rows", (F.col("n_rows") - F.col("_distinct")).alias("dup_rows")))
     s = _stack(frames)
     return s.select("table_name", "n_rows", "dup_rows", pct("dup_rows", "n_rows").alias("dup_pct"))
 

@@ -89,3 +89,20 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per order year: paid orders and approximate q25, q50, q75, q99 of order value (rank error <= n / accuracy)."""
     cat = Catalog(spark, root)
     return sketches.approx_order_value_quantiles(cat["payments"], cat["shop_orders"])
+
+
+def _summary(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'summaries')}/{name}.parquet"
+    write_parquet(df, path)
+    return read_back(spark, path)
+
+
+def order_value_any_span(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 95th percentile of order value for every span of months, from one stored summary per month."""
+    cat = Catalog(spark, root)
+    return sketches.values_of_spans(_summary(spark, sketches.monthly_value_sketches(cat["payments"], cat["shop_orders"]), "order_values"))
+
+
+def shared_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers that any two quarters or order sources have in common, from one stored summary per group."""
+    return sketches.shared_members(_summary(spark, sketches.buyer_sketches(Catalog(spark, root)["shop_orders"]), "buyers"))

@@ -79,11 +79,3 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 # The twelve raw tables in load order.
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
-
-# Keys whose equal values mark exact copies: two rows sharing them are identical in every column.
-COPY_KEYS: dict[str, tuple[str, ...]] = {
-    "shop_orders": ("order_id",),
-    "order_lines": ("order_id", "line_no"),
-    "inventory": ("product_id", "snapshot_date"),
-    "web_traffic": ("date", "traffic_source"),
-}

@@ -96,3 +96,28 @@ def test_feature_table_keeps_days_after_warmup_only(spark, sf_small):
     assert table.count() == base.where(F.col("date") > F.lit(first + dt.timedelta(days=365))).count()
     assert len(table.columns) > 150 and "revenue_lag_1" in table.columns
     assert cat is not None
+
+
+def test_order_values_of_any_span(spark, sf_mid):
+    cat = Catalog(spark, sf_mid)
+    months = cat["shop_orders"].distinct().select("order_id", F.trunc("order_date", "month").alias("month"))
+    paid = cat["payments"].groupBy("order_id").agg(F.sum("payment_value").alias("x")).join(months, "order_id").toPandas()
+    got = forecasting.order_value_any_span(spark, sf_mid).collect()
+    n = paid["month"].nunique()
+    assert len(got) == n * (n + 1) // 2
+    for r in got[::15]:
+        x = paid["x"][(paid["month"] >= r.first_month) & (paid["month"] <= r.last_month)]
+        assert r.n_orders == len(x)
+        for value, q in ((r.q50, 0.5), (r.q95, 0.95)):
+            assert (x < value).mean() <= q + 0.01 and (x <= value).mean() >= q - 0.01
+
+
+def test_shared_buyers(spark, sf_mid):
+    o = Catalog(spark, sf_mid)["shop_orders"].toPandas()
+    days = o["order_date"].map(lambda d: f"quarter {d.year}-{(d.month + 2) // 3}")
+    groups = {g: set(c) for by in (days, "source " + o["order_source"]) for g, c in o.groupby(by)["customer_id"]}
+    got = forecasting.shared_buyers(spark, sf_mid).collect()
+    assert {(r.group_a, r.group_b) for r in got} == {(a, b) for a in groups for b in groups if a < b}
+    for r in got:
+        a, b = groups[r.group_a], groups[r.group_b]
+        assert abs(r.shared - len(a & b)) <= 0.02 * len(a | b) and abs(r.either - len(a | b)) <= 0.02 * len(a | b)
