@@ -80,6 +80,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
 
     held = written.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("held"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = held.select("shard", "bucket", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("start"))
+    # written first, so that Spark knows how small it is and doesn't shuffle the documents to join it
+    starts = stored(held.select("shard", "bucket", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("start")), "shard_starts")
     return written.join(starts, ["shard", "bucket"]).select(
         "row", "size", "shard", (F.col("start") + F.col("place")).alias("slot"))
