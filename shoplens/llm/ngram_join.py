@@ -173,7 +173,7 @@ def verify(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
         has = np.zeros((n, min(width, int(column[-1]) + 1 - start)), np.float32)
         has[row[i:j], column[i:j] - start] = 1
         common += has @ has.T
-    alike = common >= np.float32(similarity) * (size[:, None] + size[None, :] - common) - 1e-3
+    alike = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-3
     np.fill_diagonal(alike, False)
     part = block["part"].to_numpy()
     if part.min() != part.max():

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shoplens.llm.components import components
-from shoplens.llm.ngram_join import link_documents, one_of_each, prefix_depth
+from shoplens.llm.ngram_join import link_documents, one_of_each, prefix_depth, verify
 
 
 def plain_links(texts, similarity=0.8):
@@ -76,3 +77,10 @@ def test_components_of_chains_and_stars(spark):
 
 def test_prefix_gets_shorter_for_more_recall():
     assert prefix_depth(0.8, 24, 0.9) > prefix_depth(0.8, 24, 0.9999)
+
+
+def test_long_texts_at_exactly_the_threshold():
+    words = [f"w{i}" for i in range(100_004)]
+    block = pd.DataFrame({"text": [" ".join(words), " ".join(words[:80_004])], "part": [0, 0], "node": [1, 2], "rows": [1, 1]})
+    assert verify(block, 0.8)["links"].tolist() == [1, 1]
+    assert verify(block, 0.80001)["links"].tolist() == [0, 0]
