@@ -5,11 +5,12 @@ Credentials, abuse and licence notices here are invented for the tests.
 
 import random
 import re
+import time
 
 import pandas as pd
 
 from shoplens.llm import credentials, licences, toxicity
-from shoplens.llm.page_text import align, extract_text, main_text, page_wrapper
+from shoplens.llm.page_text import extract_text, merged, page_text, page_wrapper
 
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "sol") for b in ("lan", "dor", "vek", "nis", "pra", "gum", "tel")]
 
@@ -102,44 +103,50 @@ PAGE = """<!DOCTYPE html><html><head><title>no</title><style>p{{}}</style><scrip
  one<br>two<!-- no --><p>three {2}<div class="comments"><p>nice!</div><form>Name</form></div><div>Imprint</div><footer>end</footer></body>"""
 
 
-def test_wrapper_finds_the_article_of_unmarked_pages():
-    pages = [PAGE.format("content", i, "word " * i) for i in range(6)]
-    wrapper = page_wrapper(pages[0])
-    for page in pages[1:]:
-        wrapper = align(wrapper, page_wrapper(page))
-    assert main_text(pages[2], wrapper) == "Title 2\nBody 2 <x> & one two\nthree word word"
+def host_texts(spark, hosts):
+    """The texts of each host's pages, in the order of the pages."""
+    rows = [(f"{h}:{i:03d}", f"https://{h}.example/{i}", page) for h, pages in hosts.items() for i, page in enumerate(pages)]
+    got = {r.id: r.text for r in extract_text(spark.createDataFrame(rows, "id string, url string, html string")).collect()}
+    return {h: [got[f"{h}:{i:03d}"] for i in range(len(pages))] for h, pages in hosts.items()}
 
 
-def host_wrapper(pages):
-    wrapper = page_wrapper(pages[0])
-    for page in pages[1:]:
-        wrapper = align(wrapper, page_wrapper(page))
-    return wrapper
-
-
-def test_marked_names_leave_out_only_repeated_furniture():
-    page = """<article><h1>Drug {0}</h1><p>Use <span class="share">a share</span> of {0}.</p><section id="side-effects"><p>Itch {0}</p></section>
-<h2 id="related-work">Work {0}</h2>{1}<div class="related-posts"><p>See {0}</p></div></article>"""
-    pages = [page.format(i, '<div class="promo">Only here</div>' if i == 1 else "") for i in range(4)]
-    pages = [p if i == 1 else p.replace(' class="share"', "") for i, p in enumerate(pages)]
-    text = "Drug 1\nUse a share of 1.\nItch 1\nWork 1\nOnly here"
-    assert main_text(pages[1], host_wrapper(pages)) == text
-    assert main_text(pages[1], None) == text + "\nSee 1"
-
-
-def test_wrapper_leaves_out_only_template_texts():
+def test_wrappers_leave_out_the_template_and_keep_the_article(spark):
     body = ["fir spruce larch " * 3 + str(i) for i in range(5)]
-    page = "<article><h1>Tree {0}</h1>{1}<p>Written by our gardeners.</p></article><p>Imprint</p>"
-    pages = [page.format(i, "".join(f"<p>{b} {n}</p>" for n in range(i + 1))) for i, b in enumerate(body)]
-    assert main_text(pages[1], host_wrapper(pages)) == f"Tree 1\n{body[1]} 0\n{body[1]} 1"
-    copies = [pages[1]] * 4
-    assert main_text(copies[0], host_wrapper(copies)).endswith("Written by our gardeners.")
-
-    plain = [f"<div class='text'><p>{b}</p>{'<h2>Only here</h2>' if i == 2 else ''}<pre>{b}</pre></div><div>Imprint</div>" for i, b in enumerate(body)]
-    assert main_text(plain[2], host_wrapper(plain)) == f"{body[2]}\nOnly here\n{body[2]}"
-
-    teasers = [f"<article>Tip {i}</article><div class='text'><p>{b}</p></div><div>Imprint</div>" for i, b in enumerate(body)]
-    assert main_text(teasers[3], host_wrapper(teasers)) == f"Tip 3\n{body[3]}"
+    drug = """<article><h1>Drug {0}</h1><p>Use <span class="share">a share</span> of {0}.</p><section id="side-effects"><p>Itch {0}</p></section>
+<h2 id="related-work">Work {0}</h2>{1}<div class="related-posts"><p>See {0}</p></div></article>"""
+    drugs = [drug.format(i, '<div class="promo">Only here</div>' if i == 1 else "") for i in range(4)]
+    drugs = [p if i == 1 else p.replace(' class="share"', "") for i, p in enumerate(drugs)]
+    tree = "<article><h1>Tree {0}</h1>{1}<p>Written by our gardeners.</p></article><p>Imprint</p>"
+    trees = [tree.format(i, "".join(f"<p>{b} {n}</p>" for n in range(i + 1))) for i, b in enumerate(body)]
+    recipe = "<article><header><h1>Soup {0}</h1></header><h2>Ingredients</h2><ul>{1}</ul><h2>Method</h2><p>Boil {0} for {0} minutes.</p>{2}</article>"
+    recipes = [recipe.format(i, "".join(f"<li>leek {i}{n}</li>" for n in range(i % 4 + 1)), "<p>Tested in our kitchen.</p>" if i != 7 else "") for i in range(51)]
+    hosts = {
+        "drugs": drugs, "trees": trees, "copies": [trees[1]] * 4, "recipes": recipes,
+        "plain": [f"<div class='text'><p>{b}</p>{'<h2>Only here</h2>' if i == 2 else ''}<pre>{b}</pre></div><div>Imprint</div>" for i, b in enumerate(body)],
+        "teasers": [f"<article>Tip {i}</article><div class='text'><p>{b}</p></div><div>Imprint</div>" for i, b in enumerate(body)]}
+    got = host_texts(spark, hosts)
+    assert got["drugs"][1] == "Drug 1\nUse a share of 1.\nItch 1\nWork 1\nOnly here"
+    assert page_text(drugs[1], None) == got["drugs"][1] + "\nSee 1"
+    assert got["trees"][1] == f"Tree 1\n{body[1]} 0\n{body[1]} 1"
+    assert got["copies"][0].endswith("Written by our gardeners.")
+    assert got["plain"][2] == f"{body[2]}\nOnly here\n{body[2]}"
+    assert got["teasers"][3] == f"Tip 3\n{body[3]}"
+    for i, text in enumerate(got["recipes"]):  # shared headings stay, the closing line goes though one page lacks it
+        leeks = "\n".join(f"leek {i}{n}" for n in range(i % 4 + 1))
+        assert text == f"Soup {i}\nIngredients\n{leeks}\nMethod\nBoil {i} for {i} minutes."
+
+    shuffled = {h: random.Random(4).sample(range(len(pages)), len(pages)) for h, pages in hosts.items()}
+    again = host_texts(spark, {h: [hosts[h][i] for i in order] for h, order in shuffled.items()})
+    assert all(again[h] == [got[h][i] for i in order] for h, order in shuffled.items())
+
+
+def test_very_long_pages_are_aligned_quickly():
+    rng = random.Random(5)
+    pages = [[rng.choice(["article/p", "article/h2", "article/ul/li", "article/pre"]) for _ in range(20_000)] for _ in range(3)]
+    start = time.monotonic()
+    wrapper = merged(page_wrapper(p, range(1, len(p) + 1), [50] * len(p), set()) for p in pages)
+    assert time.monotonic() - start < 20
+    assert sum(item[4] for item in wrapper) == 3 * 20_000 * 50
 
 
 def test_extract_text_by_host(spark):
