@@ -59,6 +59,19 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "_po
     return out.drop(*drop)
 
 
+def with_next(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``next``, the ``keys`` of the row that follows in their order; null for the last row.
+
+    Rows are dealt to tasks by range; the last row of a range is followed by the first of the next one.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_num_ranges(df), *keys).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    key = F.struct(*keys)
+    after = ranged.groupBy(_PID).agg(F.min(key).alias("_first")).select(_PID, F.lead("_first").over(Window.orderBy(_PID)).alias("_after"))
+    following = ranged.withColumn("next", F.lead(key).over(Window.partitionBy(_PID).orderBy(*keys)))
+    return following.join(F.broadcast(after), _PID).withColumn("next", F.coalesce("next", "_after")).drop(_PID, "_after")
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
                     keys: Sequence[str] = ()) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (pandas' default).

@@ -2,8 +2,8 @@
 
 Customer-level rankings and quartile edges use the distributed ordering
 helpers (range partitions plus offsets); consecutive-order gaps are found by
-numbering orders in one global (customer, date, id) order and pairing each
-row with the next position, so a customer with a huge order history is still
+laying orders in one global (customer, date, id) order and pairing each
+row with the next one, so a customer with a huge order history is still
 spread over many tasks.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import count_if, gross, pct, safe_div
-from shoplens.functions.stats import exact_quantiles, global_positions, quantiles_from_counts, rank_quartile
+from shoplens.functions.stats import exact_quantiles, global_positions, quantiles_from_counts, rank_quartile, with_next
 from shoplens.operators.base import TRAIN_END, distinct_lines, distinct_orders, order_paid
 
 QUARTILE_EDGES = {"e0": 0.0, "e1": 0.25, "e2": 0.5, "e3": 0.75, "e4": 1.0}
@@ -167,15 +167,24 @@ def repeat_and_clv(orders: DataFrame, customers: DataFrame, payments: DataFrame)
 def order_gaps(orders: DataFrame) -> DataFrame:
     """Days from each order to the same customer's next order (orders by date, ties by order_id).
 
-    Orders are numbered in one global (customer, date, order_id) order; the
-    next order of a customer is the row at the next position when it belongs
-    to the same customer. No per-customer window is needed.
+    Orders lie in one global (customer, date, order_id) order; the row after an order is
+    the customer's next one if it has the same customer. No per-customer window is needed.
     """
     o = distinct_orders(orders).select("customer_id", "order_date", "order_id")
-    pos = global_positions(o, [F.col("customer_id").asc(), F.col("order_date").asc(), F.col("order_id").asc()], "_p")
-    nxt = pos.select(F.col("customer_id").alias("_c2"), F.col("order_date").alias("_d2"), (F.col("_p") - 1).alias("_p"))
-    j = pos.join(nxt, "_p").where(F.col("customer_id") == F.col("_c2"))
-    return j.select("customer_id", "order_id", F.datediff("_d2", "order_date").alias("gap_days"))
+    return with_next(o, o.columns).where(F.col("customer_id") == F.col("next.customer_id")) \
+        .select("customer_id", "order_id", F.datediff("next.order_date", "order_date").alias("gap_days"))
+
+
+def join_spells(spells: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Buying spells of one customer that lie at most ``max_gap_days`` days apart, joined into one.
+
+    A spell has ``customer_id``, ``first_date``, ``last_date`` and ``n_orders``; a single order is one too. Joining
+    parts first and then their results gives the same spells.
+    """
+    reach = F.concat(((F.datediff("last_date", "first_date") + max_gap_days) * 24 + 12).cast("string"), F.lit(" hours"))
+    session = F.session_window(F.col("first_date").cast("timestamp_ntz"), reach)
+    return spells.groupBy("customer_id", session).agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("n_orders").alias("n_orders")).drop("session_window")
 
 
 def repurchase_gaps(orders: DataFrame) -> DataFrame:

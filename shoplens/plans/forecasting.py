@@ -8,10 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import demand
+from shoplens.operators import demand, repurchase
 from shoplens.operators import forecasting as fc
 from shoplens.operators import sketches
-from shoplens.operators.base import delivered_lines
+from shoplens.operators.base import delivered_lines, distinct_orders
 from shoplens.operators.decomposition import stl_by_key
 from shoplens.operators.timeseries import dense_months_by_key
 from shoplens.sources import Catalog, new_run_dir, read_back, write_csv, write_parquet
@@ -71,6 +71,20 @@ def forecast_product_demand(spark: SparkSession, root: str, start: _dt.date = _d
     return read_back(spark, f"{out}/forecast.parquet")
 
 
+def score_repeat_buyers(spark: SparkSession, root: str, as_of: _dt.date = _dt.date(2022, 12, 31), days: int = 90) -> DataFrame:
+    """Every buyer's chance of ordering in the ``days`` days after ``as_of``, for choosing whom to win back.
+
+    The last ``days`` days are held out first; how well they were foretold is written beside the scores and logged.
+    """
+    out = new_run_dir(spark, "repeat-buyers")
+    write_parquet(distinct_orders(Catalog(spark, root)["shop_orders"]).select("customer_id", "order_date"), f"{out}/orders.parquet")
+    orders, held_out = read_back(spark, f"{out}/orders.parquet"), as_of - _dt.timedelta(days=days)
+    write_parquet(repurchase.score_quality(repurchase.repurchase_scores(orders, held_out, days), orders, held_out, days), f"{out}/holdout.parquet", single_file=True)
+    log.info("repeat buyers holdout: %s", read_back(spark, f"{out}/holdout.parquet").first().asDict())
+    write_parquet(repurchase.repurchase_scores(orders, as_of, days).select("customer_id", "probability"), f"{out}/scores.parquet")
+    return read_back(spark, f"{out}/scores.parquet")
+
+
 def stl_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Robust STL (period 12) of monthly delivered revenue, one fit per product category."""
     cat = Catalog(spark, root)

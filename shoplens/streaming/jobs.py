@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplens.functions.columns import count_if, gross
+from shoplens.operators.customers import join_spells
 from shoplens.operators.marts import STATUSES, TRANSACTION_MASTER_COLUMNS, transaction_master
 from shoplens.sources.schemas import RAW_SCHEMAS
 
@@ -128,6 +129,23 @@ def transaction_master_stream(spark: SparkSession, lines_landing: str, orders_la
     return read_kept(spark, f"{work_dir}/mart", schema).select(*TRANSACTION_MASTER_COLUMNS)
 
 
+# ----------------------------------------------------------- buying spells
+
+SPELLS = "customer_id long, first_date date, last_date date, n_orders long"
+
+
+def buying_spells_stream(spark: SparkSession, orders_landing: str, work_dir: str, files_per_batch: int = 1_000) -> None:
+    """Take in all orders that landed since the last run; each batch keeps the spells among its own new orders."""
+    new = read_landing(spark, orders_landing, "shop_orders", files_per_batch).dropDuplicates(["order_id"])
+    run_stream(new, lambda orders: join_spells(orders.groupBy("customer_id", F.col("order_date").alias("first_date"), F.col("order_date").alias("last_date")).agg(
+        F.count(F.lit(1)).alias("n_orders"))), f"{work_dir}/spells", f"{work_dir}/checkpoint")
+
+
+def buying_spells(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Each customer's buying spells over all orders so far; a late order may have joined two of them."""
+    return join_spells(read_kept(spark, f"{work_dir}/spells", SPELLS))
+
+
 # ------------------------------------------------------------ order upsert
 
 def _latest(orders: DataFrame) -> DataFrame:

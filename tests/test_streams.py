@@ -61,6 +61,36 @@ def test_line_mart(spark, landed):
     assert_same_rows(rows(got), rows(marts.transaction_master(cat["order_lines"], cat["shop_orders"], *others)))
 
 
+def spells_of(orders, gap=30):
+    """A plain loop over (customer, date) pairs."""
+    spells = []
+    for customer, date in sorted(orders):
+        if spells and spells[-1][0] == customer and (date - spells[-1][2]).days <= gap:
+            spells[-1] = (customer, spells[-1][1], date, spells[-1][3] + 1)
+        else:
+            spells.append((customer, date, date, 1))
+    return spells
+
+
+def test_buying_spells(spark, landed):
+    cat, run = landed
+    _, state = run("spells", lambda path, state: jobs.buying_spells_stream(spark, path, state, files_per_batch=2), "shop_orders")
+    want = spells_of(rows(distinct_orders(cat["shop_orders"]), "customer_id", "order_date"))
+    assert sorted(rows(jobs.buying_spells(spark, state), "customer_id", "first_date", "last_date", "n_orders")) == want
+
+
+def test_late_orders_join_spells(spark):
+    work = new_run_dir(spark, "test-spells")
+    day = lambda n: dt.date(2021, 3, 1) + dt.timedelta(n)
+    batches = [[(1, day(0)), (1, day(60)), (2, day(0))], [(1, day(30)), (2, day(31)), (3, day(5))], [(1, day(91)), (2, day(0))]]
+    for i, batch in enumerate(batches):
+        landed = [(10 * i + j, d, c, None, "x", "card", "mobile", "direct", dt.datetime(2022, 1, 1)) for j, (c, d) in enumerate(batch)]
+        spark.createDataFrame(landed, RAW_SCHEMAS["shop_orders"]).write.parquet(f"{work}/landing/{i}")
+        jobs.buying_spells_stream(spark, f"{work}/landing", work)
+    assert sorted(rows(jobs.buying_spells(spark, work), "customer_id", "first_date", "last_date", "n_orders")) == [
+        (1, day(0), day(60), 3), (1, day(91), day(91), 1), (2, day(0), day(0), 2), (2, day(31), day(31), 1), (3, day(5), day(5), 1)]
+
+
 def test_order_upserts(spark, landed):
     cat, run = landed
     _, state = run("upsert", lambda path, state: jobs.upsert_orders_stream(spark, path, state, files_per_batch=2), "shop_orders")
