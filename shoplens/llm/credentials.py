@@ -4,7 +4,8 @@ Three patterns give the base findings: assignments to names like ``password``, a
 keys, and long hexadecimal numbers. Their values are labelled examples of credentials.
 For each kind a probabilistic automaton is inferred: the examples' prefix tree, whose
 states are merged while their next characters don't differ significantly. The automata
-then score every other long string that mixes letters and digits. It is reported if its
+then score every other long string that mixes letters and digits, and if it is no credential
+as a whole, its parts between equals signs, as in ``db_pass=...``. It is reported if its
 mean log-likelihood is as high as that of nearly all examples of some kind.
 """
 
@@ -24,6 +25,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+PART = re.compile(r"[^=]{16,}")
 MIXED = re.compile(r"(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])")
 FLOOR = math.log(1e-4)
 
@@ -146,17 +148,27 @@ def learn_formats(docs: DataFrame, text_col: str = "text", max_examples: int = 6
     return {k: a for k, a in automata.items() if a}
 
 
+def by_format(candidates: list[tuple[int, str]], formats: dict[str, Automaton]) -> list[dict]:
+    """Findings for those of the (start, value) pairs that are as likely as the examples of some kind."""
+    found = []
+    for start, raw in candidates:
+        value = raw.strip("=.-/")
+        if MIXED.match(value):
+            likely = max(formats, key=lambda k: formats[k].score(value) - formats[k].cutoff)
+            if formats[likely].score(value) >= formats[likely].cutoff:
+                at = start + raw.index(value)
+                found.append({"kind": f"like_{likely}", "start": at, "end": at + len(value), "base": False})
+    return found
+
+
 def all_findings(text: str, formats: dict[str, Automaton]) -> list[dict]:
     base = base_findings(text)
     found = [{"kind": KINDS[k], "start": a, "end": b, "base": True} for a, k, b, _ in base]
     for run in LONG.finditer(text) if formats else ():
         start, end = run.span()
-        value = run[0].strip("=.-/")
-        if MIXED.match(value) and not any(a < end and start < b for a, _, b, _ in base):
-            likely = max(formats, key=lambda k: formats[k].score(value) - formats[k].cutoff)
-            if formats[likely].score(value) >= formats[likely].cutoff:
-                at = start + run[0].index(value)
-                found.append({"kind": f"like_{likely}", "start": at, "end": at + len(value), "base": False})
+        if not any(a < end and start < b for a, _, b, _ in base):
+            parts = [(start + p.start(), p[0]) for p in PART.finditer(run[0])] if "=" in run[0].strip("=") else []
+            found += by_format([(start, run[0])], formats) or by_format(parts, formats)
     return sorted(found, key=lambda f: f["start"])
 
 

@@ -66,10 +66,11 @@ def test_learned_formats_find_credentials_without_a_name(spark):
     code = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(20))
     rows = [(i, f"{sentence(rng)} password={code()} {sentence(rng)}") for i in range(150)]
     bare = code()
-    rows += [(200, f"é{sentence(rng)} {bare} end"), (201, "release-notes-2024-final-version see " + sentence(rng)), (202, None)]
+    rows += [(200, f"é{sentence(rng)} {bare} end"), (201, "release-notes-2024-final-version see " + sentence(rng)), (202, None), (203, f"{sentence(rng)} db_pass={bare}; password=12345678")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in credentials.find_credentials(docs, credentials.learn_formats(docs)).collect()}
     assert [rows[150][1][f.start:f.end] for f in found[200].findings] == [bare]
+    assert [rows[-1][1][f.start:f.end] for f in found[203].findings if not f.base] == [bare]
     assert found[201].findings == [] and found[202].findings == []
     assert all([f.kind for f in found[i].findings] == ["assign"] for i in range(150))
     assert credentials.learn_formats(docs.limit(0)) == {}
