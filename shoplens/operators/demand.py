@@ -1,4 +1,4 @@
-"""Monthly demand forecasts for many products at once, most of which sell rarely.
+"""Monthly demand of many products at once, most of which sell rarely: forecasts and profiles.
 
 A product's units follow its own level times the season of its category. Few sales say little about
 a season, so products share their category's, and small categories lean on the whole shop's. A level
@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators import timeseries as ts
 from shoplens.operators.base import lines_with_orders
 
 WINDOW_MONTHS = 36
@@ -80,3 +81,37 @@ def forecast_errors(forecast: DataFrame, units: DataFrame) -> DataFrame:
     both = forecast.join(units.withColumnRenamed("units", "sold"), ["product_id", "month"], "left").join(earlier, ["product_id", "month"], "left")
     sold, naive = F.coalesce("sold", F.lit(0)), F.coalesce("naive", F.lit(0))
     return both.agg(F.avg(F.abs(F.col("units") - sold)).alias("mean_error"), F.avg(F.abs(naive - sold)).alias("naive_error"))
+
+
+def monthly_product_revenue(delivered: DataFrame) -> DataFrame:
+    """``product_id``, ``month`` and ``revenue`` of delivered lines; months without sales are absent."""
+    return delivered.groupBy("product_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("gross").alias("revenue"))
+
+
+def demand_profile(monthly: DataFrame, last_month: _dt.date | None) -> DataFrame:
+    """One row per product: size, slope, growth, strength of trend and season, and peak month of its monthly revenue.
+
+    Each product's series runs from its own first month to ``last_month``, with 0 where it sold nothing, and is
+    judged by itself: other products don't change its row. Growth, strengths and peak need two years of history.
+    Effects that differ by less than a millionth of the mean month count as equal; the earliest calendar month wins.
+    """
+    keys, end = ["product_id"], F.lit(last_month).cast("date")
+    sold = monthly.groupBy(*keys).agg(F.min("month").alias("first_month"), F.map_from_entries(F.collect_list(F.struct("month", "revenue"))).alias("sold"))
+    series = sold.select(*keys, "first_month", "sold", F.explode(F.sequence("first_month", end, F.expr("interval 1 month"))).alias("month")).select(
+        *keys, "first_month", "month", F.coalesce(F.element_at("sold", F.col("month")), F.lit(0.0)).alias("revenue"))
+
+    ago = F.months_between(end, "month").cast("int")
+    year = lambda first: F.sum(F.when((ago >= first) & (ago < first + 12), F.col("revenue")))
+    sums = series.groupBy(*keys, "first_month").agg(
+        F.count(F.lit(1)).cast("int").alias("n_months"), F.sum("revenue").alias("revenue"),
+        F.regr_slope("revenue", -ago.cast("double")).alias("slope"), year(0).alias("late"), year(12).alias("early"))
+    growth = F.when((F.col("n_months") >= 24) & (F.col("early") > 0), 100 * (F.col("late") - F.col("early")) / F.col("early"))
+
+    parts = ts.additive_decomposition(series, keys=keys)
+    strength = lambda name: F.max(F.when(F.col("component") == name, F.col("strength"))).alias(f"{name}_strength")
+    strengths = ts.decomposition_strength(parts, keys).groupBy(*keys).agg(strength("trend"), strength("seasonal"))
+    effects = parts.groupBy(*keys).agg(F.collect_set(F.struct("month_of_year", "seasonal")).alias("effects"), F.avg("revenue").alias("mean"))
+    top = F.array_max(F.transform("effects", lambda e: e["seasonal"])) - F.col("mean") * 1e-6
+    peaks = effects.select(*keys, F.array_min(F.transform(F.filter("effects", lambda e: e["seasonal"] >= top), lambda e: e["month_of_year"])).alias("peak_month"))
+    return sums.join(strengths, keys, "left").join(peaks, keys, "left").select(
+        *keys, "first_month", "n_months", "revenue", "slope", growth.alias("yoy_pct"), "trend_strength", "seasonal_strength", "peak_month")

@@ -71,6 +71,15 @@ def forecast_product_demand(spark: SparkSession, root: str, start: _dt.date = _d
     return read_back(spark, f"{out}/forecast.parquet")
 
 
+def product_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trend, season, peak month and growth of every product's monthly revenue, to steer buying per product."""
+    cat = Catalog(spark, root)
+    path = f"{new_run_dir(spark, 'demand-profile')}/monthly.parquet"
+    write_parquet(demand.monthly_product_revenue(delivered_lines(cat["order_lines"], cat["shop_orders"], cat["products"])), path)
+    monthly = read_back(spark, path)
+    return demand.demand_profile(monthly, monthly.agg(F.max("month")).first()[0])
+
+
 def score_repeat_buyers(spark: SparkSession, root: str, as_of: _dt.date = _dt.date(2022, 12, 31), days: int = 90) -> DataFrame:
     """Every buyer's chance of ordering in the ``days`` days after ``as_of``, for choosing whom to win back.
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from shoplens.operators.demand import demand_forecast, forecast_errors, monthly_units
+from shoplens.operators.demand import demand_forecast, demand_profile, forecast_errors, monthly_units
 from shoplens.sources import Catalog
 
 START = dt.date(2022, 1, 1)
@@ -34,3 +34,20 @@ def test_products_with_little_or_no_history(spark):
     assert got[3, 6] < 1 and got[2, 6] > 1  # sold nothing for years; came out last month
     none = demand_forecast(spark.createDataFrame([], "product_id long, month date, units long"), products, START, 2).collect()
     assert {r.units for r in none} == {0.0} and len(none) == 10
+
+
+def test_profile_of_one_product_ignores_all_others(spark):
+    month = lambda n: dt.date(2019 + n // 12, n % 12 + 1, 1)
+    rows = [(1, month(n), 100.0 + n + (60 if n % 12 == 10 else 0)) for n in range(36)]  # grows, peaks in November
+    rows += [(2, month(n), 7.0) for n in range(6, 36)] + [(3, month(35), 5.0), (4, month(20), 9.0)] + [(5, month(n), 0.0) for n in range(30)]
+    monthly = spark.createDataFrame(rows, "product_id long, month date, revenue double")
+    got = {r.product_id: r for r in demand_profile(monthly, month(35)).collect()}
+    assert got[1].peak_month == 11 and got[1].trend_strength > 0.9 and got[1].seasonal_strength > 0.9
+    assert got[1].slope > 0 and got[1].yoy_pct == pytest.approx(100 * 144 / (12 * 117.5 + 60))
+    assert got[2].peak_month == 1 and got[2].yoy_pct == 0 and got[2].n_months == 30
+    assert tuple(got[3])[1:] == (month(35), 1, 5.0, None, None, None, None, None)
+    assert got[4].n_months == 16 and got[4].slope < 0 and got[4].peak_month is None
+    assert tuple(got[5])[3:] == (0.0, 0.0, None, 0.0, 0.0, 1)
+    for product, row in got.items():
+        assert tuple(demand_profile(monthly.where(f"product_id = {product}"), month(35)).first()) == pytest.approx(tuple(row), nan_ok=True)
+    assert demand_profile(monthly.limit(0), None).count() == 0
