@@ -116,7 +116,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
               .orderBy(F.xxhash64("id"), "id").limit(max_train))
     words_of = F.pandas_udf(lambda t: t.map(lambda x: sorted(features(x))), T.ArrayType(T.StringType()))
     sample = stored(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")  # max_train ids
         .select("id", "toxic", words_of("text").alias("words"))
         .dropDuplicates(["toxic", "words"]), "severity_sample")
     sizes = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
