@@ -8,6 +8,7 @@ import re
 import time
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from shoplens.llm import credentials, licences, toxicity
 from shoplens.llm.page_text import extract_text, merged, page_text, page_wrapper
@@ -86,6 +87,21 @@ def test_licence_notices_are_found_in_long_paragraphs(spark):
     assert {r.doc_id: (r.family, r.paragraph) for r in found} == {i: (f, 1) for i, (f, _) in notice.items()}
 
 
+def test_licences_in_other_words_are_unknown(spark):
+    rng = random.Random(6)
+    other = {3: "Licensed under the Frog License", 50: "Released under the Artistic License", 90: "Licensed by nobody under the sun, but under the Frog License"}
+    rows = [(i, "\n".join([sentence(rng), other.get(i, sentence(rng)), sentence(rng)])) for i in range(120)]
+    docs = spark.createDataFrame(rows + [(200, "Released under the zlib License"), (201, None)], "doc_id long, text string")
+    model = licences.train(docs)
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs, model).collect())
+    assert found == [(3, 1, "unknown"), (50, 1, "unknown"), (90, 1, "unknown"), (200, 0, "zlib")]
+    # leaving out paragraphs without a term loses none that the model would report
+    every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).withColumn("grams", licences.grams_of(licences.words_of(F.col("line"))))
+    scored = model.classifier.transform(model.vocabulary.transform(every)).collect()
+    assert sorted((r.doc_id, r.paragraph) for r in scored if 1 - r.probability[0] > model.cutoff) == [f[:2] for f in found]
+    assert licences.find_licences(docs.limit(0), model).count() == 0
+
+
 def test_licence_notices_are_found_over_line_breaks(spark):
     rng = random.Random(3)
     header = ["# This program is free software: you can redistribute it and/or modify", "# it under the terms of the GNU General Public License as published", "# by others."]
