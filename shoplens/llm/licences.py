@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.common import stored
 
-#: Short notices by which texts commonly state their licence.
+#: Short notices by which texts commonly state their licence. Each has words enough that another
+#: licence's name in its place leaves too few word pairs to confirm it.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0",
                "you may not use this file except in compliance with the License",
@@ -46,7 +47,8 @@ NOTICES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
             "Licensed under the Mozilla Public License"],
-    "unlicense": ["This is free and unencumbered software released into the public domain", "Released under the Unlicense"],
+    "unlicense": ["This is free and unencumbered software released into the public domain",
+                  "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"],
     "zlib": ["The origin of this software must not be misrepresented", "Released under the zlib License"],
 }
 

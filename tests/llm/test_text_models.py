@@ -92,7 +92,7 @@ def test_licences_in_other_words_are_unknown(spark):
     other = {3: "Licensed under the Frog License", 50: "Released under the Artistic License", 90: "Licensed by nobody under the sun, but under the Frog License"}
     rows = [(i, "\n".join([sentence(rng), other.get(i, sentence(rng)), sentence(rng)])) for i in range(120)]
     docs = spark.createDataFrame(rows + [(200, "Released under the zlib License"), (201, None)], "doc_id long, text string")
-    model = licences.train(docs)
+    model = licences.train(docs.where(~F.col("doc_id").isin(list(other))))  # held out, or they would teach what is ordinary
     found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs, model).collect())
     assert found == [(3, 1, "unknown"), (50, 1, "unknown"), (90, 1, "unknown"), (200, 0, "zlib")]
     # leaving out paragraphs without a term loses none that the model would report
