@@ -107,3 +107,18 @@ def test_later_rows_replace_earlier_ones(spark):
         jobs.upsert_orders_stream(spark, f"{work}/landing", work)
     got = jobs.orders_table(spark, work).collect()
     assert sorted((r.order_id, r.loaded_at.day, r.order_status) for r in got) == [(1, 2, "b"), (2, 5, "y"), (3, 1, None)]
+
+
+def test_streams_keep_their_keys_on_disk(spark, sf_small):
+    """Also in a session whose own setting is the store in memory, which stays as it was."""
+    work = new_run_dir(spark, "test-store")
+    land(Catalog(spark, sf_small)["shop_orders"], f"{work}/orders", 0)
+    before = spark.conf.get(jobs.STATE_STORE)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(jobs.STATE_STORE, in_memory)
+    try:
+        jobs.buying_spells_stream(spark, f"{work}/orders", f"{work}/state")
+        assert spark.conf.get(jobs.STATE_STORE) == in_memory
+    finally:
+        spark.conf.set(jobs.STATE_STORE, before)
+    assert "RocksDB" in "".join(r.value for r in spark.read.text(f"{work}/state/checkpoint/offsets/0").collect())
