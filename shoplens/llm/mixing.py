@@ -139,13 +139,20 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
 def mixed_documents(plan: DataFrame, columns: Sequence[str], id_col: str = "doc_id", text_col: str = "text",
                     seed: int = 7) -> DataFrame:
-    """The mix itself: ``columns`` of each document once per copy, shuffled inside each shard.
+    """The mix itself: ``columns`` of each document once per copy, shuffled inside each shard."""
+    return placed_documents(plan, columns, id_col, text_col, seed).select("row.*")
+
+
+def placed_documents(plan: DataFrame, columns: Sequence[str], id_col: str = "doc_id", text_col: str = "text",
+                     seed: int = 7) -> DataFrame:
+    """The mix with places: ``columns`` in the struct ``row``, ``shard``, and ``slot``, the gapless place in the shard from 0.
 
     Texts are never cut. Where a source's target ends inside a document, the document is in the
     mix if at least half of its words are within the target. Documents that aren't taken don't appear.
     """
     one = F.col("copy")
-    rows = plan.select(*[F.col(f"`{c}`") for c in columns], "size", F.posexplode("copies").alias("nth", "copy")).where(2 * one["words"] >= F.col("size"))
-    order = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col("nth"), F.col(f"`{text_col}`"))
-    return (rows.withColumn("order", order).repartition(F.col("copy.shard")).sortWithinPartitions("copy.shard", "order")
-            .select(*[F.col(f"`{c}`") for c in columns]))
+    rows = plan.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.struct(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("key"),
+                       "size", F.posexplode("copies").alias("nth", "copy")).where(2 * one["words"] >= F.col("size"))
+    order = F.xxhash64(F.lit(seed), F.col("key")[id_col], F.col("nth"), F.col("key")[text_col])
+    dealt = rows.select("row", F.col("copy.shard").alias("shard"), order.alias("order")).repartition("shard").sortWithinPartitions("shard", "order")
+    return dealt.select("row", "shard", (F.row_number().over(Window.partitionBy("shard").orderBy("order")) - 1).cast("long").alias("slot"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import benchmark_overlap as overlap
 from shoplens.llm import credentials, host_quality, licences, merkle, mixing, ngram_join, ngram_scores, page_text, sharding, token_store, toxicity, vector_codes
+from shoplens.llm.common import stored
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,9 +25,16 @@ def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix of 150% of the corpus takes, sources weighing 3, 1, 2 in turn."""
-    docs = table(spark, root, "documents").select("doc_id", "source", "text")
-    return mixing.mix_plan(docs, columns=["doc_id"]).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    """Mix 150% of the corpus, sources weighing 3, 1, 2 in turn, and list what the mix takes of each document, and where to.
+
+    ``taken`` counts the words of the document's copies in the mix, which are whole; ``places`` holds their shard and slot.
+    """
+    docs = table(spark, root, "documents").select("doc_id", "source", "text", F.xxhash64("text").alias("digest"))
+    plan = stored(mixing.mix_plan(docs, columns=["doc_id", "digest"]).withColumn("nr", F.monotonically_increasing_id()), "mix_plan")
+    mix = mixing.placed_documents(plan, ["nr"], text_col="digest")
+    places = mix.groupBy(F.col("row.nr").alias("nr")).agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
+    return plan.join(places, "nr", "left").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce(F.size("places"), F.lit(0))).alias("taken"), "places")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shoplens.llm.mixing import mix_plan, mixed_documents, source_targets
+from shoplens.llm.queries import source_mix
 from shoplens.llm.sharding import fisher_yates, shard_documents
 
 
@@ -83,3 +84,15 @@ def test_fisher_yates_is_uniform():
     rng = np.random.default_rng(0)
     seen = Counter(tuple(fisher_yates(3, rng)) for _ in range(6_000))
     assert len(seen) == 6 and max(seen.values()) < 1_150
+
+
+def test_source_mix_lists_what_the_mix_holds(spark, tmp_path):
+    spark.createDataFrame(mixed_rows(), "doc_id long, text string, source string, other string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = source_mix(spark, str(tmp_path)).collect()
+    assert len(rows) == len(mixed_rows())
+    slots = defaultdict(list)
+    for r in rows:
+        assert r.taken == r.size * len(r.places or []) <= 2 * r.size  # whole documents
+        for shard, slot in r.places or []:
+            slots[shard].append(slot)
+    assert len(slots) > 1 and all(sorted(s) == list(range(len(s))) for s in slots.values())
