@@ -35,8 +35,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     satisfies the de-duplication on (order_id, line_no), the join to orders and
     any grouping that starts with order_id (cart merging), so the largest table
     is shuffled once. A cart holds a handful of lines, so no order is a hot key.
+
+    The session's number of shuffle partitions is named outright. Adaptive execution
+    would otherwise merge partitions by their compressed size, and one task would need
+    many times that in memory to de-duplicate, join and group its lines.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(n, "order_id").dropDuplicates(["order_id", "line_no"])
 
 
 def order_paid(payments: DataFrame, out: str = "paid") -> DataFrame:

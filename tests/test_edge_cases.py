@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.stats import exact_quantiles, global_positions, quantiles_from_counts, rank_quartile, sample_skewness
+from shoplens.operators.base import distinct_lines
+from shoplens.operators.cubes import revenue_cube
 from shoplens.operators import cleaning, customers, features, marts, operations, products, profiling, timeseries
 from shoplens.sources import RAW_SCHEMAS, SchemaMismatch, enforce_schema
 
@@ -367,3 +369,27 @@ def test_partition_settings_scale_with_input():
     big = partition_settings(100 * 1024 ** 4)
     assert int(small["spark.sql.shuffle.partitions"]) == 8
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_distinct_lines_stay_spread_out(spark):
+    """Few bytes of compressed lines can need much memory, so their partitions are not merged."""
+    lines = make(spark, "order_lines", [{"order_id": i, "line_no": 1} for i in range(100)] * 2)
+    out = distinct_lines(lines)
+    assert out.count() == 100
+    assert out.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_revenue_cube_counts_each_level_afresh(spark):
+    """One buyer with two orders in two regions, one of them with two categories, and a buyer and an area that are unknown."""
+    orders = make(spark, "shop_orders", [{"order_id": i, "customer_id": c, "zip": z, "order_status": "delivered"} for i, c, z in [(1, 1, 10), (2, 1, 20), (3, 9, 99)]])
+    lines = make(spark, "order_lines", [{"order_id": o, "line_no": n, "product_id": p, "quantity": 1, "unit_price": 5.0} for o, n, p in [(1, 1, 1), (1, 2, 2), (2, 1, 1), (3, 1, 7)]])
+    got = revenue_cube(lines, orders, make(spark, "products", [{"product_id": 1, "category": "A"}, {"product_id": 2, "category": "B"}]),
+                       make(spark, "customers", [{"customer_id": 1, "acquisition_channel": "web"}]),
+                       make(spark, "zip_areas", [{"zip": 10, "region": "East"}, {"zip": 20, "region": "West"}]))
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in got.collect()}
+    assert len(found) == got.count()
+    assert found[True, True, True, None, None, None] == (20.0, 3, 2)
+    assert found[True, False, True, None, "A", None] == (10.0, 2, 1)
+    assert found[False, True, True, "East", None, None] == (10.0, 1, 1)
+    assert found[False, False, False, None, None, None] == (5.0, 1, 1)
+    assert found[True, True, False, None, None, "web"] == (15.0, 2, 1)
