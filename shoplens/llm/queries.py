@@ -27,14 +27,16 @@ def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix 150% of the corpus, sources weighing 3, 1, 2 in turn, and list what the mix takes of each document, and where to.
 
-    ``taken`` counts the words of the document's copies in the mix, which are whole; ``places`` holds their shard and slot.
+    ``taken`` counts the words of the document's copies in the mix, which are whole; ``copies`` holds the shard, words and slot of each.
     """
     docs = table(spark, root, "documents").select("doc_id", "source", "text", F.xxhash64("text").alias("digest"))
     plan = stored(mixing.mix_plan(docs, columns=["doc_id", "digest"]).withColumn("nr", F.monotonically_increasing_id()), "mix_plan")
     mix = mixing.placed_documents(plan, ["nr"], text_col="digest")
     places = mix.groupBy(F.col("row.nr").alias("nr")).agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
-    return plan.join(places, "nr", "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce(F.size("places"), F.lit(0))).alias("taken"), "places")
+    found = F.coalesce("places", F.expr("cast(array() as array<struct<shard:int,slot:bigint>>)"))
+    return plan.drop("copies", "taken").join(places, "nr", "left").withColumn("places", found).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"),
+        F.transform("places", lambda p: F.struct(p["shard"].alias("shard"), F.col("size").alias("words"), p["slot"].alias("slot"))).alias("copies"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

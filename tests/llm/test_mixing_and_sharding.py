@@ -92,7 +92,8 @@ def test_source_mix_lists_what_the_mix_holds(spark, tmp_path):
     assert len(rows) == len(mixed_rows())
     slots = defaultdict(list)
     for r in rows:
-        assert r.taken == r.size * len(r.places or []) <= 2 * r.size  # whole documents
-        for shard, slot in r.places or []:
+        assert r.taken == r.size * len(r.copies) <= 2 * r.size  # whole documents
+        for shard, words, slot in r.copies:
+            assert words == r.size
             slots[shard].append(slot)
     assert len(slots) > 1 and all(sorted(s) == list(range(len(s))) for s in slots.values())
