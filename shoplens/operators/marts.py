@@ -1,7 +1,7 @@
 """Denormalised marts, daily measures and enrichments.
 
-Join plan of the line-grain mart: order-level context (customer, delivery
-area, payments, shipments) is assembled at order grain first, which is about
+Join plan of the line-grain mart: order-level context (customer, payments,
+shipments) is assembled at order grain first, which is about
 half the row count of lines and narrower, and then joined to the lines on
 ``order_id``. Lines and orders are both hash-partitioned on ``order_id`` by
 their de-duplication, so that join needs no further shuffle. Fixed-size
@@ -38,18 +38,17 @@ def _promo(promotions: DataFrame, key: str, prefix: str) -> DataFrame:
         F.col("promo_type").alias(f"{prefix}_type"), F.col("discount_value").alias(f"{prefix}_discount_value")))
 
 
-def order_context(orders: DataFrame, customers: DataFrame, zip_areas: DataFrame) -> DataFrame:
-    """Distinct orders with their customer's profile and the order's delivery area."""
+def order_context(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct orders with their customer's profile."""
     distinct = distinct_orders(orders).drop("loaded_at").withColumnRenamed("payment_method", "order_payment_method")
-    return with_customer_and_area(distinct, customers, zip_areas)
+    return with_customer(distinct, customers)
 
 
-def with_customer_and_area(rows: DataFrame, customers: DataFrame, zip_areas: DataFrame) -> DataFrame:
-    """Rows with an order's customer_id and zip, joined to the customer's profile and the delivery area."""
+def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows with an order's customer_id, joined to the customer's profile."""
     c = customers.select("customer_id", F.col("signup_date").alias("customer_signup_date"), "gender", "age_group",
                          "acquisition_channel")
-    z = F.broadcast(zip_areas.select("zip", "city", "region", "district"))
-    return rows.join(c, "customer_id", "left").join(z, "zip", "left")
+    return rows.join(c, "customer_id", "left")
 
 
 def with_payment_and_shipment(rows: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -59,11 +58,18 @@ def with_payment_and_shipment(rows: DataFrame, payments: DataFrame, shipments: D
 
 
 def transaction_master(lines: DataFrame, orders: DataFrame, customers: DataFrame, zip_areas: DataFrame,
-                       products: DataFrame, payments: DataFrame, shipments: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Line-grain mart of 49 columns; every distinct line kept, repeated per payment and shipment match."""
-    octx = with_payment_and_shipment(order_context(orders, customers, zip_areas), payments, shipments)
-    l = distinct_lines(lines).drop("line_no", "loaded_at")
-    return _master_columns(l.join(octx, "order_id", "left"), products, promotions)
+                       products: DataFrame, payments: DataFrame, shipments: DataFrame, promotions: DataFrame,
+                       by_year: bool = False) -> DataFrame:
+    """Line-grain mart of 49 columns; every distinct line kept, repeated per payment and shipment match.
+
+    ``by_year`` gathers the rows of each order year in few tasks, for writing the mart by year. They move
+    before areas, products, promotions and derived columns are added, when a row is less than half as wide.
+    """
+    octx = with_payment_and_shipment(order_context(orders, customers), payments, shipments)
+    rows = distinct_lines(lines).drop("line_no", "loaded_at").join(octx, "order_id", "left")
+    if by_year:
+        rows = rows.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year").drop("order_year")
+    return _master_columns(rows, zip_areas, products, promotions)
 
 
 def ordered_lines_master(ordered: DataFrame, customers: DataFrame, zip_areas: DataFrame, products: DataFrame,
@@ -71,14 +77,15 @@ def ordered_lines_master(ordered: DataFrame, customers: DataFrame, zip_areas: Da
     """The line-grain mart of distinct lines that already have their order: a ``line`` and an ``order`` struct per row."""
     order = ["order_date", "customer_id", "zip", "order_status", "device_type", "order_source"]
     rows = ordered.select("line.*", *[f"order.{c}" for c in order], F.col("order.payment_method").alias("order_payment_method")).drop("line_no", "loaded_at")
-    return _master_columns(with_payment_and_shipment(with_customer_and_area(rows, customers, zip_areas), payments, shipments), products, promotions)
+    return _master_columns(with_payment_and_shipment(with_customer(rows, customers), payments, shipments), zip_areas, products, promotions)
 
 
-def _master_columns(rows: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Lines in their order's context, joined to product and promotions, with the derived columns of the mart."""
+def _master_columns(rows: DataFrame, zip_areas: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Lines in their order's context, joined to delivery area, product and promotions, with the derived columns of the mart."""
+    z = F.broadcast(zip_areas.select("zip", "city", "region", "district"))
     p = products.select("product_id", "product_name", "category", "segment", "size", "color",
                         F.col("price").alias("list_price"), "cogs")
-    j = (rows.join(p, "product_id", "left")
+    j = (rows.join(z, "zip", "left").join(p, "product_id", "left")
          .join(_promo(promotions, "promo_id", "promo1"), "promo_id", "left")
          .join(_promo(promotions, "promo_id_2", "promo2"), "promo_id_2", "left"))
     rev = gross()

@@ -16,9 +16,9 @@ from shoplens.sources import Catalog, new_run_dir, publish, published, read_back
 log = logging.getLogger("shoplens")
 
 
-def _transaction_master(cat: Mapping[str, DataFrame]) -> DataFrame:
+def _transaction_master(cat: Mapping[str, DataFrame], by_year: bool = False) -> DataFrame:
     return marts.transaction_master(cat["order_lines"], cat["shop_orders"], cat["customers"], cat["zip_areas"],
-                                    cat["products"], cat["payments"], cat["shipments"], cat["promotions"])
+                                    cat["products"], cat["payments"], cat["shipments"], cat["promotions"], by_year)
 
 
 def _returns_enriched(cat: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,7 +50,7 @@ def load_mart(spark: SparkSession, name: str) -> DataFrame:
 
 def _write_transaction_master(spark: SparkSession, cat: Mapping[str, DataFrame], out: str | None = None) -> DataFrame:
     # partitioned by order year so that time-bounded readers prune whole years
-    m = _write(spark, "transaction_master", _transaction_master(cat), out, partition_by=["order_year"])
+    m = _write(spark, "transaction_master", _transaction_master(cat, by_year=True), out, partition_by=["order_year"], gathered=True)
     return m.select(*marts.TRANSACTION_MASTER_COLUMNS)
 
 

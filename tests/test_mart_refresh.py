@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -50,3 +51,12 @@ def test_only_changed_years_are_written_again(spark, layer, monkeypatch):
 def test_nothing_new_rewrites_nothing(spark, layer):
     rows = marts.refresh_transaction_mart(spark, layer, since="2030-01-01T00:00:00Z").collect()
     assert rows and not any(r.rewritten for r in rows) and all(r.n_rows == r.n_rows_before for r in rows)
+
+
+def test_rows_move_to_their_year_before_they_are_widened(spark, layer, capsys):
+    """The shuffle by year carries no column of areas, products or promotions, and none that is derived."""
+    marts._transaction_master(Catalog(spark, layer), by_year=True).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    moved = set(re.findall(r"(\w+)#", plan.split("RebalancePartitions")[1].split("\n")[1]))
+    assert {"order_id", "product_id", "promo_id", "zip", "customer_signup_date", "shipping_fee"} <= moved
+    assert not moved & {"region", "product_name", "promo_name", "promo1_name", "line_revenue", "order_month"}
