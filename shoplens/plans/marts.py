@@ -96,7 +96,7 @@ def refresh_transaction_mart(spark: SparkSession, root: str, since: str = "2022-
     new = dict(Catalog(spark, root))
     then = {t: new[t].where(F.col("loaded_at") < F.lit(since).cast("timestamp")) for t in ("shop_orders", "order_lines")}
     path = f"{new_run_dir(spark, 'marts')}/transaction_master.parquet"
-    write_parquet(_transaction_master(new | then), path, partition_by=["order_year"])
+    write_parquet(_transaction_master(new | then, by_year=True), path, partition_by=["order_year"], gathered=True)
     schema = read_back(spark, path).schema
 
     def per_year() -> DataFrame:
@@ -105,11 +105,11 @@ def refresh_transaction_mart(spark: SparkSession, root: str, since: str = "2022-
     before = spark.createDataFrame([(r["order_year"], r["n_rows"]) for r in per_year().collect()], "year int, n_rows_before long")
     years = _changed_years(new | then, new)
     if years:
-        part = _transaction_master(_lines_of_years(new, years))
+        part = _transaction_master(_lines_of_years(new, years), by_year=True)
         if None in years:  # a year that ends up without rows isn't written below
             part.where("order_year is null").drop("order_year").write.mode("overwrite").option("compression", "zstd") \
                 .parquet(f"{path}/order_year=__HIVE_DEFAULT_PARTITION__")
-        part.where("order_year is not null").hint("rebalance", "order_year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        part.where("order_year is not null").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .option("compression", "zstd").partitionBy("order_year").parquet(path)
     log.info("transaction_master: years written again: %s", years)
     rewritten = F.coalesce(F.col("order_year").isin([y for y in years if y is not None]), F.lit(None in years))
