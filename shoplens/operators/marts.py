@@ -12,11 +12,11 @@ handling for the best-selling product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import count_if, date_spine, gross, pct, safe_div, weekday_monday0, weekday_sunday0
-from shoplens.operators.base import distinct_lines, distinct_orders, ledger, order_paid
+from shoplens.operators.base import distinct_lines, distinct_orders, order_paid
 
 STATUSES = ("delivered", "cancelled", "returned", "shipped", "pending")
 
@@ -39,9 +39,14 @@ def _promo(promotions: DataFrame, key: str, prefix: str) -> DataFrame:
 
 
 def order_context(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct orders with their customer's profile."""
-    distinct = distinct_orders(orders).drop("loaded_at").withColumnRenamed("payment_method", "order_payment_method")
-    return with_customer(distinct, customers)
+    """Distinct orders with their customer's profile.
+
+    Only ids travel to the customers, and only the profile back to the orders,
+    which stay where their de-duplication put them.
+    """
+    distinct = distinct_orders(orders).drop("loaded_at", "customer_id").withColumnRenamed("payment_method", "order_payment_method")
+    buyers = with_customer(distinct_orders(orders).select("order_id", "customer_id"), customers)
+    return distinct.join(buyers, "order_id", "left")
 
 
 def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -153,18 +158,43 @@ def daily_order_counts(orders: DataFrame) -> DataFrame:
     )
 
 
+def _product_days(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sums and counts of distinct lines per order date and product."""
+    sold = distinct_lines(lines.select("order_id", "line_no", "product_id", "quantity", "unit_price", "discount_amount",
+                                       F.col("promo_id").isNotNull().alias("in_promo")))
+    lo = sold.join(distinct_orders(orders).select("order_id", "order_date"), "order_id")
+    return lo.groupBy("order_date", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(gross()).alias("gross_revenue"), F.sum("discount_amount").alias("discount"),
+        F.count("discount_amount").alias("n_discounts"), count_if(F.col("in_promo")).alias("promo_lines"),
+        F.count(F.lit(1)).alias("n_lines"))
+
+
+def _item_measures(product_days: DataFrame, *more: Column) -> DataFrame:
+    return product_days.groupBy("order_date").agg(
+        F.sum("units").cast("long").alias("units"),
+        F.sum("gross_revenue").alias("gross_revenue"),
+        F.coalesce(F.sum("discount"), F.lit(0.0)).alias("discount_total"),
+        safe_div(F.sum("discount"), F.sum("n_discounts")).alias("discount_mean"),
+        F.count("product_id").alias("n_products"),
+        F.sum("promo_lines").alias("promo_lines"),
+        F.sum("n_lines").alias("n_lines"),
+        *more,
+    ).withColumn("promo_pct", pct("promo_lines", "n_lines"))
+
+
 def daily_item_measures(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per order date: units, gross revenue, discounts, distinct products and promotion usage."""
-    lo = distinct_lines(lines).join(distinct_orders(orders).select("order_id", "order_date"), "order_id")
-    return lo.groupBy("order_date").agg(
-        F.sum("quantity").cast("long").alias("units"),
-        F.sum(gross()).alias("gross_revenue"),
-        F.coalesce(F.sum("discount_amount"), F.lit(0.0)).alias("discount_total"),
-        F.avg("discount_amount").alias("discount_mean"),
-        F.countDistinct("product_id").alias("n_products"),
-        count_if(F.col("promo_id").isNotNull()).alias("promo_lines"),
-        F.count(F.lit(1)).alias("n_lines"),
-    ).withColumn("promo_pct", pct("promo_lines", "n_lines"))
+    return _item_measures(_product_days(lines, orders))
+
+
+def daily_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The daily item measures with revenue and cogs of the daily ledger, from one pass over the lines."""
+    # as in the ledger, a product that is listed twice counts twice
+    listed = products.groupBy("product_id").agg(F.sum("cogs").alias("unit_cogs"), F.count(F.lit(1)).alias("n_listed"))
+    return _item_measures(
+        _product_days(lines, orders).join(listed, "product_id", "left"),
+        F.sum(F.col("gross_revenue") * F.coalesce("n_listed", F.lit(1))).alias("revenue"),
+        F.coalesce(F.sum(F.col("units") * F.col("unit_cogs")), F.lit(0.0)).alias("cogs"))
 
 
 def daily_traffic_totals(web: DataFrame) -> DataFrame:
@@ -239,12 +269,18 @@ def daily_summary(lines: DataFrame, orders: DataFrame, products: DataFrame, web:
     Every input is first aggregated to one row per day (a few thousand rows
     for ten years), so the seven joins are between small day tables.
     """
-    led = (sales if sales is not None else ledger(lines, orders, products)).select("date", "revenue", "cogs")
-    base = led.select("date", "revenue", "cogs", F.year("date").alias("year"), F.month("date").alias("month"),
-                      F.quarter("date").alias("quarter"), weekday_sunday0("date").alias("day_of_week"))
+    if sales is None:
+        sold = daily_sales(lines, orders, products).withColumnRenamed("order_date", "date")
+        # lines without a date count in revenue and cogs only: every other measure is one of a day
+        sold = sold.select("date", "revenue", "cogs", *[F.when(F.col("date").isNotNull(), F.col(c)).alias(c)
+                                                        for c in sold.columns if c not in ("date", "revenue", "cogs")])
+    else:
+        items = daily_item_measures(lines, orders).withColumnRenamed("order_date", "date")
+        sold = sales.select("date", "revenue", "cogs").join(items, "date", "left")
+    base = sold.select("*", F.year("date").alias("year"), F.month("date").alias("month"),
+                       F.quarter("date").alias("quarter"), weekday_sunday0("date").alias("day_of_week"))
     parts = [
         daily_order_counts(orders).withColumnRenamed("order_date", "date"),
-        daily_item_measures(lines, orders).withColumnRenamed("order_date", "date"),
         daily_traffic_totals(web),
         daily_return_totals(returns).withColumnRenamed("return_date", "date"),
         daily_shipment_totals(shipments).withColumnRenamed("ship_date", "date"),
@@ -273,12 +309,13 @@ def mart_stats(transaction_master_df: DataFrame, returns_df: DataFrame, reviews_
     null_d, null_f = F.lit(None).cast("double"), F.lit(None).cast("double")
 
     def stat(name, df, id_col, date_col, rating=None, revenue=None):
+        # ids are counted by themselves: only they are shuffled, without a set of sums for each
+        ids = df.agg(F.countDistinct(id_col).alias("n_ids"))
         return df.agg(
-            F.count(F.lit(1)).alias("n_rows"), F.countDistinct(id_col).alias("n_ids"),
-            F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"),
+            F.count(F.lit(1)).alias("n_rows"), F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"),
             (F.avg(rating) if rating else null_d).alias("mean_rating"),
             (F.sum(revenue) if revenue else null_f).alias("total_revenue"),
-        ).select(F.lit(name).alias("mart"), "*")
+        ).crossJoin(ids).select(F.lit(name).alias("mart"), "n_rows", "n_ids", "first_date", "last_date", "mean_rating", "total_revenue")
 
     return (stat("transaction_master", transaction_master_df, "order_id", "order_date", revenue="line_revenue")
             .unionByName(stat("returns_enriched", returns_df, "return_id", "return_date"))

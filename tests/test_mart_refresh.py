@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from shoplens.operators.base import ledger
 from shoplens.plans import marts
 from shoplens.sources import RAW_TABLES, Catalog, new_run_dir
 from shoplens.sources.schemas import RAW_SCHEMAS
@@ -60,3 +61,36 @@ def test_rows_move_to_their_year_before_they_are_widened(spark, layer, capsys):
     moved = set(re.findall(r"(\w+)#", plan.split("RebalancePartitions")[1].split("\n")[1]))
     assert {"order_id", "product_id", "promo_id", "zip", "customer_signup_date", "shipping_fee"} <= moved
     assert not moved & {"region", "product_name", "promo_name", "promo1_name", "line_revenue", "order_month"}
+
+
+def exchanges(df, capsys):
+    """Columns that each shuffle moves, with what it is dealt out by."""
+    df.explain("formatted")
+    found = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: (\w+\(\w+)", capsys.readouterr().out)
+    return [(by, set(re.findall(r"(\w+)#", columns))) for columns, by in found]
+
+
+def test_only_ids_of_orders_move_to_customers(spark, layer, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = exchanges(marts._transaction_master(Catalog(spark, layer)), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    to_customers = [columns for by, columns in moved if by == "hashpartitioning(customer_id" and "order_id" in columns]
+    assert to_customers == [{"order_id", "customer_id"}]
+
+
+def test_daily_summary_shuffles_lines_once(spark, layer, capsys):
+    moved = exchanges(marts._daily_summary(Catalog(spark, layer)), capsys)
+    assert sum("line_no" in columns for _, columns in moved) == 1
+
+
+def test_daily_summary_has_the_ledger_of_products_listed_twice(spark, layer):
+    cat = dict(Catalog(spark, layer))
+    cat["products"] = spark.createDataFrame([(5, "Shirt", "Tops", "Standard", "M", "navy", 12.0, c) for c in (4.0, 6.0)], RAW_SCHEMAS["products"])
+    want = ledger(cat["order_lines"], cat["shop_orders"], cat["products"])
+    got = {r.date: r for r in marts._daily_summary(cat).collect()}
+    assert {d: (r.revenue, r.cogs) for d, r in got.items()} == {r.date: (r.revenue, r.cogs) for r in want.collect()}
+    day = got[dt.date(2020, 6, 1)]
+    assert (day.revenue, day.cogs, day.gross_revenue, day.n_lines, day.n_products) == (80.0, 40.0, 40.0, 2, 1)
